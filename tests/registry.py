@@ -1,6 +1,6 @@
 """Named jobs of the library, for tests that run each against its reference SQL."""
 
-from fxcorridor.plans import rates, volumes
+from fxcorridor.plans import quality, rates, volumes
 
 JOBS = {
     "daily_weighted_rate": rates.daily_weighted_rate,
@@ -20,4 +20,18 @@ JOBS = {
     "implied_weighted_amount": volumes.implied_weighted_amount,
     "daily_implied_weighted_rate": volumes.daily_implied_weighted_rate,
     "partner_daily_weighted_rate": volumes.partner_daily_weighted_rate,
+    "status_value_summary": quality.status_value_summary,
+    "quarantine_bad_lines": quality.quarantine_bad_lines,
+    "data_quality_daily": quality.data_quality_daily,
+    "duplicate_line_report": quality.duplicate_line_report,
+    "resend_overlap_check": quality.resend_overlap_check,
+    "late_line_report": quality.late_line_report,
+    "corridor_config_check": quality.corridor_config_check,
+    "usd_amount_mismatch": quality.usd_amount_mismatch,
+    "header_drift_report": quality.header_drift_report,
+    "extract_file_completeness": quality.extract_file_completeness,
+    "file_line_counts": quality.file_line_counts,
+    "partner_quality_scorecard": quality.partner_quality_scorecard,
+    "directed_pair_matrix": quality.directed_pair_matrix,
+    "unconfigured_pair_volume": quality.unconfigured_pair_volume,
 }
