@@ -3,7 +3,9 @@
 Each ``<name>.sql`` file in ``sql/`` is one SELECT over the tables registered
 as views under their own names. A line ``-- include: <fragment>`` is replaced
 by ``sql/<fragment>.fragment.sql``, which holds shared CTEs such as the
-kept-lines definition. The tests run each query against its SQL.
+kept-lines definition; ``-- include: <fragment> from <cte>`` makes the fragment
+read the CTE ``<cte>`` in place of the ``payments`` table. The tests run each
+query against its SQL.
 """
 
 from __future__ import annotations
@@ -12,17 +14,20 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_INCLUDE = re.compile(r"^-- include: (\w+)\s*$", re.MULTILINE)
+_INCLUDE = re.compile(r"^-- include: (\w+)(?: from (\w+))?\s*$", re.MULTILINE)
 
 
-def _fragment(name: str) -> str:
-    return (SQL_DIR / f"{name}.fragment.sql").read_text().strip()
+def _fragment(name: str, source: str | None = None) -> str:
+    text = (SQL_DIR / f"{name}.fragment.sql").read_text().strip()
+    if source:
+        text = text.replace("FROM payments p", f"FROM {source} p")
+    return text
 
 
 def reference_sql(name: str) -> str:
     """The reference SQL of report ``name`` with its fragments expanded."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    return _INCLUDE.sub(lambda m: _fragment(m.group(1)), text)
+    return _INCLUDE.sub(lambda m: _fragment(m.group(1), m.group(2)), text)
 
 
 def reference_sql_names() -> list[str]:
