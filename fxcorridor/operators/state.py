@@ -20,27 +20,40 @@ from pyspark.sql.window import Window
 
 from fxcorridor.functions import nan_to_null
 
+# Line values that order two differing lines of one payment inside one file:
+# the greater line by these values, nulls lowest, counts as the later one.
+TIE_COLUMNS = ("status", "dateprocessed", "s_fx", "r_fx", "s_amount_s_fx",
+               "client_fx_rate", "sender_id")
+
 # Columns of the current line kept in the payment state table.
 STATE_LINE_COLUMNS = ("source_file", "status", "s_fx", "r_fx", "dateprocessed",
                       "s_amount_s_fx", "client_fx_rate")
 
 
 def with_file_order(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach the file's ``received_at`` and an ordering struct ``file_order``.
+    """Attach the file's ``received_at``, the file ordering struct
+    ``file_order`` and the line ordering struct ``line_order`` (file order,
+    then ``TIE_COLUMNS``), so that the latest and earliest line of a payment
+    are well defined even when one file repeats it with differing values.
 
     The manifest is joined on ``source_file``; Spark broadcasts it when its
     measured size is small and otherwise shuffles, with AQE splitting a file
     that holds a large share of the lines.
     """
     f = files.select(F.col("file_name").alias("source_file"), "received_at")
-    return lines.join(f, "source_file", "left").withColumn(
-        "file_order", F.struct("received_at", "source_file"))
+    return with_line_order(lines.join(f, "source_file", "left"))
+
+
+def with_line_order(lines: DataFrame) -> DataFrame:
+    """Add ``file_order`` and ``line_order`` to lines carrying ``received_at``."""
+    return lines.withColumn("file_order", F.struct("received_at", "source_file")).withColumn(
+        "line_order", F.struct("received_at", "source_file", *TIE_COLUMNS))
 
 
 def current_lines(ordered: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``txn_id``, the given columns of its line in its latest file."""
     return ordered.groupBy("txn_id").agg(
-        F.max_by(F.struct(*columns), "file_order").alias("cur")).select("txn_id", "cur.*")
+        F.max_by(F.struct(*columns), "line_order").alias("cur")).select("txn_id", "cur.*")
 
 
 def state_partials(ordered: DataFrame) -> DataFrame:
@@ -48,8 +61,8 @@ def state_partials(ordered: DataFrame) -> DataFrame:
     line = F.struct(*[nan_to_null(c).alias(c) if c in ("s_amount_s_fx", "client_fx_rate") else F.col(c)
                       for c in STATE_LINE_COLUMNS])
     return ordered.groupBy("txn_id").agg(
-        F.max_by(line, "file_order").alias("cur"),
-        F.max("file_order").alias("cur_order"),
+        F.max_by(line, "line_order").alias("cur"),
+        F.max("line_order").alias("cur_order"),
         F.min("file_order").alias("first_order"),
         F.count("*").alias("line_count"),
     )
@@ -78,8 +91,8 @@ def state_view(state: DataFrame) -> DataFrame:
 def first_and_final_status(ordered: DataFrame) -> DataFrame:
     """Per payment: status in its earliest and in its latest file."""
     return ordered.groupBy("txn_id").agg(
-        F.min_by("status", "file_order").alias("first_status"),
-        F.max_by("status", "file_order").alias("final_status"),
+        F.min_by("status", "line_order").alias("first_status"),
+        F.max_by("status", "line_order").alias("final_status"),
     )
 
 

@@ -5,7 +5,9 @@ ordered AS (
 ),
 ranked AS (
   SELECT *,
-    row_number() OVER (PARTITION BY txn_id ORDER BY received_at DESC NULLS LAST, source_file DESC) AS rn_last,
-    row_number() OVER (PARTITION BY txn_id ORDER BY received_at ASC NULLS FIRST, source_file ASC) AS rn_first
+    row_number() OVER (PARTITION BY txn_id ORDER BY received_at DESC NULLS LAST, source_file DESC,
+      status DESC NULLS LAST, dateprocessed DESC NULLS LAST, s_fx DESC NULLS LAST, r_fx DESC NULLS LAST, s_amount_s_fx DESC NULLS LAST, client_fx_rate DESC NULLS LAST, sender_id DESC NULLS LAST) AS rn_last,
+    row_number() OVER (PARTITION BY txn_id ORDER BY received_at ASC NULLS FIRST, source_file ASC,
+      status ASC NULLS FIRST, dateprocessed ASC NULLS FIRST, s_fx ASC NULLS FIRST, r_fx ASC NULLS FIRST, s_amount_s_fx ASC NULLS FIRST, client_fx_rate ASC NULLS FIRST, sender_id ASC NULLS FIRST) AS rn_first
   FROM ordered
 )

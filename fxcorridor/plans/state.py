@@ -52,8 +52,7 @@ def newly_landed(files: DataFrame, merged: DataFrame | None, cutoff: dt.datetime
 def lines_of(payments: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the given files, each with its file's ``received_at``."""
     f = files.select(F.col("file_name").alias("source_file"), "received_at")
-    return payments.join(f, "source_file").withColumn(
-        "file_order", F.struct("received_at", "source_file"))
+    return state.with_line_order(payments.join(f, "source_file"))
 
 
 # --- payment_latest_state -------------------------------------------------
@@ -147,7 +146,7 @@ def pending_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
     pending = F.col("status") == F.lit("Pending")
     per_txn = ordered.groupBy("txn_id").agg(
         F.min(F.when(pending, F.col("file_order"))).alias("pending_order"),
-        F.max_by(F.struct("status", "source_file", "received_at"), "file_order").alias("final"),
+        F.max_by(F.struct("status", "source_file", "received_at"), "line_order").alias("final"),
     )
     resolved = per_txn.where(
         F.col("pending_order").isNotNull()

@@ -1,6 +1,6 @@
 """Named jobs of the library, for tests that run each against its reference SQL."""
 
-from fxcorridor.plans import quality, rates, volumes
+from fxcorridor.plans import quality, rates, state, volumes
 
 JOBS = {
     "daily_weighted_rate": rates.daily_weighted_rate,
@@ -34,4 +34,10 @@ JOBS = {
     "partner_quality_scorecard": quality.partner_quality_scorecard,
     "directed_pair_matrix": quality.directed_pair_matrix,
     "unconfigured_pair_volume": quality.unconfigured_pair_volume,
+    "payment_latest_state": state.payment_latest_state,
+    "payment_status_history": state.payment_status_history,
+    "daily_weighted_rate_deduplicated": state.daily_weighted_rate_deduplicated,
+    "failure_rate_daily": state.failure_rate_daily,
+    "status_transition_counts": state.status_transition_counts,
+    "pending_resolution_time": state.pending_resolution_time,
 }
