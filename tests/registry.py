@@ -1,9 +1,13 @@
 """Named jobs of the library, for tests that run each against its reference SQL."""
 
-from fxcorridor.plans import quality, rates, state, volumes
+from fxcorridor.plans import quality, rates, reports, state, volumes
 
 JOBS = {
     "daily_weighted_rate": rates.daily_weighted_rate,
+    "weighted_fx_report_run": reports.weighted_fx_report_run,
+    "legacy_weighted_fx_report_run": reports.legacy_weighted_fx_report_run,
+    "transaction_extract": reports.transaction_extract,
+    "period_reports_by_window": reports.period_reports_by_window,
     "period_weighted_rate": rates.period_weighted_rate,
     "hourly_weighted_rate": rates.hourly_weighted_rate,
     "rolling_7day_weighted_rate": rates.rolling_7day_weighted_rate,
