@@ -14,6 +14,14 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+
+# Jobs whose final result is by definition another report's result: a
+# streaming job ends with the table its batch counterpart computes at once.
+SAME_AS = {
+    "streaming_daily_weighted_rate": "daily_weighted_rate",
+    "streaming_latest_state": "payment_latest_state",
+    "streaming_quarantine_bad_lines": "quarantine_bad_lines",
+}
 _INCLUDE = re.compile(r"^-- include: (\w+)(?: from (\w+))?\s*$", re.MULTILINE)
 
 
@@ -26,12 +34,14 @@ def _fragment(name: str, source: str | None = None) -> str:
 
 def reference_sql(name: str) -> str:
     """The reference SQL of report ``name`` with its fragments expanded."""
+    name = SAME_AS.get(name, name)
     text = (SQL_DIR / f"{name}.sql").read_text()
     return _INCLUDE.sub(lambda m: _fragment(m.group(1), m.group(2)), text)
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.name.endswith(".fragment.sql"))
+    files = {p.stem for p in SQL_DIR.glob("*.sql") if not p.name.endswith(".fragment.sql")}
+    return sorted(files | set(SAME_AS))
 
 
 def all_reference_sql() -> dict[str, str]:

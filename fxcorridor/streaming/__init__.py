@@ -1 +1 @@
-"""Structured Streaming versions of the reports and state tables."""
+"""Structured Streaming versions of the reports: sources, sinks and jobs."""

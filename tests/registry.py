@@ -1,6 +1,6 @@
 """Named jobs of the library, for tests that run each against its reference SQL."""
 
-from fxcorridor.plans import quality, rates, reports, state, volumes
+from fxcorridor.plans import quality, rates, reports, state, streams, volumes
 
 JOBS = {
     "daily_weighted_rate": rates.daily_weighted_rate,
@@ -38,6 +38,13 @@ JOBS = {
     "partner_quality_scorecard": quality.partner_quality_scorecard,
     "directed_pair_matrix": quality.directed_pair_matrix,
     "unconfigured_pair_volume": quality.unconfigured_pair_volume,
+    "streaming_daily_weighted_rate": streams.streaming_daily_weighted_rate,
+    "streaming_hourly_corridor_volume": streams.streaming_hourly_corridor_volume,
+    "streaming_latest_state": streams.streaming_latest_state,
+    "streaming_sender_velocity_alerts": streams.streaming_sender_velocity_alerts,
+    "streaming_file_arrival_monitor": streams.streaming_file_arrival_monitor,
+    "streaming_late_line_alerts": streams.streaming_late_line_alerts,
+    "streaming_quarantine_bad_lines": streams.streaming_quarantine_bad_lines,
     "payment_latest_state": state.payment_latest_state,
     "payment_status_history": state.payment_status_history,
     "daily_weighted_rate_deduplicated": state.daily_weighted_rate_deduplicated,
