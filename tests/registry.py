@@ -1,6 +1,6 @@
 """Named jobs of the library, for tests that run each against its reference SQL."""
 
-from fxcorridor.plans import quality, rates, reports, state, streams, volumes
+from fxcorridor.plans import markets, quality, rates, reports, state, streams, volumes
 
 JOBS = {
     "daily_weighted_rate": rates.daily_weighted_rate,
@@ -38,6 +38,20 @@ JOBS = {
     "partner_quality_scorecard": quality.partner_quality_scorecard,
     "directed_pair_matrix": quality.directed_pair_matrix,
     "unconfigured_pair_volume": quality.unconfigured_pair_volume,
+    "channel_mix_daily": markets.channel_mix_daily,
+    "reversal_netting": markets.reversal_netting,
+    "volume_rollup": markets.volume_rollup,
+    "corridor_daily_usd_volume": markets.corridor_daily_usd_volume,
+    "approx_distinct_senders_daily": markets.approx_distinct_senders_daily,
+    "processing_latency_quantiles": markets.processing_latency_quantiles,
+    "approx_rate_quantiles_daily": markets.approx_rate_quantiles_daily,
+    "top_senders_by_corridor": markets.top_senders_by_corridor,
+    "sender_share_daily": markets.sender_share_daily,
+    "currency_net_position_daily": markets.currency_net_position_daily,
+    "fee_shortfall_daily": markets.fee_shortfall_daily,
+    "partner_margin_vs_mid": markets.partner_margin_vs_mid,
+    "rate_outlier_lines": markets.rate_outlier_lines,
+    "inverted_rate_quotes": markets.inverted_rate_quotes,
     "streaming_daily_weighted_rate": streams.streaming_daily_weighted_rate,
     "streaming_hourly_corridor_volume": streams.streaming_hourly_corridor_volume,
     "streaming_latest_state": streams.streaming_latest_state,
