@@ -1,6 +1,6 @@
 """Named jobs of the library, for tests that run each against its reference SQL."""
 
-from fxcorridor.plans import markets, quality, rates, reports, state, streams, volumes
+from fxcorridor.plans import markets, quality, rates, reports, senders, state, streams, volumes
 
 JOBS = {
     "daily_weighted_rate": rates.daily_weighted_rate,
@@ -38,6 +38,13 @@ JOBS = {
     "partner_quality_scorecard": quality.partner_quality_scorecard,
     "directed_pair_matrix": quality.directed_pair_matrix,
     "unconfigured_pair_volume": quality.unconfigured_pair_volume,
+    "new_senders_daily": senders.new_senders_daily,
+    "sender_weekly_retention": senders.sender_weekly_retention,
+    "sender_sessions": senders.sender_sessions,
+    "possible_double_payments": senders.possible_double_payments,
+    "heavy_senders_approx": senders.heavy_senders_approx,
+    "partner_corridor_share_monthly": senders.partner_corridor_share_monthly,
+    "daily_weighted_median_rate": senders.daily_weighted_median_rate,
     "channel_mix_daily": markets.channel_mix_daily,
     "reversal_netting": markets.reversal_netting,
     "volume_rollup": markets.volume_rollup,

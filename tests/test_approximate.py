@@ -68,3 +68,22 @@ def test_latency_quantiles_within_rank_error(spark, folder):
         assert r["line_count"] == len(values)
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             assert _rank_ok(values, r[col], q), (r, col)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_heavy_senders_within_bounds(spark, folder):
+    from fxcorridor.plans import senders
+
+    lines = load_tables(spark, sf_dir(folder)).payments.where(
+        (F.col("status") == "Success") & F.col("sender_id").isNotNull())
+    exact = {r[0]: r[1] for r in lines.groupBy("sender_id").count().collect()}
+    n = sum(exact.values())
+    got = {r["sender_id"]: r["approx_lines"] for r in senders.heavy_senders_approx(spark, sf_dir(folder)).collect()}
+    for sender, count in exact.items():
+        if count > 0.01 * n:
+            assert sender in got
+        if count < 0.009 * n:
+            assert sender not in got
+    for sender, approx in got.items():
+        assert abs(approx - exact[sender]) <= 0.001 * n
+    assert got
