@@ -244,3 +244,33 @@ def inverted_rate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     inverted = F.abs(F.ln(F.col("client_fx_rate") * F.col("implied_rate"))) < F.abs(
         F.ln(F.col("client_fx_rate") / F.col("implied_rate")))
     return out.where(inverted).select("txn_id", "source_file", "s_fx", "r_fx", "client_fx_rate", "implied_rate")
+
+
+def directed_daily_rates(lines: DataFrame) -> DataFrame:
+    """Amount-weighted client rate per processing day and directed pair."""
+    priced = with_processed_time(lines.where(F.col("status") == SUCCESS)).where(
+        F.col("processed_date").isNotNull() & is_finite_positive("s_amount_s_fx")
+        & is_finite_positive("client_fx_rate"))
+    sums = priced.groupBy("processed_date", "s_fx", "r_fx").agg(
+        F.sum(F.col("s_amount_s_fx") * F.col("client_fx_rate")).alias("amount_x_rate"),
+        F.sum("s_amount_s_fx").alias("amount"))
+    return sums.select("processed_date", "s_fx", "r_fx", (F.col("amount_x_rate") / F.col("amount")).alias("rate"))
+
+
+def triangular_cross_rate_gap(spark: SparkSession, data_dir: str, via: str = "USD") -> DataFrame:
+    """Each day's direct rate between two currencies other than ``via``
+    against the cross rate through ``via``.
+
+    The lines are reduced to one rate per day and directed pair first; the
+    three-way match runs on that small table.
+    """
+    daily = directed_daily_rates(load_tables(spark, data_dir).payments)
+    direct = daily.where((F.col("s_fx") != via) & (F.col("r_fx") != via) & (F.col("s_fx") != F.col("r_fx")))
+    from_via = daily.where(F.col("s_fx") == via).select("processed_date", F.col("r_fx").alias("ccy"), "rate")
+    leg_a = from_via.select("processed_date", F.col("ccy").alias("s_fx"), F.col("rate").alias("via_a"))
+    leg_b = from_via.select("processed_date", F.col("ccy").alias("r_fx"), F.col("rate").alias("via_b"))
+    joined = direct.join(leg_a, ["processed_date", "s_fx"]).join(leg_b, ["processed_date", "r_fx"])
+    cross = F.col("via_b") / F.col("via_a")
+    return joined.select(
+        "processed_date", "s_fx", "r_fx", F.col("rate").alias("direct_rate"), cross.alias("cross_rate"),
+        (F.col("rate") / cross - 1).alias("gap"))

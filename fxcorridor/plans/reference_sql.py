@@ -16,11 +16,13 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Jobs whose final result is by definition another report's result: a
-# streaming job ends with the table its batch counterpart computes at once.
+# streaming job ends with the table its batch counterpart computes at once,
+# and a backfill over every day stores the daily report itself.
 SAME_AS = {
     "streaming_daily_weighted_rate": "daily_weighted_rate",
     "streaming_latest_state": "payment_latest_state",
     "streaming_quarantine_bad_lines": "quarantine_bad_lines",
+    "daily_report_backfill": "daily_weighted_rate",
 }
 _INCLUDE = re.compile(r"^-- include: (\w+)(?: from (\w+))?\s*$", re.MULTILINE)
 

@@ -1,6 +1,6 @@
 """Named jobs of the library, for tests that run each against its reference SQL."""
 
-from fxcorridor.plans import markets, quality, rates, reports, senders, state, streams, volumes
+from fxcorridor.plans import loads, markets, quality, rates, reports, screening, senders, state, streams, volumes
 
 JOBS = {
     "daily_weighted_rate": rates.daily_weighted_rate,
@@ -38,6 +38,10 @@ JOBS = {
     "partner_quality_scorecard": quality.partner_quality_scorecard,
     "directed_pair_matrix": quality.directed_pair_matrix,
     "unconfigured_pair_volume": quality.unconfigured_pair_volume,
+    "narration_keyword_screening": screening.narration_keyword_screening,
+    "triangular_cross_rate_gap": markets.triangular_cross_rate_gap,
+    "incremental_curated_load": loads.incremental_curated_load,
+    "daily_report_backfill": loads.daily_report_backfill,
     "new_senders_daily": senders.new_senders_daily,
     "sender_weekly_retention": senders.sender_weekly_retention,
     "sender_sessions": senders.sender_sessions,
