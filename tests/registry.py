@@ -1,6 +1,6 @@
 """Named jobs of the library, for tests that run each against its reference SQL."""
 
-from fxcorridor.plans import loads, markets, quality, rates, reports, screening, senders, state, streams, volumes
+from fxcorridor.plans import loads, markets, models, quality, rates, reports, screening, senders, state, streams, volumes
 
 JOBS = {
     "daily_weighted_rate": rates.daily_weighted_rate,
@@ -38,6 +38,11 @@ JOBS = {
     "partner_quality_scorecard": quality.partner_quality_scorecard,
     "directed_pair_matrix": quality.directed_pair_matrix,
     "unconfigured_pair_volume": quality.unconfigured_pair_volume,
+    "usd_rate_fit": models.usd_rate_fit,
+    "currency_link_components": models.currency_link_components,
+    "sender_segments": models.sender_segments,
+    "rate_anomaly_model": models.rate_anomaly_model,
+    "daily_volume_forecast": models.daily_volume_forecast,
     "narration_keyword_screening": screening.narration_keyword_screening,
     "triangular_cross_rate_gap": markets.triangular_cross_rate_gap,
     "incremental_curated_load": loads.incremental_curated_load,
