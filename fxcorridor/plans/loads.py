@@ -2,9 +2,9 @@
 
 ``incremental_curated_load`` appends the kept, typed lines of newly landed
 extract files to a curated table partitioned by ``processed_date``. Files are
-taken in arrival order, a bounded number per load step. Each step writes its
-lines to a folder of its own and then records the step, with the names of
-its files, in a load log; readers and later runs see only recorded steps. A
+taken in arrival order, one step per span of arrival days. Each step writes
+its lines and the names of its files to folders of its own and then records
+the step in a load log; readers and later runs see only recorded steps. A
 run stopped before the record leaves an unrecorded folder that nothing reads,
 and the next run loads those files again into a new folder, so no file is
 lost or loaded twice.
@@ -26,7 +26,7 @@ from fxcorridor.operators import rates
 from fxcorridor.operators.joins import semi_join_files
 from fxcorridor.operators.lines import kept_lines
 from fxcorridor.session import run_folder
-from fxcorridor.sources.extracts import DateLike, as_date
+from fxcorridor.sources.extracts import DateLike, arrival_cutoffs, as_date, newly_landed
 from fxcorridor.sources.tables import load_tables
 from fxcorridor.sources.versioned import VersionedTable
 
@@ -41,11 +41,10 @@ CURATED_SCHEMA = (
 )
 # Stored layout: data/step=<step>-<id>/processed_date=<day>/ for each step.
 _STORED_SCHEMA = CURATED_SCHEMA.replace("processed_date date", "step string, processed_date date")
-_LOG_SCHEMA = "step long, folder string, files array<string>"
+_LOG_SCHEMA = "step long, folder string, files_folder string"
 
-# Files loaded per step: bounds the work lost to a stop and the size of the
-# file list a step carries.
-DEFAULT_FILES_PER_STEP = 200
+# Days of file arrivals loaded per step: bounds the work a stop loses.
+DEFAULT_BATCH_DAYS = 7
 
 
 def curated_lines(lines: DataFrame, corridors: DataFrame) -> DataFrame:
@@ -61,6 +60,9 @@ def curated_lines(lines: DataFrame, corridors: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CuratedTable:
+    """The curated table: one data folder and one file-list folder per load
+    step, visible once the step's row is in the load log."""
+
     spark: SparkSession
     root: str
 
@@ -76,22 +78,34 @@ class CuratedTable:
                 return self.spark.createDataFrame([], _LOG_SCHEMA)
             raise
 
-    def loaded_files(self) -> DataFrame:
-        return self.log().select(F.explode("files").alias("file_name")).distinct()
+    def _steps(self) -> list[tuple[str, str]]:
+        """(data folder, file-list folder) of every recorded step: one small
+        row per step."""
+        return [(r["folder"], r["files_folder"]) for r in self.log().collect()]
+
+    def loaded_files(self) -> DataFrame | None:
+        """Names of the loaded files, read back from the recorded steps."""
+        steps = self._steps()
+        if not steps:
+            return None
+        return self.spark.read.schema("file_name string").parquet(*[f for _, f in steps])
 
     def next_step(self) -> int:
         row = self.log().agg(F.max("step").alias("m")).first()
         return 1 if row is None or row["m"] is None else row["m"] + 1
 
-    def append(self, step: int, lines: DataFrame, files: list[str]) -> None:
-        """Write one step's lines, then record the step (the commit)."""
-        folder = f"{self.root}/data/step={step:08d}-{uuid.uuid4().hex}"
+    def append(self, step: int, lines: DataFrame, files: DataFrame) -> None:
+        """Write one step's lines and file list, then record the step (the commit)."""
+        tag = f"{step:08d}-{uuid.uuid4().hex}"
+        folder = f"{self.root}/data/step={tag}"
+        files_folder = f"{self.root}/files/step={tag}"
         lines.write.mode("errorifexists").partitionBy("processed_date").parquet(folder)
-        self.spark.createDataFrame([(step, folder, files)], _LOG_SCHEMA).coalesce(1).write.mode(
+        files.select("file_name").write.mode("errorifexists").parquet(files_folder)
+        self.spark.createDataFrame([(step, folder, files_folder)], _LOG_SCHEMA).coalesce(1).write.mode(
             "append").parquet(self._log_path)
 
     def read(self) -> DataFrame:
-        folders = [r["folder"] for r in self.log().select("folder").collect()]
+        folders = [d for d, _ in self._steps()]
         if not folders:
             return self.spark.createDataFrame([], CURATED_SCHEMA).select(*CURATED_COLUMNS)
         return (
@@ -101,30 +115,35 @@ class CuratedTable:
 
 
 def load_new_files(spark: SparkSession, data_dir: str, table: CuratedTable,
-                   files_per_step: int = DEFAULT_FILES_PER_STEP, max_steps: int | None = None) -> int:
-    """Load files not yet in the load log, in arrival order; returns the
-    number of steps run. ``max_steps`` stops early (a later run resumes)."""
+                   batch_days: int = DEFAULT_BATCH_DAYS, max_steps: int | None = None) -> int:
+    """Load files not yet loaded, one step per ``batch_days`` of arrival
+    time in ``received_at`` order; returns the number of steps run.
+    ``max_steps`` stops early (a later run resumes).
+
+    File names never pass through the driver: each step selects its files
+    with a filter and an anti-join against the loaded file lists.
+    """
     t = load_tables(spark, data_dir)
-    pending = t.extract_files.join(table.loaded_files(), "file_name", "left_anti").select(
-        "file_name", "received_at").orderBy("received_at", "file_name")
-    names = [r["file_name"] for r in pending.collect()]
     steps = 0
-    for i in range(0, len(names), files_per_step):
+    for cutoff in arrival_cutoffs(t.extract_files, batch_days):
         if max_steps is not None and steps >= max_steps:
             break
-        batch = names[i:i + files_per_step]
-        files = spark.createDataFrame([(n,) for n in batch], "file_name string")
+        files = newly_landed(t.extract_files, table.loaded_files(), cutoff).select("file_name").cache()
+        if files.isEmpty():
+            files.unpersist()
+            continue
         lines = semi_join_files(t.payments, files)
-        table.append(table.next_step(), curated_lines(lines, t.corridors), batch)
+        table.append(table.next_step(), curated_lines(lines, t.corridors), files)
+        files.unpersist()
         steps += 1
     return steps
 
 
 def incremental_curated_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             files_per_step: int = DEFAULT_FILES_PER_STEP) -> DataFrame:
+                             batch_days: int = DEFAULT_BATCH_DAYS) -> DataFrame:
     """Load every landed file once into the curated table; returns its content."""
     table = CuratedTable(spark, out_dir or run_folder(spark, "curated_lines"))
-    load_new_files(spark, data_dir, table, files_per_step)
+    load_new_files(spark, data_dir, table, batch_days)
     return table.read()
 
 

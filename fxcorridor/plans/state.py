@@ -20,35 +20,13 @@ from fxcorridor.operators.corridors import corridor_lookup, match_corridors
 from fxcorridor.operators.lines import with_processed_time, with_weights
 from fxcorridor.operators.quality import normalized_status
 from fxcorridor.session import run_folder
+from fxcorridor.sources.extracts import arrival_cutoffs, newly_landed
 from fxcorridor.sources.tables import load_tables
 from fxcorridor.sources.versioned import VersionedTable
 
 DEFAULT_BATCH_DAYS = 30
 
 
-def arrival_cutoffs(files: DataFrame, batch_days: int) -> list[dt.datetime]:
-    """Cut-off times that split the manifest into arrival batches of
-    ``batch_days`` days of ``received_at``, the last one covering every file."""
-    row = files.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return []
-    lo, hi = row["lo"], row["hi"]
-    cuts, t = [], lo
-    while t < hi:
-        cuts.append(t)
-        t += dt.timedelta(days=batch_days)
-    cuts.append(hi)
-    return cuts
-
-
-def newly_landed(files: DataFrame, merged: DataFrame | None, cutoff: dt.datetime) -> DataFrame:
-    """Files received by ``cutoff`` that are not yet merged."""
-    landed = files.where(F.col("received_at") <= F.lit(cutoff))
-    if merged is None:
-        return landed
-    return landed.join(merged.select("file_name"), "file_name", "left_anti")
-
-
 def lines_of(payments: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the given files, each with its file's ``received_at``."""
     f = files.select(F.col("file_name").alias("source_file"), "received_at")

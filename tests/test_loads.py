@@ -18,9 +18,9 @@ def test_stopped_load_resumes_without_loss_or_doubling(spark):
     data = sf_dir("odd")
     out = tempfile.mkdtemp(prefix="curated-")
     table = loads.CuratedTable(spark, out)
-    assert loads.load_new_files(spark, data, table, files_per_step=10, max_steps=2) == 2
-    loads.load_new_files(spark, data, table, files_per_step=10)
-    again = loads.load_new_files(spark, data, table, files_per_step=10)
+    assert loads.load_new_files(spark, data, table, batch_days=10, max_steps=2) == 2
+    loads.load_new_files(spark, data, table, batch_days=10)
+    again = loads.load_new_files(spark, data, table, batch_days=10)
     assert again == 0
     once = loads.incremental_curated_load(spark, data)
     assert_same_rows(table.read(), once.toPandas())
