@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fxcorridor.functions import nan_to_null
+from fxcorridor.operators.joins import broadcast_if_small
 
 # Line values that order two differing lines of one payment inside one file:
 # the greater line by these values, nulls lowest, counts as the later one.
@@ -36,11 +37,12 @@ def with_file_order(lines: DataFrame, files: DataFrame) -> DataFrame:
     then ``TIE_COLUMNS``), so that the latest and earliest line of a payment
     are well defined even when one file repeats it with differing values.
 
-    The manifest is joined on ``source_file``; Spark broadcasts it when its
-    measured size is small and otherwise shuffles, with AQE splitting a file
-    that holds a large share of the lines.
+    The manifest is joined on ``source_file``. It grows with partners and
+    days, not lines, and is broadcast while its row count stays within the
+    checked bound; beyond it the join shuffles, and AQE splits the partition
+    of a file that holds a large share of the lines.
     """
-    f = files.select(F.col("file_name").alias("source_file"), "received_at")
+    f = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "received_at"))
     return with_line_order(lines.join(f, "source_file", "left"))
 
 

@@ -28,6 +28,8 @@ from fxcorridor.operators.lines import kept_lines, oriented_rate
 from fxcorridor.sources.tables import load_tables
 
 SESSION_GAP_SECONDS = 30 * 60
+# Time bucket within which sessions are cut in parallel before stitching.
+SESSION_BUCKET = "minute"
 DOUBLE_PAYMENT_WINDOW_SECONDS = 600
 HEAVY_SHARE = 0.01
 
@@ -80,37 +82,40 @@ def _seconds(ts: Column) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def sender_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def sender_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS,
+                    bucket: str = SESSION_BUCKET) -> DataFrame:
     """Activity sessions per sender: payments closer than ``gap_seconds``
     to the previous one continue its session.
 
-    Sessions are cut within each (sender, hour) in parallel; a per-hour
-    summary (first and last payment time, sessions started) then decides,
-    by a window over each sender's active hours, whether an hour's first
-    session continues the previous hour's last one, and gives the number of
-    sessions before each hour.
+    Sessions are cut within each (sender, time bucket) in parallel, so even
+    a sender holding a third of all payments spreads over many tasks; a
+    per-bucket summary (first and last payment time, sessions started) then
+    decides, by a window over each sender's active buckets, whether a
+    bucket's first session continues the previous bucket's last one, and
+    gives the number of sessions before each bucket. ``bucket`` is a
+    ``date_trunc`` unit.
     """
     paid = _paid(spark, data_dir).withColumn("t", F.date_trunc("second", "processed_ts").cast("timestamp_ntz"))
     pay = paid.groupBy("sender_id", "txn_id").agg(F.min("t").alias("t"))
     pay = pay.withColumn("secs", _seconds(F.col("t"))).withColumn(
-        "hour", F.date_trunc("hour", "t").cast("timestamp_ntz"))
-    in_hour = Window.partitionBy("sender_id", "hour").orderBy("secs", "txn_id")
-    starts = pay.withColumn("prev", F.lag("secs").over(in_hour)).withColumn(
+        "bucket", F.date_trunc(bucket, "t").cast("timestamp_ntz"))
+    in_bucket = Window.partitionBy("sender_id", "bucket").orderBy("secs", "txn_id")
+    starts = pay.withColumn("prev", F.lag("secs").over(in_bucket)).withColumn(
         "local_start", (F.col("prev").isNull() | (F.col("secs") - F.col("prev") > gap_seconds)).cast("int"))
     starts = starts.withColumn("local_no", F.sum("local_start").over(
-        in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    hours = starts.groupBy("sender_id", "hour").agg(
+        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    buckets = starts.groupBy("sender_id", "bucket").agg(
         F.min("secs").alias("first_secs"), F.max("secs").alias("last_secs"),
         F.sum("local_start").alias("local_sessions"))
-    by_hour = Window.partitionBy("sender_id").orderBy("hour")
-    hours = hours.withColumn("continues", (
-        F.coalesce(F.col("first_secs") - F.lag("last_secs").over(by_hour) <= gap_seconds, F.lit(False))
+    by_bucket = Window.partitionBy("sender_id").orderBy("bucket")
+    buckets = buckets.withColumn("continues", (
+        F.coalesce(F.col("first_secs") - F.lag("last_secs").over(by_bucket) <= gap_seconds, F.lit(False))
     ).cast("int"))
-    hours = hours.withColumn("new_sessions", F.col("local_sessions") - F.col("continues")).withColumn(
+    buckets = buckets.withColumn("new_sessions", F.col("local_sessions") - F.col("continues")).withColumn(
         "sessions_before", F.coalesce(F.sum("new_sessions").over(
-            by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = starts.join(hours.select("sender_id", "hour", "continues", "sessions_before"),
-                           ["sender_id", "hour"])
+            by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    numbered = starts.join(buckets.select("sender_id", "bucket", "continues", "sessions_before"),
+                           ["sender_id", "bucket"])
     numbered = numbered.withColumn(
         "session_no", (F.col("sessions_before") + F.col("local_no") - F.col("continues")).cast("int"))
     return numbered.groupBy("sender_id", "session_no").agg(

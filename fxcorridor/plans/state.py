@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fxcorridor.functions import SUCCESS, nan_to_null, parse_iso_timestamp
 from fxcorridor.operators import rates, state
 from fxcorridor.operators.corridors import corridor_lookup, match_corridors
+from fxcorridor.operators.joins import broadcast_if_small
 from fxcorridor.operators.lines import with_processed_time, with_weights
 from fxcorridor.operators.quality import normalized_status
 from fxcorridor.session import run_folder
@@ -29,7 +30,7 @@ DEFAULT_BATCH_DAYS = 30
 
 def lines_of(payments: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the given files, each with its file's ``received_at``."""
-    f = files.select(F.col("file_name").alias("source_file"), "received_at")
+    f = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "received_at"))
     return state.with_line_order(payments.join(f, "source_file"))
 
 

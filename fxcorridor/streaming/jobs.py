@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fxcorridor.functions import SUCCESS, hour_start, parse_iso_timestamp, total
 from fxcorridor.operators import quality, rates, state
+from fxcorridor.operators.joins import broadcast_if_small
 from fxcorridor.operators.lines import kept_lines
 from fxcorridor.streaming.sinks import ChangeLog
 
@@ -112,7 +113,7 @@ def velocity_stream(lines: DataFrame, limit: int = VELOCITY_LIMIT) -> KeyedStrea
 
 def late_line_alerts(lines: DataFrame, files: DataFrame, min_lag_days: int = 2) -> DataFrame:
     """Lines that reach a file ``min_lag_days`` or more after processing."""
-    manifest = files.select(F.col("file_name").alias("source_file"), "extract_date")
+    manifest = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "extract_date"))
     dated = lines.select(
         "txn_id", "source_file", F.to_date(parse_iso_timestamp("dateprocessed")).alias("processed_date"))
     lagged = dated.join(manifest, "source_file").withColumn(
