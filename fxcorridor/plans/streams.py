@@ -28,6 +28,7 @@ def _lines(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None
 def _run_keyed(spark: SparkSession, stream: jobs.KeyedStream, out: str) -> DataFrame:
     log = ChangeLog(spark, f"{out}/table")
     jobs.run_keyed(stream, log, f"{out}/checkpoint").awaitTermination()
+    log.compact(stream.keys)
     return jobs.current_table(spark, stream, log)
 
 

@@ -7,6 +7,12 @@ A micro-batch that is run again after a failure finds its id committed and
 writes nothing, so no change is lost or stored twice; an uncommitted folder
 of an interrupted attempt is never read. The current table is the row of the
 latest committed batch per key: one aggregation, distributed by key.
+
+A long-running stream would leave one folder per micro-batch, so the log is
+compacted from time to time: the current table is written as a snapshot
+that stands for every batch up to the newest one, and later reads start
+from the newest snapshot. Nothing is deleted; older folders simply stop
+being read.
 """
 
 from __future__ import annotations
@@ -18,7 +24,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMITS_SCHEMA = "batch_id long, folder string"
+_COMMITS_SCHEMA = "batch_id long, folder string, is_snapshot boolean"
+
+# Batches after the newest snapshot that trigger compaction.
+COMPACT_AFTER_BATCHES = 50
 
 
 @dataclass(frozen=True)
@@ -38,8 +47,13 @@ class ChangeLog:
                 return self.spark.createDataFrame([], _COMMITS_SCHEMA)
             raise
 
+    def _commit(self, batch_id: int, folder: str, is_snapshot: bool) -> None:
+        self.spark.createDataFrame([(batch_id, folder, is_snapshot)], _COMMITS_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(self._commits_path)
+
     def is_committed(self, batch_id: int) -> bool:
-        return not self.commits().where(F.col("batch_id") == batch_id).isEmpty()
+        done = self.commits().where(~F.coalesce(F.col("is_snapshot"), F.lit(False)))
+        return not done.where(F.col("batch_id") == batch_id).isEmpty()
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows once; a repeated batch id is skipped."""
@@ -47,15 +61,24 @@ class ChangeLog:
             return
         folder = f"{self.root}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
         rows.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(folder)
-        self.spark.createDataFrame([(batch_id, folder)], _COMMITS_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(self._commits_path)
+        self._commit(batch_id, folder, False)
 
-    def folders(self) -> list[str]:
-        """Committed batch folders (one small row per micro-batch)."""
-        return [r["folder"] for r in self.commits().dropDuplicates(["batch_id"]).collect()]
+    def _live(self) -> tuple[list[str], int]:
+        """Folders to read (the newest snapshot and the batches after it) and
+        the number of those batches: one small row per commit."""
+        rows = self.commits().collect()
+        snaps = [r for r in rows if r["is_snapshot"]]
+        base = max(snaps, key=lambda r: r["batch_id"]) if snaps else None
+        start = base["batch_id"] if base else -1
+        batches = {}
+        for r in rows:
+            if not r["is_snapshot"] and r["batch_id"] > start:
+                batches.setdefault(r["batch_id"], r["folder"])
+        folders = ([base["folder"]] if base else []) + [batches[b] for b in sorted(batches)]
+        return folders, len(batches)
 
     def changes(self) -> DataFrame | None:
-        folders = self.folders()
+        folders, _ = self._live()
         if not folders:
             return None
         return self.spark.read.parquet(*folders)
@@ -69,3 +92,16 @@ class ChangeLog:
         latest = changes.groupBy(*keys).agg(
             F.max_by(F.struct(*values), "_batch_id").alias("_row"))
         return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def compact(self, keys: Sequence[str], min_batches: int = COMPACT_AFTER_BATCHES) -> bool:
+        """Write the current table as a snapshot when at least
+        ``min_batches`` batches follow the newest snapshot."""
+        folders, pending = self._live()
+        if pending < max(min_batches, 1):
+            return False
+        newest = self.commits().agg(F.max("batch_id")).first()[0]
+        current = self.current(keys)
+        folder = f"{self.root}/snapshot-{newest:012d}-{uuid.uuid4().hex}"
+        current.withColumn("_batch_id", F.lit(newest).cast("long")).write.mode("errorifexists").parquet(folder)
+        self._commit(newest, folder, True)
+        return True

@@ -52,3 +52,17 @@ def test_restarted_stream_equals_batch(spark, landing, job, batch):
     expected = batch(spark, sf_dir("odd")).toPandas()
     assert_same_rows(got, expected)
     assert_same_rows(again, expected)
+
+
+def test_compacted_change_log_reads_the_same(spark, landing):
+    from fxcorridor.streaming.sinks import ChangeLog
+
+    folder, land = landing
+    land(CHUNKS)
+    out = tempfile.mkdtemp(prefix="compact-")
+    got = streams.streaming_daily_weighted_rate(spark, sf_dir("odd"), out_dir=out, lines_dir=f"{folder}/*")
+    before = got.toPandas()
+    log = ChangeLog(spark, f"{out}/table")
+    assert log.compact(("processed_date", "base_ccy", "quote_ccy"), min_batches=1)
+    assert_same_rows(log.current(("processed_date", "base_ccy", "quote_ccy")).select(*got.columns), before)
+    assert not log.compact(("processed_date", "base_ccy", "quote_ccy"), min_batches=1)
