@@ -166,7 +166,10 @@ def sender_segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     t = load_tables(spark, data_dir)
-    features = sender_features(kept_lines(t.payments, t.corridors))
+    # One row per sender, read by the scaler, every k-means pass and the
+    # final assignment: written once to the checkpoint folder instead of
+    # being recomputed from the lines each time.
+    features = sender_features(kept_lines(t.payments, t.corridors)).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -224,9 +227,10 @@ def score_lines(deviations: DataFrame, model: DataFrame, threshold: float = ANOM
 def rate_anomaly_model(spark: SparkSession, data_dir: str, train_fraction: float = 0.67) -> DataFrame:
     """Learn each partner's and corridor's normal rate deviation from the
     files of the earlier part of the extract days and score the lines of the
-    later files against it."""
+    later files against it. The split day comes from the file manifest."""
     deviations = rate_deviations(spark, data_dir)
-    span = deviations.agg(F.min("extract_date").alias("lo"), F.max("extract_date").alias("hi")).first()
+    files = load_tables(spark, data_dir).extract_files
+    span = files.agg(F.min("extract_date").alias("lo"), F.max("extract_date").alias("hi")).first()
     if span is None or span["lo"] is None:
         return score_lines(deviations, fit_rate_model(deviations))
     cut = span["lo"] + (span["hi"] - span["lo"]) * train_fraction
