@@ -24,6 +24,7 @@ from fxcorridor.functions import (
     week_start,
 )
 from fxcorridor.operators import rates
+from fxcorridor.operators.joins import broadcast_if_small
 from fxcorridor.operators.lines import kept_lines, oriented_rate
 from fxcorridor.sources.tables import load_tables
 
@@ -32,6 +33,8 @@ SESSION_GAP_SECONDS = 30 * 60
 SESSION_BUCKET = "minute"
 DOUBLE_PAYMENT_WINDOW_SECONDS = 600
 HEAVY_SHARE = 0.01
+# Log-rate buckets per unit of ln(rate) for the weighted median: 0.01% wide.
+MEDIAN_BUCKETS_PER_LOG_UNIT = 10_000
 
 
 def _kept_dated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,23 +186,41 @@ def partner_corridor_share_monthly(spark: SparkSession, data_dir: str) -> DataFr
         F.when(F.col("_total") != 0, F.col("usd_volume") / F.col("_total")).alias("share"))
 
 
-def daily_weighted_median_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_weighted_median_rate(spark: SparkSession, data_dir: str,
+                               buckets_per_log_unit: int = MEDIAN_BUCKETS_PER_LOG_UNIT) -> DataFrame:
     """Volume-weighted median of the corridor-oriented rate per day.
 
-    Lines are first summed per distinct rate, so the window that accumulates
-    weights in rate order runs over distinct quoted rates, not lines.
+    Exact, in two steps, so no task sorts all of a busy corridor-day's
+    rates: weights are summed per rate and per narrow log-rate bucket; a
+    running sum over the buckets finds the bucket where half the weight is
+    reached, and only that bucket's rates are ordered to find the median.
     """
     kept = _kept_dated(spark, data_dir).where(
         is_finite_positive("weight") & is_finite_positive("client_fx_rate"))
-    per_rate = kept.groupBy(*rates.DAILY_KEY, oriented_rate().alias("rate")).agg(
-        F.count("*").alias("n"), F.sum("weight").alias("w"))
-    day = Window.partitionBy(*rates.DAILY_KEY)
-    running = per_rate.withColumn("cum_w", F.sum("w").over(
-        day.orderBy("rate").rowsBetween(Window.unboundedPreceding, Window.currentRow))).withColumn(
-        "total_weight", F.sum("w").over(day))
-    return running.groupBy(*rates.DAILY_KEY).agg(
-        F.sum("n").cast("bigint").alias("line_count"),
+    key = list(rates.DAILY_KEY)
+    per_rate = kept.groupBy(*key, oriented_rate().alias("rate")).agg(
+        F.count("*").alias("n"), F.sum("weight").alias("w")).withColumn(
+        "bucket", F.floor(F.ln("rate") * buckets_per_log_unit))
+    per_bucket = per_rate.groupBy(*key, "bucket").agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
+    day = Window.partitionBy(*key)
+    upto = day.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = day.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    running = per_bucket.select(
+        *key, "bucket", "n",
+        F.sum("w").over(upto).alias("cum_w"),
+        F.coalesce(F.sum("w").over(before), F.lit(0.0)).alias("before_w"),
+        F.sum("w").over(day).alias("total_weight"),
+        F.sum("n").over(day).alias("line_count"),
+    )
+    target = running.where(F.col("cum_w") >= F.col("total_weight") / 2).groupBy(*key).agg(
+        F.min_by(F.struct("bucket", "before_w", "total_weight", "line_count"), "bucket").alias("t")
+    ).select(*key, "t.*")
+    in_bucket = per_rate.join(broadcast_if_small(target), [*key, "bucket"])
+    cum = F.col("before_w") + F.sum("w").over(
+        day.orderBy("rate").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return in_bucket.withColumn("cum_w", cum).groupBy(*key).agg(
+        F.first("line_count").cast("bigint").alias("line_count"),
         F.first("total_weight").alias("total_weight"),
-        F.min(F.when(F.col("cum_w") >= F.col("total_weight") / 2, F.col("rate"))).alias("weighted_median"),
+        F.coalesce(F.min(F.when(F.col("cum_w") >= F.col("total_weight") / 2, F.col("rate"))),
+                   F.max("rate")).alias("weighted_median"),
     )
-
