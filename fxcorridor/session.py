@@ -22,7 +22,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     """A session with the settings the reports are tuned for.
 
     AQE stays on so shuffle partitions coalesce at runtime and skewed join
-    partitions are split; the UI stays off.
+    partitions are split; streaming state (payment state, de-duplication)
+    lives in RocksDB so it can grow past executor memory; the UI stays off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +33,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
