@@ -72,8 +72,12 @@ def state_partials(ordered: DataFrame) -> DataFrame:
 
 def merge_state(a: DataFrame, b: DataFrame) -> DataFrame:
     """Combine two mergeable states (or a state and new partials)."""
-    both = a.unionByName(b)
-    return both.groupBy("txn_id").agg(
+    return merge_partials(a.unionByName(b))
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine any number of stacked partial states into one row per payment."""
+    return partials.groupBy("txn_id").agg(
         F.max_by("cur", "cur_order").alias("cur"),
         F.max("cur_order").alias("cur_order"),
         F.min("first_order").alias("first_order"),

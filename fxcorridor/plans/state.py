@@ -22,6 +22,7 @@ from fxcorridor.operators.lines import with_processed_time, with_weights
 from fxcorridor.operators.quality import normalized_status
 from fxcorridor.session import run_folder
 from fxcorridor.sources.extracts import arrival_cutoffs, newly_landed
+from fxcorridor.sources.partial_log import PartialStateLog
 from fxcorridor.sources.tables import load_tables
 from fxcorridor.sources.versioned import VersionedTable
 
@@ -37,29 +38,37 @@ def lines_of(payments: DataFrame, files: DataFrame) -> DataFrame:
 # --- payment_latest_state -------------------------------------------------
 
 def merge_latest_state(spark: SparkSession, payments: DataFrame, files: DataFrame,
-                       table: VersionedTable, cutoff: dt.datetime) -> bool:
-    """Merge the files landed by ``cutoff`` into the state table; False when
-    there was nothing new."""
-    merged = table.read("files")
-    new_files = newly_landed(files, merged, cutoff).select("file_name", "received_at")
+                       log: PartialStateLog, cutoff: dt.datetime) -> bool:
+    """Merge the files landed by ``cutoff`` into the state table by
+    appending their partial state; False when there was nothing new."""
+    new_files = newly_landed(files, log.merged_files(), cutoff).select("file_name", "received_at").cache()
     if new_files.isEmpty():
+        new_files.unpersist()
         return False
-    partials = state.state_partials(lines_of(payments, new_files))
-    current = table.read("state")
-    new_state = partials if current is None else state.merge_state(current, partials)
-    all_files = new_files if merged is None else merged.unionByName(new_files)
-    table.write_version({"state": new_state, "files": all_files})
+    log.append(state.state_partials(lines_of(payments, new_files)), new_files)
+    new_files.unpersist()
     return True
 
 
+def current_state(log: PartialStateLog) -> DataFrame | None:
+    """The merged state: one row per payment."""
+    stacked = log.states()
+    return None if stacked is None else state.merge_partials(stacked)
+
+
 def payment_latest_state(spark: SparkSession, data_dir: str, batch_days: int = DEFAULT_BATCH_DAYS,
                          table_dir: str | None = None) -> DataFrame:
-    """One current row per payment, merged from the files in arrival order."""
+    """One current row per payment, merged from the files in arrival order.
+
+    Each arrival batch appends only its own partial state; the state read
+    back merges them, and partials are folded into a base now and then.
+    """
     t = load_tables(spark, data_dir)
-    table = VersionedTable(spark, table_dir or run_folder(spark, "payment_latest_state"))
+    log = PartialStateLog(spark, table_dir or run_folder(spark, "payment_latest_state"))
     for cutoff in arrival_cutoffs(t.extract_files, batch_days):
-        merge_latest_state(spark, t.payments, t.extract_files, table, cutoff)
-    current = table.read("state")
+        merge_latest_state(spark, t.payments, t.extract_files, log, cutoff)
+    log.compact(state.merge_partials)
+    current = current_state(log)
     if current is None:
         return latest_state_at_once(t.payments.limit(0), t.extract_files)
     return state.state_view(current)
