@@ -127,24 +127,3 @@ def status_versions(per_file: DataFrame) -> DataFrame:
         "status", "source_file",
         F.lead("received_at").over(nxt).isNull().alias("is_current"),
     )
-
-
-def merge_history(history: DataFrame, new_per_file: DataFrame) -> DataFrame:
-    """Merge new per-file statuses (files later than all merged ones) into a
-    status history, closing each replaced current version.
-
-    Payments without new files keep their rows. For the others, the current
-    version stands in for their last merged file, the versions are recomputed
-    over it and the new files, and the rest of their history is kept.
-    """
-    touched = new_per_file.select("txn_id").distinct()
-    hist_touched = history.join(touched, "txn_id", "left_semi")
-    untouched = history.join(touched, "txn_id", "left_anti")
-    closed_before = hist_touched.where(~F.col("is_current"))
-    current = hist_touched.where(F.col("is_current")).select(
-        "txn_id", "source_file", F.col("valid_from").alias("received_at"), "status")
-    recomputed = status_versions(current.unionByName(new_per_file.select(
-        "txn_id", "source_file", "received_at", "status")))
-    cols = ["txn_id", "valid_from", "valid_to", "status", "source_file", "is_current"]
-    return untouched.select(*cols).unionByName(closed_before.select(*cols)).unionByName(
-        recomputed.select(*cols))

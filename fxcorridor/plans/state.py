@@ -24,7 +24,6 @@ from fxcorridor.session import run_folder
 from fxcorridor.sources.extracts import arrival_cutoffs, newly_landed
 from fxcorridor.sources.partial_log import PartialStateLog
 from fxcorridor.sources.tables import load_tables
-from fxcorridor.sources.versioned import VersionedTable
 
 DEFAULT_BATCH_DAYS = 30
 
@@ -152,34 +151,51 @@ def pending_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- payment_status_history ----------------------------------------------
 
 def merge_status_history(spark: SparkSession, payments: DataFrame, files: DataFrame,
-                         table: VersionedTable, cutoff: dt.datetime) -> bool:
-    """Merge the files landed by ``cutoff`` into the status history."""
-    merged = table.read("files")
-    new_files = newly_landed(files, merged, cutoff).select("file_name", "received_at")
+                         log: PartialStateLog, cutoff: dt.datetime) -> bool:
+    """Merge the files landed by ``cutoff`` into the status history by
+    appending their per-file statuses; False when there was nothing new."""
+    new_files = newly_landed(files, log.merged_files(), cutoff).select("file_name", "received_at").cache()
     if new_files.isEmpty():
+        new_files.unpersist()
         return False
-    per_file = state.file_statuses(lines_of(payments, new_files))
-    history = table.read("history")
-    if history is None:
-        new_history = state.status_versions(per_file)
-    else:
-        new_history = state.merge_history(history, per_file)
-    all_files = new_files if merged is None else merged.unionByName(new_files)
-    table.write_version({"history": new_history, "files": all_files})
+    log.append(state.file_statuses(lines_of(payments, new_files)), new_files)
+    new_files.unpersist()
     return True
 
 
+def version_starts(per_file: DataFrame) -> DataFrame:
+    """Only the per-file statuses that open a version. Dropping a file whose
+    status repeats the previous one changes no version, so this is the
+    compact form the history keeps as its base."""
+    return state.status_versions(per_file).select(
+        "txn_id", "source_file", F.col("valid_from").alias("received_at"), "status")
+
+
+def current_history(log: PartialStateLog) -> DataFrame | None:
+    stacked = log.states()
+    if stacked is None:
+        return None
+    return state.status_versions(stacked).select(
+        "txn_id", "valid_from", "valid_to", "status", "source_file", "is_current")
+
+
 def payment_status_history(spark: SparkSession, data_dir: str, batch_days: int = DEFAULT_BATCH_DAYS,
                            table_dir: str | None = None) -> DataFrame:
-    """Versioned status history per payment, merged file batch by file batch."""
+    """Versioned status history per payment, merged file batch by file batch.
+
+    Each batch appends its per-file statuses; the history read back opens a
+    version at every change and closes the previous one, and the stored rows
+    are folded now and then into the version starts alone.
+    """
     t = load_tables(spark, data_dir)
-    table = VersionedTable(spark, table_dir or run_folder(spark, "payment_status_history"))
+    log = PartialStateLog(spark, table_dir or run_folder(spark, "payment_status_history"))
     for cutoff in arrival_cutoffs(t.extract_files, batch_days):
-        merge_status_history(spark, t.payments, t.extract_files, table, cutoff)
-    history = table.read("history")
+        merge_status_history(spark, t.payments, t.extract_files, log, cutoff)
+    log.compact(version_starts)
+    history = current_history(log)
     if history is None:
         return status_history_at_once(t.payments.limit(0), t.extract_files)
-    return history.select("txn_id", "valid_from", "valid_to", "status", "source_file", "is_current")
+    return history
 
 
 def status_history_at_once(payments: DataFrame, files: DataFrame) -> DataFrame:

@@ -26,3 +26,17 @@ def test_batches_with_stop_and_compaction_equal_state_at_once(spark):
     expected = state.latest_state_at_once(t.payments, t.extract_files).toPandas()
     assert_same_rows(state_ops.state_view(state.current_state(log)), expected)
     assert log.merged_files().count() == t.extract_files.count()
+
+
+def test_status_history_in_batches_with_compaction_equals_at_once(spark):
+    data = sf_dir("odd")
+    t = load_tables(spark, data)
+    log = PartialStateLog(spark, tempfile.mkdtemp(prefix="history-log-"))
+    cutoffs = arrival_cutoffs(t.extract_files, 7)
+    for cutoff in cutoffs[:4]:
+        state.merge_status_history(spark, t.payments, t.extract_files, log, cutoff)
+    assert log.compact(state.version_starts, min_partials=1)
+    for cutoff in cutoffs:
+        state.merge_status_history(spark, t.payments, t.extract_files, log, cutoff)
+    expected = state.status_history_at_once(t.payments, t.extract_files).toPandas()
+    assert_same_rows(state.current_history(log), expected)
