@@ -1,10 +1,12 @@
 """Payment state jobs: current state, deduplicated rates, status history.
 
-The merge jobs keep their tables between runs as committed versions
-(``sources.versioned``). Each run picks up the files that have landed since the
-last committed version, merges their lines into the state and commits a new
-version together with the list of merged files, so a stopped run can simply be
+The merge jobs keep their tables between runs in a ``PartialStateLog``
+(``sources.partial_log``). Each arrival batch picks up the files that have
+landed and are not yet merged, writes only its own partial state (or per-file
+statuses) with the list of its files and commits them, so a batch costs as
+much as its new lines, not as the whole state. A stopped run can simply be
 started again: uncommitted output is never read and no file is merged twice.
+The state read back merges the stored parts in one aggregation by payment.
 """
 
 from __future__ import annotations
