@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from fxcorridor.operators import state
 from fxcorridor.session import run_folder
-from fxcorridor.sources.tables import load_tables, table_path
+from fxcorridor.sources.tables import MANIFEST_SCHEMA, PAYMENT_SCHEMA, load_tables, table_path
 from fxcorridor.streaming import jobs
 from fxcorridor.streaming.sinks import ChangeLog
 from fxcorridor.streaming.sources import parquet_stream
 
 
 def _lines(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return parquet_stream(spark, table_path(data_dir, "payments"), max_files_per_trigger)
+    return parquet_stream(spark, table_path(data_dir, "payments"), max_files_per_trigger, PAYMENT_SCHEMA)
 
 
 def _run_keyed(spark: SparkSession, stream: jobs.KeyedStream, out: str) -> DataFrame:
@@ -39,7 +39,7 @@ def streaming_daily_weighted_rate(spark: SparkSession, data_dir: str, out_dir: s
     ``lines_dir`` names a landing folder to stream instead of the table.
     """
     t = load_tables(spark, data_dir)
-    lines = parquet_stream(spark, lines_dir) if lines_dir else _lines(spark, data_dir)
+    lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
     out = out_dir or run_folder(spark, "streaming_daily_weighted_rate")
     return _run_keyed(spark, jobs.daily_rate_stream(lines, t.corridors), out)
 
@@ -48,7 +48,7 @@ def streaming_hourly_corridor_volume(spark: SparkSession, data_dir: str, out_dir
                                      lines_dir: str | None = None) -> DataFrame:
     """Kept-line count and send volume per processing hour and corridor."""
     t = load_tables(spark, data_dir)
-    lines = parquet_stream(spark, lines_dir) if lines_dir else _lines(spark, data_dir)
+    lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
     out = out_dir or run_folder(spark, "streaming_hourly_corridor_volume")
     return _run_keyed(spark, jobs.hourly_volume_stream(lines, t.corridors), out)
 
@@ -57,7 +57,7 @@ def streaming_latest_state(spark: SparkSession, data_dir: str, out_dir: str | No
                            lines_dir: str | None = None) -> DataFrame:
     """One current row per payment, upserted from the line stream."""
     t = load_tables(spark, data_dir)
-    lines = parquet_stream(spark, lines_dir) if lines_dir else _lines(spark, data_dir)
+    lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
     out = out_dir or run_folder(spark, "streaming_latest_state")
     return state.state_view(_run_keyed(spark, jobs.latest_state_stream(lines, t.extract_files), out))
 
@@ -65,7 +65,7 @@ def streaming_latest_state(spark: SparkSession, data_dir: str, out_dir: str | No
 def streaming_sender_velocity_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                      lines_dir: str | None = None) -> DataFrame:
     """Sender-hours with more than 20 distinct successful payments."""
-    lines = parquet_stream(spark, lines_dir) if lines_dir else _lines(spark, data_dir)
+    lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
     out = out_dir or run_folder(spark, "streaming_sender_velocity_alerts")
     return _run_keyed(spark, jobs.velocity_stream(lines), out)
 
@@ -73,7 +73,7 @@ def streaming_sender_velocity_alerts(spark: SparkSession, data_dir: str, out_dir
 def streaming_file_arrival_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                    files_dir: str | None = None) -> DataFrame:
     """Per partner: files received, re-sends, first and last extract day."""
-    files = parquet_stream(spark, files_dir or table_path(data_dir, "extract_files"))
+    files = parquet_stream(spark, files_dir or table_path(data_dir, "extract_files"), schema=MANIFEST_SCHEMA)
     out = out_dir or run_folder(spark, "streaming_file_arrival_monitor")
     return _run_keyed(spark, jobs.file_arrival_stream(files), out)
 
@@ -82,7 +82,7 @@ def streaming_late_line_alerts(spark: SparkSession, data_dir: str, out_dir: str
                                lines_dir: str | None = None) -> DataFrame:
     """Alerts for lines reaching a file two or more days after processing."""
     t = load_tables(spark, data_dir)
-    lines = parquet_stream(spark, lines_dir) if lines_dir else _lines(spark, data_dir)
+    lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
     out = out_dir or run_folder(spark, "streaming_late_line_alerts")
     jobs.run_files(jobs.late_line_alerts(lines, t.extract_files), f"{out}/alerts",
                    f"{out}/checkpoint").awaitTermination()
@@ -93,7 +93,7 @@ def streaming_quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir:
                                    lines_dir: str | None = None) -> DataFrame:
     """Route streamed lines to quarantine (with reasons) or clean, in one
     file sink partitioned by disposition; returns the quarantine."""
-    lines = parquet_stream(spark, lines_dir) if lines_dir else _lines(spark, data_dir)
+    lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
     out = out_dir or run_folder(spark, "streaming_quarantine")
     jobs.run_files(jobs.routed_lines(lines), f"{out}/lines", f"{out}/checkpoint",
                    partition_by=("disposition",)).awaitTermination()

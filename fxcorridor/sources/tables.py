@@ -43,6 +43,13 @@ PAYMENT_SCHEMA = T.StructType([
 ])
 
 
+# Types of the file manifest's columns.
+MANIFEST_SCHEMA = (
+    "file_name string, partner_code string, extract_date date, delivery_no int, "
+    "received_at timestamp_ntz, header array<string>"
+)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def watch_path(path: str) -> str:
@@ -20,10 +21,12 @@ def watch_path(path: str) -> str:
     return path
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet rows landing at ``path``; the schema comes from
-    the rows already there, as a streaming source needs it fixed."""
-    schema = spark.read.parquet(path).schema
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                   schema: StructType | str | None = None) -> DataFrame:
+    """Stream the Parquet rows landing at ``path``. A streaming source needs
+    a fixed schema: the given one (which also lets a stream start on an empty
+    landing folder), else that of the rows already there."""
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
