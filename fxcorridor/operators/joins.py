@@ -19,7 +19,13 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(side) if side.count() <= max_rows else side
 
 
-def semi_join_files(lines: DataFrame, files: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Lines whose ``source_file`` is one of the ``file_name`` values of ``files``."""
-    names = broadcast_if_small(files.select(F.col("file_name").alias("source_file")).distinct(), max_rows)
+def semi_join_files(lines: DataFrame, files: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                    known_rows: int | None = None) -> DataFrame:
+    """Lines whose ``source_file`` is one of the ``file_name`` values of
+    ``files``. ``known_rows`` passes an already counted size of ``files``."""
+    names = files.select(F.col("file_name").alias("source_file")).distinct()
+    if known_rows is None:
+        names = broadcast_if_small(names, max_rows)
+    elif known_rows <= max_rows:
+        names = F.broadcast(names)
     return lines.join(names, "source_file", "left_semi")

@@ -124,18 +124,18 @@ def load_new_files(spark: SparkSession, data_dir: str, table: CuratedTable,
     with a filter and an anti-join against the loaded file lists.
     """
     t = load_tables(spark, data_dir)
-    steps = 0
+    steps, step_no = 0, table.next_step()
     for cutoff in arrival_cutoffs(t.extract_files, batch_days):
         if max_steps is not None and steps >= max_steps:
             break
         files = newly_landed(t.extract_files, table.loaded_files(), cutoff).select("file_name").cache()
-        if files.isEmpty():
-            files.unpersist()
-            continue
-        lines = semi_join_files(t.payments, files)
-        table.append(table.next_step(), curated_lines(lines, t.corridors), files)
+        n_files = files.count()
+        if n_files:
+            lines = semi_join_files(t.payments, files, known_rows=n_files)
+            table.append(step_no, curated_lines(lines, t.corridors), files)
+            step_no += 1
+            steps += 1
         files.unpersist()
-        steps += 1
     return steps
 
 
