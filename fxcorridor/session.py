@@ -8,8 +8,6 @@ so a rerun never overwrites or deletes the output of an earlier one.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,35 +41,25 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The folder that the driver and all executors share.
 
-    Read from the session. Only a local session without one gets a fresh
-    folder of its own, which is then also registered as its checkpoint dir;
-    a cluster session must name a shared folder.
+    ``spark.checkpoint.dir`` names it. Where that is unset, a folder under the
+    warehouse, which a cluster shares as well, is used and registered as the
+    session's checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-            )
-        root = tempfile.mkdtemp(prefix="fxcorridor-")
-        spark.sparkContext.setCheckpointDir(root)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-        while root.startswith("//"):
-            root = root[1:]
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the shared root."""
+    """A new, empty folder for one run of ``job`` under the shared root, made
+    through the file system that the path names."""
     path = f"{shared_root(spark)}/fxcorridor/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=False)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
