@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxcorridor.llm import mixing, quality_rules, sharding, url_filter
+from fxcorridor.llm import mixing, neighbours, packing, quality_classifier, quality_rules, sharding, url_filter
 from fxcorridor.sources.tables import read_table
 
 
+def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces placed in sequences of 4096 tokens, with the
+    vocabulary in the folder that TOKENIZER_DIR names."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary)
+
+
 def mix_to_target_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources at weights 5, 2, 1 takes of each document."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
@@ -34,3 +43,18 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     dealt = sharding.interleave_into_shards(read_table(spark, data_dir, "documents"))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    found = neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality score of each document; a fifth of the ids is held out
+    from training, so that the score can be tested on them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = quality_classifier.score_quality(read_table(spark, data_dir, "documents"),
+                                              read_table(spark, data_dir, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
