@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxcorridor.llm import mixing, neighbours, packing, quality_classifier, quality_rules, sharding, url_filter
+from fxcorridor.llm import mixing, neighbours, packing, quality_classifier, quality_rules, repeated_strings, sharding, url_filter
 from fxcorridor.sources.tables import read_table
 
 
@@ -58,3 +58,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality_classifier.score_quality(read_table(spark, data_dir, "documents"),
                                               read_table(spark, data_dir, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without strings of 200 bytes found elsewhere."""
+    cut = repeated_strings.remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
