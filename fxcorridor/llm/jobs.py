@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxcorridor.llm import mixing, neighbours, packing, quality_classifier, quality_rules, repeated_strings, sharding, url_filter
+from fxcorridor.llm import mixing, neighbours, packing, quality_classifier, quality_rules, repeated_strings, sharding, similar_texts, url_filter
 from fxcorridor.sources.tables import read_table
 
 
@@ -64,3 +64,8 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without strings of 200 bytes found elsewhere."""
     cut = repeated_strings.remove_repeated_strings(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near copies that each document belongs to, and its links."""
+    return similar_texts.similar_text_classes(read_table(spark, data_dir, "documents"))
