@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxcorridor.llm import mixing, neighbours, packing, quality_classifier, quality_rules, repeated_strings, sharding, similar_texts, url_filter
+from fxcorridor.llm import mixing, neighbours, packing, quality_classifier, quality_rules, repeated_strings, shared_passages, sharding, similar_texts, url_filter
 from fxcorridor.sources.tables import read_table
 
 
@@ -69,3 +69,10 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near copies that each document belongs to, and its links."""
     return similar_texts.similar_text_classes(read_table(spark, data_dir, "documents"))
+
+
+def passages_of_earlier_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds as well: one
+    row per passage, with the document that keeps it."""
+    found = shared_passages.find_shared_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.inline("passages"))
