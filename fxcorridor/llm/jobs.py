@@ -26,7 +26,8 @@ def mix_to_target_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based quality counts and verdict of each document."""
-    judged = quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
+    quality = quality_rules.text_quality(F.col("text"))
+    judged = read_table(spark, data_dir, "documents").select("doc_id", quality.alias("quality"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return judged.select("doc_id", *[F.col(f"quality.{name}").alias(name) for name in names])
 

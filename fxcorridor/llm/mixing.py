@@ -98,15 +98,15 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     keys = ["doc_id", "source"]
     taken = (mix_sources(documents, **options).groupBy(*keys, "size").agg(F.max("taken").alias("_high"),
              F.sum("taken").alias("_taken"), F.count("*").alias("_copies")))
-    share = taken.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
-                         (F.col("_taken") / F.col("_copies")).alias("_each"))
-    joined = documents.join(share, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-                            & (word_count(F.col("text")) == F.col("_size")))
-    turns = F.ceil(F.col("_each") / F.greatest("_size", F.lit(1))).cast("int")
-    words_left = (F.round("_each") - (F.col("_turn") - 1) * F.col("_size")).cast("int")
+    share = taken.select(F.col("doc_id").alias("_mix_id"), F.col("source").alias("_mix_source"), F.col("size").alias("_mix_size"),
+                         (F.col("_taken") / F.col("_copies")).alias("_mix_each"))
+    joined = documents.join(share, F.col("doc_id").eqNullSafe(F.col("_mix_id")) & F.col("source").eqNullSafe(F.col("_mix_source"))
+                            & (word_count(F.col("text")) == F.col("_mix_size")))
+    turns = F.ceil(F.col("_mix_each") / F.greatest("_mix_size", F.lit(1))).cast("int")
+    words_left = (F.round("_mix_each") - (F.col("_mix_turn") - 1) * F.col("_mix_size")).cast("int")
     # Pieces of a word and the white space after it; text before the first word stays with it.
     pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     head = F.array_join(F.slice(pieces, 1, words_left), "")
-    return (joined.filter("_each >= 0.5").withColumn("_turn", F.explode(F.sequence(F.lit(1), turns)))
-            .withColumn("text", F.when(words_left < F.col("_size"), head).otherwise(F.col("text")))
+    return (joined.filter("_mix_each >= 0.5").withColumn("_mix_turn", F.explode(F.sequence(F.lit(1), turns)))
+            .withColumn("text", F.when(words_left < F.col("_mix_size"), head).otherwise(F.col("text")))
             .select(*documents.columns))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -44,7 +44,7 @@ PROSE_RULES = (
     Rule("mean_word_length", low=2, high=12),
     Rule("symbol_ratio", high=0.1),
     Rule("stop_word_ratio", low=0.03),
-    Rule("dup_line_ratio", high=0.3),
+    Rule("dup_line_ratio", high=0.5),
 )
 
 
@@ -111,15 +111,15 @@ def _meets(rules: tuple[Rule, ...], measures: dict[str, Column]) -> Column:
     return verdict
 
 
-def judge_quality(documents: DataFrame, text_column: str = "text", base_rules: tuple[Rule, ...] = BASE_RULES,
-                  rules: tuple[Rule, ...] = PROSE_RULES) -> DataFrame:
-    """Add a struct column ``quality`` with every count, base_failed and kept.
+def text_quality(text: Column, base_rules: tuple[Rule, ...] = BASE_RULES,
+                 rules: tuple[Rule, ...] = PROSE_RULES) -> Column:
+    """A struct of every count of a text, base_failed and kept.
 
-    ``kept`` is true for a document that meets all rules. Null and empty texts
-    have no words and fail the base rules. Each row is judged alone, so repeated
-    rows get equal verdicts, and other columns pass through untouched.
+    ``kept`` is true for a text that meets all rules. Null and empty texts have
+    no words and fail the base rules. Each text is judged alone, so equal texts
+    get equal verdicts.
     """
-    parts = text_measures(F.col(text_column))
+    parts = text_measures(text)
 
     def judged(m: Column) -> Column:
         words, lines = m["word_counts"], m["line_counts"]
@@ -140,4 +140,4 @@ def judge_quality(documents: DataFrame, text_column: str = "text", base_rules: t
                         (base & _meets(rules, measures)).alias("kept"))
 
     measured = F.struct(*[column.alias(name) for name, column in parts.items()])
-    return documents.withColumn("quality", _let(measured, judged))
+    return _let(measured, judged)

@@ -219,6 +219,6 @@ def cut_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     passages = stored(find_shared_passages(documents, min_words), "passages")
     changed = stored(documents.select("doc_id", "text").join(passages, "doc_id").select("doc_id", "text", "passages")
                      .mapInArrow(_without_passages, "doc_id long, text string").dropDuplicates(["doc_id"]), "cut_texts")
-    new = changed.select("doc_id", F.col("text").alias("_new"), F.lit(True).alias("_changed"))
-    return (documents.join(new, "doc_id", "left").filter("_changed is null or _new is not null")
-            .withColumn("text", F.coalesce("_new", "text")).select(*documents.columns))
+    new = changed.select("doc_id", F.col("text").alias("_cut_text"), F.lit(True).alias("_cut"))
+    return (documents.join(new, "doc_id", "left").filter("_cut is null or _cut_text is not null")
+            .withColumn("text", F.coalesce("_cut_text", "text")).select(*documents.columns))

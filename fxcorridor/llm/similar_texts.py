@@ -220,3 +220,14 @@ def similar_text_classes(documents: DataFrame, similarity: float = SIMILARITY, r
                            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "text_classes")
     return described.select("doc_id", "set_hash", "set_size").join(known, ["set_hash", "set_size"]).select(
         "doc_id", "class_id", "n_links")
+
+
+def one_text_per_class(documents: DataFrame, **options) -> DataFrame:
+    """The rows of ``documents`` without near copies: of each class, one row with
+    the least doc_id stays."""
+    first = stored(similar_text_classes(documents, **options).filter("doc_id = class_id").select("doc_id").distinct(),
+                   "first_of_class")
+    repeated = stored(documents.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated_ids")
+    kept = documents.join(first, "doc_id", "left_semi")
+    once = kept.join(small_side(repeated), "doc_id", "left_anti")
+    return once.unionByName(kept.join(small_side(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*documents.columns)
