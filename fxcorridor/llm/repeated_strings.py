@@ -6,7 +6,8 @@ owns the string starts that lead to its trigger:
 
 * every string it owns contains its core, so a core found once settles them all;
 * if all the bytes it spans are found again, cut the same way, so are all its strings;
-* only at the edges of repeated passages are single strings hashed and counted.
+* only at the edges of repeated passages are smaller blocks, and in the end
+  single strings, hashed and counted in the same way.
 
 So the work on single strings grows with the number of edges, not with the text.
 """
@@ -25,6 +26,8 @@ from fxcorridor.llm.hashing import TextBatch, scramble, sliding_minimum, text_ba
 from fxcorridor.llm.storage import small_side, stored
 
 WIDTH = 200
+# Unsettled phrases are looked at in blocks of so many string starts, and in the end one by one.
+BLOCK_STARTS = (10, 1)
 _SEEN = 8  # bytes that decide on a trigger
 
 
@@ -57,11 +60,19 @@ class Phrases:
         """Hash of the bytes from the trigger on that every owned string contains."""
         return self.batch.substring_hashes(self.trigger, self.trigger + self.width - self.reach + 1)
 
-    def spans(self) -> np.ndarray:
-        """Hash of all bytes of the owned strings, and of how the phrase lies in them."""
-        whole = self.batch.substring_hashes(self.first, self.first + self.count - 1 + self.width)
-        return scramble(whole + (self.trigger - self.first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                        + self.count.astype(np.uint64))
+
+UNITS = "key long, core long, span long, first int, count int, lead int"
+
+
+def _units(keys: np.ndarray, cores: np.ndarray, whole: np.ndarray, first: np.ndarray, count: np.ndarray,
+           lead: np.ndarray) -> pa.RecordBatch:
+    """Rows of UNITS: ``count`` string starts from ``first`` on, with the trigger
+    ``lead`` bytes later. ``core`` is the hash of the bytes in all those strings;
+    ``span`` that of the bytes in any, and of where the strings lie in them."""
+    spans = scramble(whole + lead.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + count.astype(np.uint64))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys), pa.array(cores.view(np.int64)), pa.array(spans.view(np.int64)),
+         *(pa.array(x.astype(np.int32)) for x in (first, count, lead))], ["key", "core", "span", "first", "count", "lead"])
 
 
 def _lists(values: np.ndarray, owner: np.ndarray, owners: int) -> pa.ListArray:
@@ -88,28 +99,33 @@ def _repeated_phrases(width: int):
             keep = np.flatnonzero(np.isin(cores, listed.flatten().to_numpy(zero_copy_only=False)))
             keys = rows.column(0).to_numpy(zero_copy_only=False)
             text = phrases.text[keep]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (keys[text], cores[keep], phrases.spans().view(np.int64)[keep],
-                                       phrases.first[keep] - texts.bounds[text], phrases.count[keep])],
-                ["key", "core", "span", "first", "count"])
+            whole = texts.substring_hashes(phrases.first[keep], phrases.first[keep] + phrases.count[keep] - 1 + width)
+            yield _units(keys[text], cores[keep], whole, phrases.first[keep] - texts.bounds[text], phrases.count[keep],
+                         phrases.trigger[keep] - phrases.first[keep])
     return run
 
 
-def _string_hashes(width: int):
-    """Hash of each single string of the listed phrases, with its start."""
+def _blocks(width: int, step: int):
+    """The listed phrases in blocks of ``step`` string starts, counted from their
+    triggers, so that equal strings fall into equal blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_batches(batches, 1):
             listed = rows.column(2)
             of = np.repeat(np.arange(len(rows)), np.diff(listed.offsets.to_numpy()))
-            flat = listed.flatten()
-            first, count = (flat.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-            inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            of, start = np.repeat(of, count), np.repeat(first, count) + inside
-            at = start + texts.bounds[of]
+            first, count, lead = (listed.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(3))
+            nearest = (lead - count + 1) // step
+            blocks = lead // step - nearest + 1
+            block = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks) + np.repeat(nearest, blocks)
+            of, first, count, lead = (np.repeat(x, blocks) for x in (of, first, count, lead))
+            trigger = first + lead
+            high = np.minimum(first + count - 1, trigger - block * step)
+            low = np.maximum(first, trigger - block * step - step + 1)
+            begin = texts.bounds[of]
+            core = trigger - block * step + begin
+            whole = texts.substring_hashes(low + begin, high + width + begin)
             keys = rows.column(0).to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (keys[of], start, texts.substring_hashes(at, at + width).view(np.int64))],
-                ["key", "first", "string"])
+            yield _units(keys[of], texts.substring_hashes(core, core - step + 1 + width), whole,
+                         low, high - low + 1, trigger - low)
     return run
 
 
@@ -134,6 +150,17 @@ def _cut(width: int):
     return run
 
 
+def _settle(units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs of string starts all of whose strings are found again, and one
+    unit for each span that has to be looked at string by string: those that
+    share a core with other spans, if not all of them are found again."""
+    spans = stored(units.groupBy("span").agg(
+        F.count("*").alias("found"), *[F.any_value(c).alias(c) for c in ("key", "core", "first", "count", "lead")]), "spans")
+    again = units.select("span", "key", "first", "count").join(spans.filter("found > 1").select("span"), "span")
+    mixed = spans.groupBy("core").agg(F.count("*").alias("spans"), F.count_if(F.col("found") == 1).alias("single"))
+    return again.drop("span"), spans.join(mixed.filter("spans > 1 and single > 0").select("core"), "core")
+
+
 def remove_repeated_strings(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """Cut from every text each byte covered by a string of ``width`` bytes that
     also starts anywhere else, in the same or another text.
@@ -153,22 +180,17 @@ def remove_repeated_strings(documents: DataFrame, width: int = WIDTH) -> DataFra
     listed = stored(each_core.join(repeated.hint("shuffle_hash"), "core").groupBy("key")
                     .agg(F.collect_set("core").alias("cores")), "texts_with_repeats")
     suspects = stored(long_texts.join(small_side(listed), "key").select("key", "text", "cores", "doc_id"), "suspects")
-    phrases = stored(suspects.select("key", "text", "cores").mapInArrow(
-        _repeated_phrases(width), "key long, core long, span long, first long, count long"), "phrases")
-
-    # One phrase stands for all that span the same bytes. Where spans differ, single strings decide.
-    spans = stored(phrases.groupBy("core", "span").agg(
-        F.count("*").alias("found"), F.min(F.struct("key", "first", "count")).alias("one")), "spans")
-    unsettled = spans.groupBy("core").agg(F.count_if(F.col("found") == 1).alias("single")).filter("single > 0")
-    compared = spans.join(unsettled, "core").select("one.*").distinct().groupBy("key").agg(
-        F.collect_list(F.struct("first", "count")).alias("runs"))
-    strings = stored(suspects.select("key", "text").distinct().join(compared, "key").select("key", "text", "runs")
-                     .mapInArrow(_string_hashes(width), "key long, first long, string long"), "strings")
-    twice = strings.groupBy("string").count().filter("count > 1").select("string")
-    single = strings.join(twice, "string").select("key", "first", F.lit(1).cast("long").alias("count"))
-    whole = phrases.join(spans.filter("found > 1").select("core", "span"), ["core", "span"]).select("key", "first", "count")
-    runs = stored(whole.unionByName(single).distinct().groupBy("key")
-                  .agg(F.collect_list(F.struct("first", "count")).alias("runs")), "runs")
+    units = stored(suspects.select("key", "text", "cores").mapInArrow(_repeated_phrases(width), UNITS), "phrases")
+    found, unsettled = _settle(units)
+    whole_texts = suspects.select("key", "text").dropDuplicates(["key"])
+    for step in BLOCK_STARTS:
+        listed = unsettled.groupBy("key").agg(F.collect_list(F.struct("first", "count", "lead")).alias("runs"))
+        units = stored(whole_texts.join(listed, "key").select("key", "text", "runs").mapInArrow(_blocks(width, step), UNITS),
+                       f"blocks_of_{step}")
+        more, unsettled = _settle(units)
+        found = found.unionByName(more)
+    runs = stored(found.groupBy("key")
+                  .agg(F.collect_set(F.struct("first", "count")).alias("runs")), "runs")
     cut = suspects.join(runs, "key").select("doc_id", "text", "runs").mapInArrow(
         _cut(width), f"doc_id {dict(documents.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, "
                      "kept_sha256 string, kept binary")
