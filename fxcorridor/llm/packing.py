@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxcorridor.llm.hashing import TextBatch, text_batches
 from fxcorridor.llm.running_totals import add_running_total, random_fraction
 from fxcorridor.llm.storage import small_side, stored
 
@@ -31,6 +31,7 @@ FIT_STEPS = 200
 # Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
+_IS_LETTER = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 # A pattern: (length, how many pieces of it) for one sequence, in order.
@@ -39,54 +40,60 @@ Pattern = tuple[tuple[int, int], ...]
 
 class WordTokenizer:
     """Token ids of whole texts from a vocabulary that never joins words across
-    spaces, so the ids of each word can be looked up once known."""
+    white space, so each word is encoded once and remembered by its hash."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {"": b""}
+        self._known: dict[int, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _learn(self, words: list[str], together: int) -> None:
-        """Look up words, ``together`` at a time: words of letters alone have one
-        word end each, at which their common list of ids is split again."""
-        for start in range(0, len(words), 10_000):
-            groups = [words[at:at + together] for at in range(start, min(start + 10_000, len(words)), together)]
-            found = self._tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)
-            for group, encoded in zip(groups, found):
-                ids = array("I", encoded.ids)
-                raw = ids.tobytes()
-                if len(group) == 1:
-                    self._known[group[0]] = raw
-                    continue
-                ends = 4 * (np.flatnonzero(self._ends_word[np.frombuffer(ids, np.uint32)]) + 1)
-                if len(ends) != len(group):  # some letter turns into several words when normalised
-                    self._learn(group, 1)
-                    continue
-                bounds = [0, *ends.tolist()]
-                self._known.update(zip(group, (raw[a:b] for a, b in zip(bounds, bounds[1:]))))
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text as unsigned 32-bit integers in the
-        machine's byte order, which is little-endian wherever Spark is supported."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known = {"": b""}
-        known = self._known
-        new = {word for words in split for word in words if word not in known}
+    def _ids_of(self, words: list[str], together: int) -> Iterator[bytes]:
+        """The ids of each word, encoded ``together`` at a time: words of letters
+        alone have one word end each, at which their common ids are split again."""
+        groups = [words[at:at + together] for at in range(0, len(words), together)]
+        found = self._tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, encoded in zip(groups, found):
+            ids = np.array(encoded.ids, "<u4")
+            ends = np.flatnonzero(self._ends_word[ids]) + 1 if together > 1 else [len(ids)]
+            if len(ends) == len(group):
+                raw, bounds = ids.tobytes(), [0, *(4 * end for end in ends)]
+                yield from (raw[a:b] for a, b in zip(bounds, bounds[1:]))
+            else:  # some letter turns into several words when normalised
+                yield from self._ids_of(group, 1)
+
+    def encode(self, texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where each text's ids begin."""
+        _, starts, ends, _ = texts.words()
         # A full stop or comma after a letter is always a token of its own.
-        ended = {word: word[:-1] for word in new if word[-1] in ".," and word[-2:-1].isalpha()}
-        stems = list(({*new, *ended.values(), ".", ","} - ended.keys()) - known.keys())
-        self._learn([stem for stem in stems if not stem.isalpha()], 1)
-        self._learn([stem for stem in stems if stem.isalpha()], 500)
-        for word, stem in ended.items():
-            known[word] = known[stem] + known[word[-1]]
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
+        last = texts.data[ends - 1]
+        marked = np.flatnonzero((ends - starts > 1) & ((last == ord(".")) | (last == ord(",")))
+                                & _IS_LETTER[texts.data[np.maximum(ends - 2, 0)]])
+        marks = ends[marked] - 1
+        ends[marked] = marks
+        starts, ends = np.insert(starts, marked + 1, marks), np.insert(ends, marked + 1, marks + 1)
+        hashes, first, word = np.unique(texts.substring_hashes(starts, ends), return_index=True, return_inverse=True)
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = {}
+        keys = hashes.tolist()
+        ids = list(map(self._known.get, keys))
+        unknown = [k for k, found in enumerate(ids) if found is None]
+        raw = texts.data.tobytes()
+        spelled = [(k, raw[a:b].decode()) for k, a, b in zip(unknown, starts[first[unknown]].tolist(), ends[first[unknown]].tolist())]
+        for together in (1, 500):
+            some = [(k, text) for k, text in spelled if text.isalpha() == (together > 1)]
+            for (k, _), found in zip(some, self._ids_of([text for _, text in some], together)):
+                self._known[keys[k]] = ids[k] = found
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        table, table_starts = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(lengths) - lengths
+        count = lengths[word]
+        place = np.r_[0, np.cumsum(count)]
+        return (table[np.arange(place[-1]) + np.repeat(table_starts[word] - place[:-1], count)],
+                place[np.searchsorted(starts, texts.bounds)])
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
@@ -100,17 +107,16 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = C
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_path)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                out: list[tuple] = []
-                for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist())):
-                    ids += end
-                    out += [(doc_id, k, k * capacity, len(cut) // 4, zlib.crc32(cut))
-                            for k, cut in enumerate(ids[at:at + width] for at in range(0, len(ids), width))]
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), kinds)], names)
+        for rows, texts in text_batches(batches, 1):
+            ids, bounds = tokenizer.encode(texts)
+            raw, out = ids.tobytes(), []
+            for doc_id, start, stop in zip(rows.column(0).to_pylist(), (4 * bounds[:-1]).tolist(), (4 * bounds[1:]).tolist()):
+                text = raw[start:stop] + end
+                out += [(doc_id, k, k * capacity, len(cut) // 4, zlib.crc32(cut))
+                        for k, cut in enumerate(text[at:at + width] for at in range(0, len(text), width))]
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), kinds)], names)
 
     return documents.select("doc_id", "text").mapInArrow(pieces, PIECES)
 
