@@ -6,6 +6,8 @@ from fxcorridor.functions.expressions import (
     KNOWN_STATUSES,
     SUCCESS,
     hour_start,
+    minute_start,
+    second_start,
     is_currency_code,
     is_finite_nonzero,
     is_finite_positive,
@@ -25,6 +27,8 @@ __all__ = [
     "KNOWN_STATUSES",
     "SUCCESS",
     "hour_start",
+    "minute_start",
+    "second_start",
     "is_currency_code",
     "is_finite_nonzero",
     "is_finite_positive",

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 # is ignored (the wall clock is kept).
 ISO_TIMESTAMP_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)"
-    r"(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
+    r"(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
 )
 
 # Creation time as the extracts carry it: exactly "YYYY-MM-DD HH:MM:SS".
-CREATED_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+CREATED_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # A well-formed currency code: three capital letters A-Z.
-CURRENCY_CODE_PATTERN = r"^[A-Z]{3}$"
+CURRENCY_CODE_PATTERN = r"^[A-Z]{3}\z"
 
 # Status values a partner may legitimately report, in this exact spelling.
 KNOWN_STATUSES = ("Success", "Failed", "Pending", "Reversed")
@@ -78,9 +78,10 @@ def safe_div(a: Column | str, b: Column | str) -> Column:
     """Divide doubles: x/0 is signed infinity, 0/0 and NaN results are null.
 
     ANSI division raises on a zero divisor and ``try_divide`` would hide a
-    zero rate as a missing one, so the zero case is spelled out.
+    zero rate as a missing one, so the zero case is spelled out. NaN counts as
+    missing on either side.
     """
-    a, b = col_(a), col_(b)
+    a, b = nan_to_null(a), nan_to_null(b)
     return (
         F.when(b == 0, F.when(a > 0, F.lit(POS_INF)).when(a < 0, F.lit(NEG_INF)))
         .otherwise(nan_to_null(F.try_divide(a, b)))
@@ -116,8 +117,21 @@ def pair_label(base: Column | str, quote: Column | str) -> Column:
 
 
 def hour_start(ts: Column | str) -> Column:
-    """Cut a wall-clock timestamp down to its whole hour, keeping ``timestamp_ntz``."""
-    return F.date_trunc("hour", col_(ts)).cast("timestamp_ntz")
+    """Cut a wall-clock timestamp down to its whole hour, in any session time zone."""
+    ts = minute_start(ts)
+    return ts - F.make_dt_interval(mins=F.minute(ts))
+
+
+def minute_start(ts: Column | str) -> Column:
+    """Cut a wall-clock timestamp down to its whole minute."""
+    ts = col_(ts)
+    return ts - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), ts))
+
+
+def second_start(ts: Column | str) -> Column:
+    """Cut a wall-clock timestamp down to its whole second."""
+    ts = col_(ts)
+    return ts - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), ts) - F.second(ts))
 
 
 def week_start(d: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fxcorridor.functions import is_finite_nonzero, is_finite_positive, safe_div, total
+from fxcorridor.functions import hour_start, is_finite_nonzero, is_finite_positive, nan_to_null, safe_div, total
 
 CORRIDOR = ("base_ccy", "quote_ccy")
 DAILY_KEY = ("processed_date", *CORRIDOR)
@@ -62,7 +62,7 @@ def rollup_daily(daily: DataFrame, keys: Sequence[str] = CORRIDOR) -> DataFrame:
 def hourly_weighted_rate(weighted: DataFrame) -> DataFrame:
     """Weighted rate per processing hour and corridor."""
     hourly = weighted.where(F.col("processed_ts").isNotNull()).withColumn(
-        "processed_hour", F.date_trunc("hour", "processed_ts").cast("timestamp_ntz"))
+        "processed_hour", hour_start("processed_ts"))
     return with_rate(weighted_sums(hourly, ("processed_hour", *CORRIDOR))).select(
         "processed_hour", *CORRIDOR, "send_volume", "weighted_amount", "weighted_rate")
 
@@ -79,8 +79,8 @@ def rolling_weighted_rate(daily: DataFrame, days: int = 7) -> DataFrame:
     return (
         daily.select(
             *DAILY_KEY,
-            F.sum("send_volume").over(w).alias(f"send_volume_{days}d"),
-            F.sum("weighted_amount").over(w).alias(f"weighted_amount_{days}d"),
+            nan_to_null(F.sum("send_volume").over(w)).alias(f"send_volume_{days}d"),
+            nan_to_null(F.sum("weighted_amount").over(w)).alias(f"weighted_amount_{days}d"),
         )
         .withColumn(f"weighted_rate_{days}d",
                     safe_div(f"weighted_amount_{days}d", f"send_volume_{days}d"))
@@ -94,8 +94,8 @@ def period_to_date_rate(daily: DataFrame) -> DataFrame:
     return (
         daily.select(
             *DAILY_KEY,
-            F.sum("send_volume").over(w).alias("cum_send_volume"),
-            F.sum("weighted_amount").over(w).alias("cum_weighted_amount"),
+            nan_to_null(F.sum("send_volume").over(w)).alias("cum_send_volume"),
+            nan_to_null(F.sum("weighted_amount").over(w)).alias("cum_weighted_amount"),
         )
         .withColumn("cum_weighted_rate", safe_div("cum_weighted_amount", "cum_send_volume"))
     )

@@ -70,6 +70,26 @@ def state_partials(ordered: DataFrame) -> DataFrame:
     )
 
 
+def file_partials(lines: DataFrame) -> DataFrame:
+    """State of each payment within each file, which needs no manifest: lines of
+    one file are ordered by their values alone."""
+    unplaced = with_line_order(lines.withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
+    line = F.struct(*[nan_to_null(c).alias(c) if c in ("s_amount_s_fx", "client_fx_rate") else F.col(c)
+                      for c in STATE_LINE_COLUMNS])
+    return unplaced.groupBy("txn_id", "source_file").agg(
+        F.max_by(line, "line_order").alias("cur"), F.max("line_order").alias("line_order"),
+        F.count("*").alias("line_count"))
+
+
+def merge_file_partials(partials: DataFrame, files: DataFrame) -> DataFrame:
+    """One state row per payment from its states per file, with the files in the
+    order that the manifest ``files`` gives now."""
+    arrived = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "received_at"))
+    return merge_partials(partials.join(arrived, "source_file", "left").select(
+        "txn_id", "cur", F.struct("received_at", "source_file", *[F.col(f"line_order.{c}").alias(c) for c in TIE_COLUMNS])
+        .alias("cur_order"), F.struct("received_at", "source_file").alias("first_order"), "line_count"))
+
+
 def merge_state(a: DataFrame, b: DataFrame) -> DataFrame:
     """Combine two mergeable states (or a state and new partials)."""
     return merge_partials(a.unionByName(b))

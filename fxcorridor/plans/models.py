@@ -24,7 +24,6 @@ from fxcorridor.operators.lines import kept_lines, oriented_rate, with_processed
 from fxcorridor.sources.tables import load_tables
 
 USD = "USD"
-MAX_LABEL_ROUNDS = 64
 
 _FIT_SCHEMA = "processed_date date, ccy string, units_per_usd double, line_count bigint"
 
@@ -98,8 +97,7 @@ def usd_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("processed_date").applyInPandas(solve_usd_values, _FIT_SCHEMA)
 
 
-def currency_link_components(spark: SparkSession, data_dir: str,
-                             max_rounds: int = MAX_LABEL_ROUNDS) -> DataFrame:
+def currency_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the graph of currencies linked by successful
     payments, labelled by their smallest currency text.
 
@@ -115,7 +113,8 @@ def currency_link_components(spark: SparkSession, data_dir: str,
     edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     edges = edges.checkpoint()
     labels = nodes.select("ccy", F.col("ccy").alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         offered = edges.join(labels.withColumnRenamed("ccy", "a"), "a").select(
             F.col("b").alias("ccy"), "component")
         updated = labels.unionByName(offered).groupBy("ccy").agg(
@@ -123,8 +122,6 @@ def currency_link_components(spark: SparkSession, data_dir: str,
         changed = updated.join(labels.withColumnRenamed("component", "old"), "ccy").where(
             F.col("component") != F.col("old")).limit(1).count()
         labels = updated
-        if not changed:
-            break
     size = F.count("*").over(Window.partitionBy("component"))
     return labels.withColumn("component_size", size).select("ccy", "component", "component_size")
 
@@ -242,7 +239,8 @@ def rate_anomaly_model(spark: SparkSession, data_dir: str, train_fraction: float
 # --- volume forecast -------------------------------------------------------------
 
 FORECAST_DAYS = 7
-HISTORY_WEEKS = 4
+# Weight of a week against the week after it.
+WEEK_DECAY = 0.8
 
 
 def daily_corridor_volumes(kept: DataFrame) -> DataFrame:
@@ -250,20 +248,25 @@ def daily_corridor_volumes(kept: DataFrame) -> DataFrame:
         total("weight").alias("send_volume"), total("s_amount_usd").alias("usd_volume"))
 
 
-def forecast_volumes(daily: DataFrame, days: int = FORECAST_DAYS, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """Seasonal mean forecast: for each corridor and each of the next
-    ``days`` days, the mean volume of the same weekday over the last
-    ``weeks`` weeks of history (missing days count as zero volume)."""
-    last = daily.groupBy(*rates.CORRIDOR).agg(F.max("processed_date").alias("last_day"))
-    horizon = last.select(*rates.CORRIDOR, "last_day", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("horizon"))
-    target = horizon.withColumn("forecast_date", F.date_add("last_day", F.col("horizon")))
-    lags = target.select("*", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week_back")).withColumn(
-        "processed_date", F.date_sub("forecast_date", F.col("week_back") * 7))
-    history = lags.join(daily, [*rates.CORRIDOR, "processed_date"], "left")
-    return history.groupBy(*rates.CORRIDOR, "forecast_date", "horizon").agg(
-        (F.sum(F.coalesce("send_volume", F.lit(0.0))) / weeks).alias("send_volume_forecast"),
-        (F.sum(F.coalesce("usd_volume", F.lit(0.0))) / weeks).alias("usd_volume_forecast"),
-    ).withColumn("horizon", F.col("horizon").cast("int"))
+def forecast_volumes(daily: DataFrame, days: int = FORECAST_DAYS, decay: float = WEEK_DECAY) -> DataFrame:
+    """Seasonal mean forecast for the ``days`` days after the last day of any
+    corridor: for each corridor, the mean volume of the same weekday over the
+    whole history, where each week weighs ``decay`` times the week after it and
+    days without payments count as zero volume."""
+    everything = Window.partitionBy()
+    dated = daily.select("*", F.min("processed_date").over(everything).alias("first_day"),
+                         F.max("processed_date").over(everything).alias("last_day"),
+                         F.explode(F.sequence(F.lit(1), F.lit(days))).alias("horizon")).withColumn(
+        "forecast_date", F.date_add("last_day", F.col("horizon")))
+    back = F.datediff("forecast_date", "processed_date")
+    weight = F.when(back % 7 == 0, F.pow(F.lit(decay), back / 7 - 1)).otherwise(0.0)
+    weeks = F.greatest(F.floor(F.datediff("forecast_date", "first_day") / 7), F.lit(1))
+    weights = F.aggregate(F.sequence(F.lit(1).cast("long"), weeks), F.lit(0.0),
+                          lambda total, week: total + F.pow(F.lit(decay), week - 1))
+    return dated.withColumn("weights", weights).groupBy(*rates.CORRIDOR, "forecast_date", "horizon", "weights").agg(
+        F.sum(weight * F.col("send_volume")).alias("send"), F.sum(weight * F.col("usd_volume")).alias("usd"),
+    ).select(*rates.CORRIDOR, "forecast_date", "horizon", (F.col("send") / F.col("weights")).alias("send_volume_forecast"),
+             (F.col("usd") / F.col("weights")).alias("usd_volume_forecast"))
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str, days: int = FORECAST_DAYS) -> DataFrame:

@@ -18,8 +18,10 @@ from fxcorridor.functions import (
     SUCCESS,
     is_finite_positive,
     is_present,
+    minute_start,
     parse_created_timestamp,
     parse_iso_timestamp,
+    second_start,
     total,
     week_start,
 )
@@ -30,7 +32,6 @@ from fxcorridor.sources.tables import load_tables
 
 SESSION_GAP_SECONDS = 30 * 60
 # Time bucket within which sessions are cut in parallel before stitching.
-SESSION_BUCKET = "minute"
 DOUBLE_PAYMENT_WINDOW_SECONDS = 600
 HEAVY_SHARE = 0.01
 # Log-rate buckets per unit of ln(rate) for the weighted median: 0.01% wide.
@@ -85,45 +86,25 @@ def _seconds(ts: Column) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def sender_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS,
-                    bucket: str = SESSION_BUCKET) -> DataFrame:
-    """Activity sessions per sender: payments closer than ``gap_seconds``
-    to the previous one continue its session.
+def sender_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Activity sessions per sender: payments at most ``gap_seconds`` after the
+    previous one continue its session. The gap is a minute or more.
 
-    Sessions are cut within each (sender, time bucket) in parallel, so even
-    a sender holding a third of all payments spreads over many tasks; a
-    per-bucket summary (first and last payment time, sessions started) then
-    decides, by a window over each sender's active buckets, whether a
-    bucket's first session continues the previous bucket's last one, and
-    gives the number of sessions before each bucket. ``bucket`` is a
-    ``date_trunc`` unit.
+    Payments are first reduced to one row per sender and minute, so the window
+    that numbers a sender's sessions sees minutes, not payments.
     """
-    paid = _paid(spark, data_dir).withColumn("t", F.date_trunc("second", "processed_ts").cast("timestamp_ntz"))
-    pay = paid.groupBy("sender_id", "txn_id").agg(F.min("t").alias("t"))
-    pay = pay.withColumn("secs", _seconds(F.col("t"))).withColumn(
-        "bucket", F.date_trunc(bucket, "t").cast("timestamp_ntz"))
-    in_bucket = Window.partitionBy("sender_id", "bucket").orderBy("secs", "txn_id")
-    starts = pay.withColumn("prev", F.lag("secs").over(in_bucket)).withColumn(
-        "local_start", (F.col("prev").isNull() | (F.col("secs") - F.col("prev") > gap_seconds)).cast("int"))
-    starts = starts.withColumn("local_no", F.sum("local_start").over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    buckets = starts.groupBy("sender_id", "bucket").agg(
-        F.min("secs").alias("first_secs"), F.max("secs").alias("last_secs"),
-        F.sum("local_start").alias("local_sessions"))
-    by_bucket = Window.partitionBy("sender_id").orderBy("bucket")
-    buckets = buckets.withColumn("continues", (
-        F.coalesce(F.col("first_secs") - F.lag("last_secs").over(by_bucket) <= gap_seconds, F.lit(False))
-    ).cast("int"))
-    buckets = buckets.withColumn("new_sessions", F.col("local_sessions") - F.col("continues")).withColumn(
-        "sessions_before", F.coalesce(F.sum("new_sessions").over(
-            by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = starts.join(buckets.select("sender_id", "bucket", "continues", "sessions_before"),
-                           ["sender_id", "bucket"])
-    numbered = numbered.withColumn(
-        "session_no", (F.col("sessions_before") + F.col("local_no") - F.col("continues")).cast("int"))
+    if gap_seconds < 60:
+        raise ValueError("gap_seconds must be 60 or more")
+    pay = _paid(spark, data_dir).groupBy("sender_id", "txn_id").agg(F.min(second_start("processed_ts")).alias("t"))
+    minutes = pay.groupBy("sender_id", minute_start("t").alias("minute")).agg(
+        F.min("t").alias("first"), F.max("t").alias("last"), F.count("*").alias("payments"))
+    order = Window.partitionBy("sender_id").orderBy("minute")
+    gap = _seconds(F.col("first")) - _seconds(F.lag("last").over(order))
+    numbered = minutes.withColumn("starts", F.coalesce(gap > gap_seconds, F.lit(True)).cast("int")).withColumn(
+        "session_no", F.sum("starts").over(order).cast("int"))
     return numbered.groupBy("sender_id", "session_no").agg(
-        F.min("t").alias("session_start"), F.max("t").alias("session_end"),
-        F.count("*").alias("payment_count"))
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("payments").alias("payment_count"))
 
 
 def possible_double_payments(spark: SparkSession, data_dir: str,

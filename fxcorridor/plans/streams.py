@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxcorridor.operators import state
+from fxcorridor.plans.quality import read_quarantine
 from fxcorridor.session import run_folder
 from fxcorridor.sources.tables import MANIFEST_SCHEMA, PAYMENT_SCHEMA, load_tables, table_path
 from fxcorridor.streaming import jobs
@@ -59,7 +60,8 @@ def streaming_latest_state(spark: SparkSession, data_dir: str, out_dir: str | No
     t = load_tables(spark, data_dir)
     lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
     out = out_dir or run_folder(spark, "streaming_latest_state")
-    return state.state_view(_run_keyed(spark, jobs.latest_state_stream(lines, t.extract_files), out))
+    per_file = _run_keyed(spark, jobs.latest_state_stream(lines), out)
+    return state.state_view(state.merge_file_partials(per_file, t.extract_files))
 
 
 def streaming_sender_velocity_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -84,9 +86,9 @@ def streaming_late_line_alerts(spark: SparkSession, data_dir: str, out_dir: str
     t = load_tables(spark, data_dir)
     lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
     out = out_dir or run_folder(spark, "streaming_late_line_alerts")
-    jobs.run_files(jobs.late_line_alerts(lines, t.extract_files), f"{out}/alerts",
-                   f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/alerts")
+    dated = jobs.dated_lines(lines)
+    jobs.run_files(dated, f"{out}/dated_lines", f"{out}/checkpoint").awaitTermination()
+    return jobs.late_line_alerts(spark.read.schema(dated.schema).parquet(f"{out}/dated_lines"), t.extract_files)
 
 
 def streaming_quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -95,7 +97,7 @@ def streaming_quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir:
     file sink partitioned by disposition; returns the quarantine."""
     lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
     out = out_dir or run_folder(spark, "streaming_quarantine")
-    jobs.run_files(jobs.routed_lines(lines), f"{out}/lines", f"{out}/checkpoint",
+    routed = jobs.routed_lines(lines)
+    jobs.run_files(routed, f"{out}/lines", f"{out}/checkpoint",
                    partition_by=("disposition",)).awaitTermination()
-    routed = spark.read.parquet(f"{out}/lines")
-    return routed.where(F.col("disposition") == "quarantine").select("txn_id", "source_file", "reasons")
+    return read_quarantine(spark, f"{out}/lines", routed.schema)

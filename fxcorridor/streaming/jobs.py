@@ -77,9 +77,10 @@ def hourly_volume_stream(lines: DataFrame, corridors: DataFrame) -> KeyedStream:
     return KeyedStream(frame, ("processed_hour", *rates.CORRIDOR))
 
 
-def latest_state_stream(lines: DataFrame, files: DataFrame) -> KeyedStream:
-    """Mergeable payment state per txn_id; files are ordered by the manifest."""
-    return KeyedStream(state.state_partials(state.with_file_order(lines, files)), ("txn_id",))
+def latest_state_stream(lines: DataFrame) -> KeyedStream:
+    """State of each payment per file. The manifest, whose rows may arrive after
+    a file's lines, is joined only when the state is read."""
+    return KeyedStream(state.file_partials(lines), ("txn_id", "source_file"))
 
 
 def file_arrival_stream(files: DataFrame) -> KeyedStream:
@@ -111,15 +112,21 @@ def velocity_stream(lines: DataFrame, limit: int = VELOCITY_LIMIT) -> KeyedStrea
     return KeyedStream(counts.where(F.col("payment_count") > limit), ("sender_id", "hour_start"))
 
 
-def late_line_alerts(lines: DataFrame, files: DataFrame, min_lag_days: int = 2) -> DataFrame:
-    """Lines that reach a file ``min_lag_days`` or more after processing."""
+def dated_lines(lines: DataFrame) -> DataFrame:
+    """Lines with a processing day, reduced to what a late-line alert needs."""
+    return lines.select("txn_id", "source_file", F.to_date(parse_iso_timestamp("dateprocessed")).alias("processed_date")
+                        ).where(F.col("processed_date").isNotNull())
+
+
+def late_line_alerts(dated: DataFrame, files: DataFrame, min_lag_days: int = 2) -> DataFrame:
+    """Lines that reached a file ``min_lag_days`` or more after processing.
+
+    ``dated`` holds the lines streamed so far. A line whose manifest row has not
+    arrived yet raises its alert once it has.
+    """
     manifest = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "extract_date"))
-    dated = lines.select(
-        "txn_id", "source_file", F.to_date(parse_iso_timestamp("dateprocessed")).alias("processed_date"))
-    lagged = dated.join(manifest, "source_file").withColumn(
-        "lag_days", F.datediff("extract_date", "processed_date"))
-    return lagged.where(F.col("lag_days") >= min_lag_days).select(
-        "txn_id", "source_file", "processed_date", "lag_days")
+    lagged = dated.join(manifest, "source_file").withColumn("lag_days", F.datediff("extract_date", "processed_date"))
+    return lagged.where(F.col("lag_days") >= min_lag_days).select("txn_id", "source_file", "processed_date", "lag_days")
 
 
 def routed_lines(lines: DataFrame) -> DataFrame:

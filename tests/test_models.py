@@ -2,6 +2,7 @@
 anomaly score on held-out lines, the forecast against a hand computation,
 and the segments' coverage."""
 
+import datetime
 import math
 
 import numpy as np
@@ -77,22 +78,27 @@ def test_anomaly_model_flags_far_rates_on_held_out_lines(spark):
     assert flagged < 0.2 * len(rows)
 
 
-def test_forecast_is_the_weekday_mean_of_the_last_weeks(spark):
-    t = load_tables(spark, sf_dir("sf0.01"))
-    daily = models.daily_corridor_volumes(kept_lines(t.payments, t.corridors))
-    got = models.forecast_volumes(daily, days=3, weeks=2).collect()
-    hist = {(r["base_ccy"], r["quote_ccy"], r["processed_date"]): r["send_volume"] for r in daily.collect()}
-    last = {}
-    for (b, q, d) in hist:
-        last[(b, q)] = max(last.get((b, q), d), d)
-    assert len(got) == 3 * len(last)
-    import datetime as dt
-
+def test_forecast_is_the_weighted_weekday_mean_of_the_whole_history(spark):
+    day = datetime.date(2026, 1, 1)
+    days = lambda n: day + datetime.timedelta(days=n)
+    history = {("USD", "RWF"): {k: 10.0 + k for k in range(28)}, ("USD", "NGN"): {0: 7.0, 3: 5.0}}
+    daily = spark.createDataFrame([(days(k), *pair, v, 2 * v) for pair, own in history.items() for k, v in own.items()],
+                                  "processed_date date, base_ccy string, quote_ccy string, send_volume double, usd_volume double")
+    got = models.forecast_volumes(daily, days=3, decay=0.5).collect()
+    assert {(r["base_ccy"], r["quote_ccy"], r["forecast_date"]) for r in got} == {
+        (*pair, days(28 + k)) for pair in history for k in range(3)}
     for r in got:
-        key = (r["base_ccy"], r["quote_ccy"])
-        assert r["forecast_date"] == last[key] + dt.timedelta(days=r["horizon"])
-        vals = [hist.get((*key, r["forecast_date"] - dt.timedelta(days=7 * k)), 0.0) for k in (1, 2)]
-        assert math.isclose(r["send_volume_forecast"], sum(vals) / 2, rel_tol=1e-9, abs_tol=1e-9)
+        own = history[r["base_ccy"], r["quote_ccy"]]
+        ahead = (r["forecast_date"] - day).days
+        expected = sum(own.get(ahead - 7 * k, 0.0) * 0.5 ** (k - 1) for k in range(1, 5)) / 1.875
+        assert math.isclose(r["send_volume_forecast"], expected) and math.isclose(r["usd_volume_forecast"], 2 * expected)
+
+
+def test_long_chain_of_currencies_is_one_component(spark, tmp_path):
+    chain = [("Success", f"C{k:03d}", f"C{k + 1:03d}") for k in range(80)]
+    spark.createDataFrame(chain, "status string, s_fx string, r_fx string").write.parquet(str(tmp_path / "payments.parquet"))
+    assert {tuple(r) for r in models.currency_link_components(spark, str(tmp_path)).select(
+        "component", "component_size").collect()} == {("C000", 81)}
 
 
 def test_every_sender_gets_one_segment(spark):

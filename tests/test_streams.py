@@ -54,6 +54,24 @@ def test_restarted_stream_equals_batch(spark, landing, job, batch):
     assert_same_rows(again, expected)
 
 
+@pytest.mark.parametrize("job,batch", [
+    ("streaming_latest_state", state.payment_latest_state),
+    ("streaming_late_line_alerts", None),
+])
+def test_manifest_rows_may_arrive_after_their_lines(spark, landing, job, batch, tmp_path):
+    folder, land = landing
+    land(CHUNKS)
+    files = load_tables(spark, sf_dir("odd")).extract_files
+    for name, part in (("early", files.where("delivery_no = 2")), ("late", files)):
+        part.write.parquet(str(tmp_path / name / "extract_files.parquet"))
+    run, out = getattr(streams, job), tempfile.mkdtemp(prefix=f"{job}-")
+    run(spark, str(tmp_path / "early"), out_dir=out, lines_dir=f"{folder}/*")
+    got = run(spark, str(tmp_path / "late"), out_dir=out, lines_dir=f"{folder}/*")
+    expected = batch(spark, sf_dir("odd")) if batch else run(spark, sf_dir("odd"), lines_dir=f"{folder}/*")
+    assert expected.count() > 0
+    assert_same_rows(got, expected.toPandas())
+
+
 def test_compacted_change_log_reads_the_same(spark, landing):
     from fxcorridor.streaming.sinks import ChangeLog
 
