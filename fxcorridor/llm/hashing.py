@@ -12,14 +12,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _CODES = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     tables = []
     for base in (_BASE, pow(_BASE, -1, 2**64)):
@@ -40,7 +40,7 @@ class TextBatch:
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
         self.data, self.bounds = data, bounds
-        size = 1 << max(16, int(len(data)).bit_length())
+        size = 1 << max(20, int(len(data)).bit_length())
         self._up, self._down = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_CODES[data] * self._up[:len(data)], out=self._sums[1:])
@@ -92,10 +92,10 @@ def text_batches(batches: Iterator[pa.RecordBatch], text: int,
     column ``text``, or a single longer text. Null texts count as empty."""
     for batch in batches:
         column = batch.column(text)
-        if pa.types.is_string(column.type):
-            column = column.cast(pa.large_string())
-        column = column.fill_null("")
-        bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+        if column.null_count:
+            column = column.fill_null("")
+        kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
+        bounds = np.frombuffer(column.buffers()[1] or bytes(8), kind)[column.offset:column.offset + len(column) + 1].astype(np.int64)
         data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
         row = 0
         while row < len(column):

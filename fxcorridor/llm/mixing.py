@@ -12,7 +12,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from fxcorridor.llm.running_totals import add_running_total, random_fraction
-from fxcorridor.llm.storage import small_side, stored
+from fxcorridor.llm.storage import MAX_NARROW_ROWS, small_side, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -100,6 +100,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
              F.sum("taken").alias("_taken"), F.count("*").alias("_copies")))
     share = taken.select(F.col("doc_id").alias("_mix_id"), F.col("source").alias("_mix_source"), F.col("size").alias("_mix_size"),
                          (F.col("_taken") / F.col("_copies")).alias("_mix_each"))
+    share = small_side(stored(share, "shares"), MAX_NARROW_ROWS)
     joined = documents.join(share, F.col("doc_id").eqNullSafe(F.col("_mix_id")) & F.col("source").eqNullSafe(F.col("_mix_source"))
                             & (word_count(F.col("text")) == F.col("_mix_size")))
     turns = F.ceil(F.col("_mix_each") / F.greatest("_mix_size", F.lit(1))).cast("int")

@@ -29,7 +29,7 @@ END_ID = 1
 PARTNERS = 12
 FIT_STEPS = 200
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 _IS_LETTER = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxcorridor.llm.hashing import scramble, sliding_minimum, text_batches, window_hashes
-from fxcorridor.llm.storage import small_side, stored
+from fxcorridor.llm.storage import MAX_NARROW_ROWS, small_side, stored
 
 MIN_WORDS = 50
 SEED_WORDS = 8
@@ -194,31 +194,35 @@ def find_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     return listed.mapInArrow(_long_runs(min_words), f"doc_id long, passages {listed_type}").filter("size(passages) > 0")
 
 
-def _without_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the words of their passages; null if no word is left."""
-    for rows, texts in text_batches(batches, 1):
-        _, starts, _, bounds = texts.words()
-        data, out = texts.data.tobytes(), []
-        for k, passages in enumerate(rows.column(2).to_pylist()):
-            a, b = int(texts.bounds[k]), int(texts.bounds[k + 1])
-            places = [*starts[bounds[k]:bounds[k + 1]].tolist(), b]
-            pieces, at, left = [], a, len(places) - 1
-            word = 0
-            for first, end in sorted((p["first_word"], p["first_word"] + p["n_words"]) for p in passages):
-                first = max(first, word)
-                if end > first:
-                    pieces.append(data[at:places[first]])
-                    at, word, left = places[end], end, left - (end - first)
-            out.append(b"".join([*pieces, data[at:b]]).decode() if left else None)
-        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(out, pa.string())], ["doc_id", "text"])
+def _without_passages(text: int):
+    """Rows whose last column lists passages: without it, and with those words cut
+    from column ``text``. Rows of which no word is left are dropped."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_batches(batches, text):
+            _, starts, _, bounds = texts.words()
+            data, out = texts.data.tobytes(), []
+            for k, passages in enumerate(rows.column(rows.num_columns - 1).to_pylist()):
+                at, end = int(texts.bounds[k]), int(texts.bounds[k + 1])
+                places = [*starts[bounds[k]:bounds[k + 1]].tolist(), end]
+                pieces, word, left = [], 0, len(places) - 1
+                for first, stop in sorted((p["first_word"], p["first_word"] + p["n_words"]) for p in passages):
+                    first = max(first, word)
+                    if stop > first:
+                        pieces.append(data[at:places[first]])
+                        at, word, left = places[stop], stop, left - (stop - first)
+                out.append(b"".join([*pieces, data[at:end]]).decode() if left else None)
+            cut = pa.array(out, rows.column(text).type)
+            columns = [cut if k == text else rows.column(k) for k in range(rows.num_columns - 1)]
+            yield pa.RecordBatch.from_arrays(columns, rows.schema.names[:-1]).filter(cut.is_valid())
+    return run
 
 
 def cut_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with each shared passage left only in the first document that
     holds it. Documents of which nothing remains are dropped."""
     passages = stored(find_shared_passages(documents, min_words), "passages")
-    changed = stored(documents.select("doc_id", "text").join(passages, "doc_id").select("doc_id", "text", "passages")
-                     .mapInArrow(_without_passages, "doc_id long, text string").dropDuplicates(["doc_id"]), "cut_texts")
-    new = changed.select("doc_id", F.col("text").alias("_cut_text"), F.lit(True).alias("_cut"))
-    return (documents.join(new, "doc_id", "left").filter("_cut is null or _cut_text is not null")
-            .withColumn("text", F.coalesce("_cut_text", "text")).select(*documents.columns))
+    ids = passages.select(F.col("doc_id").alias("_id"), F.col("passages").alias("_passages"))
+    listed = documents.join(small_side(ids), F.col("doc_id") == F.col("_id")).drop("_id")
+    changed = listed.mapInArrow(_without_passages(documents.columns.index("text")), documents.schema)
+    return documents.join(small_side(passages.select("doc_id"), MAX_NARROW_ROWS), "doc_id", "left_anti").select(
+        *documents.columns).unionByName(changed)

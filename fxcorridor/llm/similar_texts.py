@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fxcorridor.llm.components import connected_components
 from fxcorridor.llm.hashing import TextBatch, scramble, text_batches, window_hashes
-from fxcorridor.llm.storage import small_side, stored
+from fxcorridor.llm.storage import MAX_NARROW_ROWS, small_side, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -35,6 +35,7 @@ SKETCH_BINS = 128
 # Estimated similarity at which two texts of a bucket may belong to one group.
 GROUPING = 0.6
 BLOCK_TEXTS = 512
+MOST_SHINGLES = 500_000  # drawn from at a time
 _SET_BITS = 48  # bits of a shingle's hash; those above hold the text's place in its batch
 
 
@@ -72,8 +73,9 @@ def chosen_buckets(shingles: np.ndarray, bounds: np.ndarray, runs: int, branches
     path = scramble(np.repeat(np.arange(1, runs + 1, dtype=np.uint64), len(sizes)))
     for _ in range(splits):
         texts, paths = [], []
-        for part in range(0, len(text), 1000):
-            of, along = text[part:part + 1000], path[part:part + 1000]
+        # Few enough shingles at a time, so that long texts do not fill the memory.
+        parts = np.flatnonzero(np.diff(np.cumsum(sizes[text]) // MOST_SHINGLES)) + 1
+        for of, along in zip(np.split(text, parts), np.split(path, parts)):
             count = sizes[of]
             node = np.repeat(np.arange(len(of)), count)
             at = np.arange(len(node)) - np.repeat(np.cumsum(count) - count, count) + bounds[of][node]
@@ -225,9 +227,10 @@ def similar_text_classes(documents: DataFrame, similarity: float = SIMILARITY, r
 def one_text_per_class(documents: DataFrame, **options) -> DataFrame:
     """The rows of ``documents`` without near copies: of each class, one row with
     the least doc_id stays."""
-    first = stored(similar_text_classes(documents, **options).filter("doc_id = class_id").select("doc_id").distinct(),
-                   "first_of_class")
+    copies = stored(similar_text_classes(documents, **options).filter("doc_id <> class_id").select("doc_id").distinct(),
+                    "near_copies")
     repeated = stored(documents.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated_ids")
-    kept = documents.join(first, "doc_id", "left_semi")
-    once = kept.join(small_side(repeated), "doc_id", "left_anti")
-    return once.unionByName(kept.join(small_side(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*documents.columns)
+    kept = documents.join(small_side(copies, MAX_NARROW_ROWS), "doc_id", "left_anti")
+    once = kept.join(small_side(repeated, MAX_NARROW_ROWS), "doc_id", "left_anti")
+    first = kept.join(small_side(repeated, MAX_NARROW_ROWS), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(first).select(*documents.columns)

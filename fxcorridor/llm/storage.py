@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from fxcorridor.session import run_folder
 
-# A side of a join with more rows than this is never marked for broadcast.
+# A side of a join with more rows than this is never marked for broadcast; rows
+# of a few numbers may be more than rows with lists.
 MAX_BROADCAST_ROWS = 200_000
+MAX_NARROW_ROWS = 500_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -19,6 +21,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(table: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast if its row count is within the bound."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+def small_side(table: DataFrame, most_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A stored table, marked for broadcast if it has at most ``most_rows`` rows."""
+    return F.broadcast(table) if table.count() <= most_rows else table
