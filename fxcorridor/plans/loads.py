@@ -43,8 +43,9 @@ CURATED_SCHEMA = (
 _STORED_SCHEMA = CURATED_SCHEMA.replace("processed_date date", "step string, processed_date date")
 _LOG_SCHEMA = "step long, folder string, files_folder string"
 
-# Days of file arrivals loaded per step: bounds the work a stop loses.
-DEFAULT_BATCH_DAYS = 30
+# Days of file arrivals loaded per step. Each step reads the payments once, so by
+# default everything that has landed is one step; a span bounds what a stop loses.
+DEFAULT_BATCH_DAYS: int | None = None
 
 
 def curated_lines(lines: DataFrame, corridors: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ class CuratedTable:
 
 
 def load_new_files(spark: SparkSession, data_dir: str, table: CuratedTable,
-                   batch_days: int = DEFAULT_BATCH_DAYS, max_steps: int | None = None) -> int:
+                   batch_days: int | None = DEFAULT_BATCH_DAYS, max_steps: int | None = None) -> int:
     """Load files not yet loaded, one step per ``batch_days`` of arrival
     time in ``received_at`` order; returns the number of steps run.
     ``max_steps`` stops early (a later run resumes).
@@ -140,7 +141,7 @@ def load_new_files(spark: SparkSession, data_dir: str, table: CuratedTable,
 
 
 def incremental_curated_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             batch_days: int = DEFAULT_BATCH_DAYS) -> DataFrame:
+                             batch_days: int | None = DEFAULT_BATCH_DAYS) -> DataFrame:
     """Load every landed file once into the curated table; returns its content."""
     table = CuratedTable(spark, out_dir or run_folder(spark, "curated_lines"))
     load_new_files(spark, data_dir, table, batch_days)

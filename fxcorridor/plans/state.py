@@ -27,7 +27,9 @@ from fxcorridor.sources.extracts import arrival_cutoffs, newly_landed
 from fxcorridor.sources.partial_log import PartialStateLog
 from fxcorridor.sources.tables import load_tables
 
-DEFAULT_BATCH_DAYS = 30
+# Days of file arrivals merged at a time. Each batch reads the payments once, so
+# by default everything that has landed is one batch.
+DEFAULT_BATCH_DAYS: int | None = None
 
 
 def lines_of(payments: DataFrame, files: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def current_state(log: PartialStateLog) -> DataFrame | None:
     return None if stacked is None else state.merge_partials(stacked)
 
 
-def payment_latest_state(spark: SparkSession, data_dir: str, batch_days: int = DEFAULT_BATCH_DAYS,
+def payment_latest_state(spark: SparkSession, data_dir: str, batch_days: int | None = DEFAULT_BATCH_DAYS,
                          table_dir: str | None = None) -> DataFrame:
     """One current row per payment, merged from the files in arrival order.
 
@@ -181,7 +183,7 @@ def current_history(log: PartialStateLog) -> DataFrame | None:
         "txn_id", "valid_from", "valid_to", "status", "source_file", "is_current")
 
 
-def payment_status_history(spark: SparkSession, data_dir: str, batch_days: int = DEFAULT_BATCH_DAYS,
+def payment_status_history(spark: SparkSession, data_dir: str, batch_days: int | None = DEFAULT_BATCH_DAYS,
                            table_dir: str | None = None) -> DataFrame:
     """Versioned status history per payment, merged file batch by file batch.
 
