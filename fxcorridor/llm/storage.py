@@ -12,13 +12,24 @@ from fxcorridor.session import run_folder
 MAX_BROADCAST_ROWS = 200_000
 MAX_NARROW_ROWS = 500_000
 
+# Rows go to Python workers in batches of about this size. Whole texts in Spark's
+# default batches of 64 MB would fill an executor's memory several times over.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = "4m"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to the cluster's shared folder and read
     back, so later steps neither repeat its work nor lose it with an executor."""
-    path = f"{run_folder(df.sparkSession, 'llm')}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'llm')}/{name}"
+    usual = spark.conf.get(ARROW_BATCH_SETTING)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_side(table: DataFrame, most_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
