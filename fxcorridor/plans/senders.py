@@ -205,3 +205,41 @@ def daily_weighted_median_rate(spark: SparkSession, data_dir: str,
         F.coalesce(F.min(F.when(F.col("cum_w") >= F.col("total_weight") / 2, F.col("rate"))),
                    F.max("rate")).alias("weighted_median"),
     )
+
+
+# --- retries of failed payments ------------------------------------------------------
+
+RETRY_WINDOW_SECONDS = 24 * 3600
+
+
+def failed_payment_recovery(spark: SparkSession, data_dir: str, window: int = RETRY_WINDOW_SECONDS) -> DataFrame:
+    """Each failed payment with the sender's soonest successful payment of the same
+    currencies and amount within ``window`` seconds, if there is one.
+
+    Attempts are cut into spans as long as the window, and a success also joins
+    the span before its own. So no task sorts more of one sender's attempts than
+    two windows hold, and no pairs are listed.
+    """
+    lines = load_tables(spark, data_dir).payments
+    same = ("sender_id", "s_fx", "r_fx", "s_amount_s_fx")
+    created = parse_created_timestamp("datecreated")
+    seconds = (F.unix_date(F.to_date("created")).cast("long") * 86400 + F.hour("created") * 3600
+               + F.minute("created") * 60 + F.second("created"))
+    attempts = (lines.where(F.col("status").isin(SUCCESS, "Failed")).withColumn("created", created)
+                .where(F.col("created").isNotNull() & ~F.isnan("s_amount_s_fx")).dropna(subset=list(same))
+                .select("txn_id", "status", *same, seconds.alias("at")))
+    succeeded = lines.where(F.col("status") == SUCCESS).select("txn_id").distinct()
+    span = F.floor(F.col("at") / window)
+    failed = (attempts.where("status = 'Failed'").distinct().join(succeeded, "txn_id", "left_anti")
+              .select(*same, "at", span.alias("span"), "txn_id", F.lit(None).cast("struct<at:bigint,txn_id:bigint>").alias("retry")))
+    retries = (attempts.where(F.col("status") == SUCCESS).groupBy(*same, "at").agg(F.min("txn_id").alias("retry_id"))
+               .select(*same, "at", F.explode(F.array(span - 1, span)).alias("span"), F.lit(None).cast("bigint").alias("txn_id"),
+                       F.struct("at", F.col("retry_id").alias("txn_id")).alias("retry")))
+    # From the latest attempt back: the last success seen is the first one at or after each failure.
+    onward = Window.partitionBy(*same, "span").orderBy(F.col("at").desc()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    following = failed.unionByName(retries).withColumn("next", F.last("retry", ignorenulls=True).over(onward))
+    wait = F.col("next.at") - F.col("at")
+    soonest = F.min(F.when(wait <= window, F.struct(wait.alias("wait"), F.col("next.txn_id").alias("txn_id"))))
+    return following.where("txn_id IS NOT NULL").groupBy("txn_id").agg(soonest.alias("best")).select(
+        "txn_id", F.col("best.txn_id").alias("retry_txn_id"), F.col("best.wait").alias("wait_seconds"))

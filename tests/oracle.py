@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("payments", "extract_files", "corridors", "report_periods")
+TABLES = ("payments", "extract_files", "corridors", "report_periods", "report_runs", "file_controls")
 
 
 def duck_result(data_dir: str, sql: str) -> pd.DataFrame:
@@ -22,7 +22,7 @@ def duck_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):

@@ -1,6 +1,6 @@
 """Named jobs of the library, for tests that run each against its reference SQL."""
 
-from fxcorridor.plans import loads, markets, models, quality, rates, reports, screening, senders, state, streams, volumes
+from fxcorridor.plans import deliveries, loads, markets, models, quality, rates, reports, screening, senders, state, streams, volumes
 
 JOBS = {
     "daily_weighted_rate": rates.daily_weighted_rate,
@@ -81,4 +81,9 @@ JOBS = {
     "failure_rate_daily": state.failure_rate_daily,
     "status_transition_counts": state.status_transition_counts,
     "pending_resolution_time": state.pending_resolution_time,
+    "delivery_control_check": deliveries.delivery_control_check,
+    "partner_settlement_statement": deliveries.partner_settlement_statement,
+    "report_backfill_audit": deliveries.report_backfill_audit,
+    "published_rate_restatements": deliveries.published_rate_restatements,
+    "failed_payment_recovery": senders.failed_payment_recovery,
 }
