@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fxcorridor.functions import SUCCESS, is_currency_code, is_finite_positive, total
-from fxcorridor.operators import rates
+from fxcorridor.operators import rates, state
 from fxcorridor.operators.joins import broadcast_if_small
 from fxcorridor.operators.lines import kept_lines, oriented_rate, with_processed_time
 from fxcorridor.sources.tables import load_tables
@@ -248,11 +248,12 @@ def daily_corridor_volumes(kept: DataFrame) -> DataFrame:
         total("weight").alias("send_volume"), total("s_amount_usd").alias("usd_volume"))
 
 
-def forecast_volumes(daily: DataFrame, days: int = FORECAST_DAYS, decay: float = WEEK_DECAY) -> DataFrame:
-    """Seasonal mean forecast for the ``days`` days after the last day of any
-    corridor: for each corridor, the mean volume of the same weekday over the
-    whole history, where each week weighs ``decay`` times the week after it and
-    days without payments count as zero volume."""
+def weekday_means(daily: DataFrame, keys: tuple[str, ...], values: tuple[str, ...], days: int = FORECAST_DAYS,
+                  decay: float = WEEK_DECAY) -> DataFrame:
+    """Seasonal mean forecast of ``values`` for the ``days`` days after the last day
+    of any key: for each key, the mean of the same weekday over the whole history,
+    where each week weighs ``decay`` times the week after it and days without a
+    row count as zero."""
     everything = Window.partitionBy()
     dated = daily.select("*", F.min("processed_date").over(everything).alias("first_day"),
                          F.max("processed_date").over(everything).alias("last_day"),
@@ -263,10 +264,15 @@ def forecast_volumes(daily: DataFrame, days: int = FORECAST_DAYS, decay: float =
     weeks = F.greatest(F.floor(F.datediff("forecast_date", "first_day") / 7), F.lit(1))
     weights = F.aggregate(F.sequence(F.lit(1).cast("long"), weeks), F.lit(0.0),
                           lambda total, week: total + F.pow(F.lit(decay), week - 1))
-    return dated.withColumn("weights", weights).groupBy(*rates.CORRIDOR, "forecast_date", "horizon", "weights").agg(
-        F.sum(weight * F.col("send_volume")).alias("send"), F.sum(weight * F.col("usd_volume")).alias("usd"),
-    ).select(*rates.CORRIDOR, "forecast_date", "horizon", (F.col("send") / F.col("weights")).alias("send_volume_forecast"),
-             (F.col("usd") / F.col("weights")).alias("usd_volume_forecast"))
+    return dated.withColumn("weights", weights).groupBy(*keys, "forecast_date", "horizon", "weights").agg(
+        *[F.sum(weight * F.col(value)).alias(value) for value in values]).select(
+        *keys, "forecast_date", "horizon", *[(F.col(value) / F.col("weights")).alias(value) for value in values])
+
+
+def forecast_volumes(daily: DataFrame, days: int = FORECAST_DAYS, decay: float = WEEK_DECAY) -> DataFrame:
+    """Forecast of each corridor's daily volumes by their weekday means."""
+    return weekday_means(daily, rates.CORRIDOR, ("send_volume", "usd_volume"), days, decay).withColumnsRenamed(
+        {"send_volume": "send_volume_forecast", "usd_volume": "usd_volume_forecast"})
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str, days: int = FORECAST_DAYS) -> DataFrame:
@@ -274,3 +280,35 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str, days: int = FORECA
     t = load_tables(spark, data_dir)
     return forecast_volumes(daily_corridor_volumes(kept_lines(t.payments, t.corridors)), days)
 
+
+# --- liquidity of payout accounts --------------------------------------------------
+
+def daily_currency_flows(kept: DataFrame) -> DataFrame:
+    """Paid out and received per processing day, corridor and currency. Every line
+    pays out its receive currency and takes in its send currency."""
+    def finite(name: str):
+        return F.when(F.abs(F.col(name)) < float("inf"), F.col(name))
+
+    flows = F.array(F.struct(F.col("r_fx").alias("currency"), finite("r_amount_r_fx").alias("payout"), F.lit(None).cast("double").alias("receipts")),
+                    F.struct(F.col("s_fx").alias("currency"), F.lit(None).cast("double").alias("payout"), finite("s_amount_s_fx").alias("receipts")))
+    return (kept.where(F.col("processed_date").isNotNull()).select(*rates.DAILY_KEY, F.inline(flows))
+            .groupBy(*rates.DAILY_KEY, "currency").agg(total("payout").alias("payout"), total("receipts").alias("receipts")))
+
+
+def forecast_liquidity(flows: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """Expected payout, receipts and net need per coming day, corridor and currency.
+    A day on which reversals outweigh payments needs nothing."""
+    expected = weekday_means(flows, (*rates.CORRIDOR, "currency"), ("payout", "receipts"), days)
+    payout, receipts = (F.greatest(F.col(name), F.lit(0.0)) for name in ("payout", "receipts"))
+    return expected.select(F.col("forecast_date").alias("need_date"), *rates.CORRIDOR, "currency",
+                           payout.alias("expected_payout"), receipts.alias("expected_receipts"),
+                           (payout - receipts).alias("net_need"))
+
+
+def corridor_liquidity_needs(spark: SparkSession, data_dir: str, days: int = FORECAST_DAYS) -> DataFrame:
+    """Payout currency that each corridor will need on each of the next ``days``
+    days, net of what it takes in. Each payment counts once, by its current line."""
+    t = load_tables(spark, data_dir)
+    current = state.current_lines(state.with_file_order(t.payments, t.extract_files), (
+        "status", "s_fx", "r_fx", "dateprocessed", "s_amount_s_fx", "r_amount_r_fx", "client_fx_rate"))
+    return forecast_liquidity(daily_currency_flows(kept_lines(current, t.corridors)), days)

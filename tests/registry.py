@@ -43,6 +43,7 @@ JOBS = {
     "sender_segments": models.sender_segments,
     "rate_anomaly_model": models.rate_anomaly_model,
     "daily_volume_forecast": models.daily_volume_forecast,
+    "corridor_liquidity_needs": models.corridor_liquidity_needs,
     "narration_keyword_screening": screening.narration_keyword_screening,
     "triangular_cross_rate_gap": markets.triangular_cross_rate_gap,
     "incremental_curated_load": loads.incremental_curated_load,

@@ -6,6 +6,7 @@ import datetime
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,30 @@ def test_forecast_is_the_weighted_weekday_mean_of_the_whole_history(spark):
         assert math.isclose(r["send_volume_forecast"], expected) and math.isclose(r["usd_volume_forecast"], 2 * expected)
 
 
+def test_liquidity_forecast_beats_repeating_the_last_week(spark):
+    t = load_tables(spark, sf_dir("sf0.1"))
+    kept = kept_lines(t.payments, t.corridors)
+    flows = models.daily_currency_flows(kept).toPandas()
+    flows["processed_date"] = pd.to_datetime(flows["processed_date"])
+    flows["net"] = flows["payout"] - flows["receipts"]
+    cut = flows["processed_date"].max() - pd.Timedelta(days=7)
+    past = spark.createDataFrame(flows[flows["processed_date"] <= cut].drop(columns="net")).withColumn(
+        "processed_date", F.to_date("processed_date"))
+    forecast = models.forecast_liquidity(past).toPandas()
+    assert (forecast[["expected_payout", "expected_receipts"]] >= 0).all(axis=None)
+    key = ["base_ccy", "quote_ccy", "currency"]
+    forecast["day"] = pd.to_datetime(forecast["need_date"])
+    actual = flows.rename(columns={"processed_date": "day"})[[*key, "day", "net"]]
+    before = actual.assign(day=actual["day"] + pd.Timedelta(days=7)).rename(columns={"net": "repeated"})
+    both = forecast.merge(actual, how="left", on=[*key, "day"]).merge(before, how="left", on=[*key, "day"]).fillna(0.0)
+    both["error"], both["repeat_error"] = (both["net_need"] - both["net"]).abs(), (both["repeated"] - both["net"]).abs()
+    errors = both.groupby(key)[["error", "repeat_error"]].sum()
+    days = kept.select("processed_date").distinct().count()
+    busy = {tuple(r)[:2] for r in kept.groupBy("base_ccy", "quote_ccy").count().collect() if r["count"] >= 100 * days}
+    ratios = [r.error / r.repeat_error for r in errors.itertuples() if r.Index[:2] in busy]
+    assert ratios and sum(ratios) / len(ratios) < 1
+
+
 def test_long_chain_of_currencies_is_one_component(spark, tmp_path):
     chain = [("Success", f"C{k:03d}", f"C{k + 1:03d}") for k in range(80)]
     spark.createDataFrame(chain, "status string, s_fx string, r_fx string").write.parquet(str(tmp_path / "payments.parquet"))
