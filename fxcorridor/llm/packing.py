@@ -14,6 +14,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ END_ID = 1
 PARTNERS = 12
 FIT_STEPS = 200
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 _IS_LETTER = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -96,6 +97,12 @@ class WordTokenizer:
                 place[np.searchsorted(starts, texts.bounds)])
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs in turn."""
+    return WordTokenizer(path)
+
+
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                     end_id: int = END_ID) -> DataFrame:
     """Token pieces of every text (doc_id, piece, start, length, ids_crc32).
@@ -106,7 +113,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = C
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path)
         for rows, texts in text_batches(batches, 1):
             ids, bounds = tokenizer.encode(texts)
             raw, out = ids.tobytes(), []
