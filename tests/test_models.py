@@ -132,4 +132,23 @@ def test_every_sender_gets_one_segment(spark):
     senders = kept_lines(t.payments, t.corridors).where(F.col("sender_id").isNotNull()).select(
         "sender_id").distinct().count()
     assert seg.count() == senders == seg.select("sender_id").distinct().count()
-    assert {r[0] for r in seg.select("segment").distinct().collect()} <= set(range(4))
+    used = {r[0] for r in seg.select("segment").distinct().collect()}
+    assert len(used) > 1 and used <= set(range(4))
+
+
+def test_sender_features_equal_a_direct_count(spark):
+    t = load_tables(spark, sf_dir("odd"))
+    kept = kept_lines(t.payments, t.corridors).where(F.col("sender_id").isNotNull())
+    lines = kept.select("sender_id", "channel", "processed_date", F.hour("processed_ts").alias("hour"),
+                        F.concat("base_ccy", "quote_ccy").alias("pair"), "s_amount_usd").toPandas()
+    timed = lines[lines["hour"].notna()]
+    night = ((timed["hour"] < 6) | (timed["hour"] >= 22)).groupby(timed["sender_id"]).mean()
+    groups = lines.groupby("sender_id")
+    expected = pd.DataFrame({
+        "payments": groups.size(), "usd": groups["s_amount_usd"].sum(), "corridors": groups["pair"].nunique(),
+        "channels": groups["channel"].nunique(), "night_share": night, "active_days": groups["processed_date"].nunique(),
+    }).fillna({"night_share": 0.0}).sort_index()
+    got = models.sender_features(kept).toPandas().set_index("sender_id").sort_index()
+    assert list(got.index) == list(expected.index)
+    for column in expected:
+        assert got[column].to_numpy(float) == pytest.approx(expected[column].to_numpy(float), rel=1e-9), column
