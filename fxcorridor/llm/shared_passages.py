@@ -2,8 +2,9 @@
 
 Word windows sampled from every text are seeds. Each seed that several documents
 share links them to the first of these. For every such pair of documents the
-seeds are chained in order at the least gap cost, with a Fenwick tree; the chain
-is then aligned word by word, which also extends it past its outer seeds.
+seeds are chained in order at the least gap cost, with a Fenwick tree. Passages
+that stand far apart or in another order make chains of their own. Each chain is
+then aligned word by word, which also extends it past its outer seeds.
 """
 
 from __future__ import annotations
@@ -60,17 +61,17 @@ def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [codes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], ["doc_id", "codes"])
 
 
-def best_chain(places: np.ndarray) -> list[tuple[int, int]]:
-    """The seeds (place in one text, place in the other) that follow each other in
-    both texts with the best sum of words less gap costs.
+def seed_chains(places: np.ndarray) -> list[list[tuple[int, int]]]:
+    """All seeds (place in one text, place in the other) in chains that follow each
+    other in both texts, those with the best sum of words less gap costs first.
 
     A Fenwick tree over the second places holds the best chain that ends at or
-    before each of them.
+    before each of them. A chain that branches off a better one starts there.
     """
     places = places[np.lexsort((places[:, 1], places[:, 0]))]
     if len(places) < 2 or ((np.diff(places[:, 1]) > 0).all() and (np.diff(places[:, 0]) > 0).all()
                            and np.diff(places.sum(1)).max() * GAP_COST < SEED_WORDS):
-        return [(x, y) for x, y in places.tolist()]
+        return [[(x, y) for x, y in places.tolist()]]
     ranks = (np.unique(places[:, 1], return_inverse=True)[1] + 1).tolist()
     size = max(ranks)
     tree: list[tuple[float, int]] = [(float("-inf"), -1)] * (size + 1)
@@ -92,11 +93,16 @@ def best_chain(places: np.ndarray) -> list[tuple[int, int]]:
         total[k] = SEED_WORDS + max(0.0, gain)
         previous[k] = best[1] if gain > 0 else -1
         waiting.append(k)
-    chain, at = [], int(np.argmax(total))
-    while at >= 0:
-        chain.append((rows[at][0], rows[at][1]))
-        at = previous[at]
-    return chain[::-1]
+    chains, used = [], [False] * len(rows)
+    for at in np.argsort(-np.array(total), kind="stable").tolist():
+        chain = []
+        while at >= 0 and not used[at]:
+            used[at] = True
+            chain.append((rows[at][0], rows[at][1]))
+            at = previous[at]
+        if chain:
+            chains.append(chain[::-1])
+    return chains
 
 
 def _reach(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
@@ -134,12 +140,25 @@ def align_chain(one: np.ndarray, other: np.ndarray, chain: list[tuple[int, int]]
     return [*passages, (start, end - start, other_start, equal)]
 
 
+def common_passages(one: np.ndarray, other: np.ndarray, places: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Passages of all chains of seeds. Seeds within a passage already found add none."""
+    passages, found = [], np.zeros(len(one), bool)
+    for chain in seed_chains(places):
+        chain = [(x, y) for x, y in chain if not found[x:x + SEED_WORDS].all()]
+        if chain:
+            aligned = align_chain(one, other, chain)
+            for start, length, _, _ in aligned:
+                found[start:start + length] = True
+            passages += aligned
+    return passages
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc_id, kept, places, one, other in zip(*(batch.column(k).to_pylist() for k in range(5))):
-            chain = best_chain(np.array([(p["place"], p["kept_place"]) for p in places], np.int64))
-            for start, length, kept_start, equal in align_chain(np.frombuffer(one, np.uint16), np.frombuffer(other, np.uint16), chain):
+            seeds = np.array([(p["place"], p["kept_place"]) for p in places], np.int64)
+            for start, length, kept_start, equal in common_passages(np.frombuffer(one, np.uint16), np.frombuffer(other, np.uint16), seeds):
                 out.append((doc_id, start, length, kept, kept_start, equal))
         names = ["doc_id", "first_word", "n_words", "kept_doc_id", "kept_first_word", "n_equal"]
         columns = list(zip(*out)) or [()] * len(names)

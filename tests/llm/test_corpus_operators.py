@@ -170,6 +170,18 @@ def test_common_passage_is_cut_from_later_documents(documents, empty):
     assert shared_passages.cut_shared_passages(empty).count() == 0
 
 
+def test_each_of_several_common_passages_is_found(spark):
+    word = (f"w{k}" for k in range(100_000))
+    words = lambda n: [next(word) for _ in range(n)]
+    one, two, three, four = (words(60) for _ in range(4))
+    texts = [[*one, *words(1000), *two], [*words(30), *one, *words(900), *two, *words(20)],
+             [*three, *words(20), *four], [*words(10), *four, *words(30), *three]]
+    rows = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: sorted((p["first_word"], p["n_words"], p["kept_first_word"]) for p in r["passages"])
+             for r in shared_passages.find_shared_passages(rows).collect()}
+    assert found == {1: [(30, 60, 0), (990, 60, 1060)], 3: [(10, 60, 80), (100, 60, 0)]}
+
+
 def test_classifier_tells_held_out_texts_apart(spark):
     rng = random.Random(1)
     words = lambda: [rng.choice("the on of to all more some") + rng.choice("abcdef") for _ in range(rng.randrange(20, 90))]
