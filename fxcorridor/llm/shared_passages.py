@@ -30,7 +30,7 @@ PASSAGE = "first_word long, n_words long, kept_doc_id long, kept_first_word long
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Seeds of each text, each with the place where it stands first."""
+    """Seeds of each text, with every place where they stand."""
     for rows, texts in text_batches(batches, 1):
         words, _, _, bounds = texts.words()
         windows = window_hashes(words, SEED_WORDS)
@@ -42,10 +42,6 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         padded = np.r_[marks, np.full(SEED_WINDOW, np.iinfo(np.uint64).max, np.uint64)]
         chosen = np.unique((sliding_minimum(padded, SEED_WINDOW)[:len(marks)] & mask).astype(np.int64)) if len(marks) else text
         chosen = chosen[whole[chosen[chosen < len(marks)]]] if len(marks) else text
-        order = np.lexsort((chosen, windows[chosen], text[chosen]))
-        chosen = chosen[order]
-        new = np.r_[True, (windows[chosen][1:] != windows[chosen][:-1]) | (text[chosen][1:] != text[chosen][:-1])][:len(chosen)]
-        chosen = chosen[new]
         ends = np.searchsorted(text[chosen], np.arange(len(rows) + 1)).astype(np.int32)
         pairs = pa.StructArray.from_arrays([pa.array(windows[chosen].view(np.int64)),
                                             pa.array(chosen - bounds[text[chosen]])], ["seed", "place"])

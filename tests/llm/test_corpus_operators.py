@@ -182,6 +182,21 @@ def test_each_of_several_common_passages_is_found(spark):
     assert found == {1: [(30, 60, 0), (990, 60, 1060)], 3: [(10, 60, 80), (100, 60, 0)]}
 
 
+def test_each_copy_of_a_common_passage_is_found(spark):
+    word = (f"w{k}" for k in range(100_000))
+    words = lambda n: [next(word) for _ in range(n)]
+    passage, ends = words(60), words(20)
+    texts = [[*words(40), *passage, *words(10)], [*passage, *words(30), *passage, *words(500), *passage, *ends],
+             [*words(10), *["again"] * 100], [*words(20), *["again"] * 390, *words(5)]]
+    rows = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["passages"] for r in shared_passages.find_shared_passages(rows).collect()}
+    assert sorted((p["first_word"], p["n_words"], p["kept_first_word"]) for p in found[1]) == [(0, 60, 40), (90, 60, 40), (650, 60, 40)]
+    left = {r["doc_id"]: r["text"].split() for r in shared_passages.cut_shared_passages(rows).collect()}
+    assert not set(passage) & set(left[1]) and left[1][-20:] == ends
+    # What remains of the longer run may be too short to hold a seed.
+    assert 25 <= len(left[3]) < 25 + shared_passages.SEED_WINDOW + shared_passages.SEED_WORDS
+
+
 def test_classifier_tells_held_out_texts_apart(spark):
     rng = random.Random(1)
     words = lambda: [rng.choice("the on of to all more some") + rng.choice("abcdef") for _ in range(rng.randrange(20, 90))]
