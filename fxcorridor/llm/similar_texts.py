@@ -4,16 +4,18 @@ Candidates come from chosen paths: a text goes into a bucket for each of a few
 shingles sampled from its own set, by a rule that all texts share, and each
 bucket is split again in the same way. Similar texts sample mostly the same
 shingles, so they stay together on some path; others part. Repeated runs bring
-the chance of missing a pair below the wanted bound. Buckets of up to three texts
-are compared in full. Larger ones are held together by comparing each text with
-two of them, and the groups so found are then compared in full, exactly, in
-blocks of bounded size.
+the chance of missing a pair below the wanted bound. Small buckets are compared in
+full by sketches. In a larger one each text is compared with one leader. Texts very
+like the leader are done, as all their partners join its group too; the others are
+split again, by their sketches, until their buckets are small. The groups so found
+are then compared in full, exactly, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,16 +33,23 @@ RECALL = 0.9995
 # Shingles that a text samples at each split, on average.
 BRANCHES = 1.7
 SPLITS = 2
+# The same for splits by sketch; more, as sketches agree somewhat less or more than texts do.
+SKETCH_BRANCHES = 2.0
+MANY_SPLITS = 100  # the chance to part hardly grows beyond
 SKETCH_BINS = 128
 # Estimated similarity at which two texts of a bucket may belong to one group.
 GROUPING = 0.6
+# Estimated similarity to a leader from which all similar texts reach GROUPING with it as well.
+SETTLED = 0.85
+BUCKET_TEXTS = 256  # compared in full
 BLOCK_TEXTS = 512
 MOST_SHINGLES = 500_000  # drawn from at a time
 _SET_BITS = 48  # bits of a shingle's hash; those above hold the text's place in its batch
 
 
-def runs_for(recall: float, similarity: float, branches: float = BRANCHES, splits: int = SPLITS) -> int:
-    """Runs after which a pair of the given similarity has met with probability ``recall``."""
+def runs_for(recall: float, similarity: float, branches: float = BRANCHES, splits: int = MANY_SPLITS) -> int:
+    """Runs after which a pair of the given similarity has stayed together through
+    all splits at least once, with probability ``recall``."""
     missed = 0.0
     for _ in range(splits):
         missed = math.exp(-branches * similarity * (1 - missed))
@@ -114,13 +123,73 @@ def _describe(runs: int):
     return run
 
 
+def estimated_similarity(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Share of the hash ranges in which sketches agree, of those that either fills."""
+    return ((one == other) & (one > 0)).sum(-1) / np.maximum(((one > 0) | (other > 0)).sum(-1), 1)
+
+
+def _sketch_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH_BINS)
+
+
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) whose sketches suggest a similarity of GROUPING or more."""
+    """Pairs (a, b) that join the texts of each bucket whose sketches suggest a
+    similarity of GROUPING or more."""
     for batch in batches:
-        one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, SKETCH_BINS) for k in (2, 3))
-        equal = ((one == other) & (one > 0)).sum(1)
-        keep = pa.array(equal >= GROUPING * np.maximum(((one > 0) | (other > 0)).sum(1), 1))
-        yield pa.RecordBatch.from_arrays([batch.column(k).filter(keep) for k in (0, 1)], ["a", "b"])
+        pairs = [np.zeros((0, 2), np.int64)]
+        for members in batch.column(0):
+            ids = members.values.field("text_id").to_numpy()
+            made = _sketch_rows(members.values.field("sketch"))
+            for k in range(len(ids) - 1):
+                like = ids[k + 1:][estimated_similarity(made[k], made[k + 1:]) >= GROUPING]
+                pairs.append(np.stack([np.full(len(like), ids[k]), like], 1))
+        found = np.unique(np.concatenate(pairs), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+
+def _split_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare texts with the leader of their bucket and choose their next buckets."""
+    ranges = np.arange(SKETCH_BINS, dtype=np.uint64) << np.uint64(8)
+    for batch in batches:
+        for start in range(0, batch.num_rows, 4096):
+            rows = batch.slice(start, 4096)
+            made = _sketch_rows(rows.column(3))
+            like = estimated_similarity(made, _sketch_rows(rows.column(4)))
+            path = rows.column(1).to_numpy().view(np.uint64)
+            drawn = scramble(scramble(made + ranges) + path[:, None])
+            chance = np.minimum(SKETCH_BRANCHES / np.maximum((made > 0).sum(1), 1), 1.0) * float(2**53)
+            taken = (made > 0) & ((drawn >> np.uint64(11)) < chance[:, None]) & (like < SETTLED)[:, None]
+            ends = np.r_[0, np.cumsum(taken.sum(1))].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                *(rows.column(k) for k in range(3)), pa.array(like >= GROUPING),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(scramble(drawn[taken]).view(np.int64)))],
+                ["text_id", "bucket", "leader", "likely", "next"])
+
+
+def likely_pairs(placed: DataFrame, sketch: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
+    """Pairs (a, b) that join all texts which share a bucket and may be similar.
+
+    ``placed`` has rows (text_id, bucket), ``sketch`` rows (text_id, sketch)."""
+    found = []
+    while True:
+        leader = F.min(F.struct(F.xxhash64("bucket", "text_id").alias("mark"), "text_id"))["text_id"]
+        buckets = placed.groupBy("bucket").agg(F.count("*").alias("size"), leader.alias("leader")).filter("size > 1")
+        shared = stored(placed.join(buckets, "bucket"), "shared_buckets")
+        small = shared.filter(F.col("size") <= bucket_texts).join(sketch, "text_id")
+        found.append(stored(small.groupBy("bucket").agg(F.collect_list(F.struct("text_id", "sketch")).alias("members"))
+                            .select("members").mapInArrow(_likely, "a long, b long"), "likely_pairs"))
+        large = shared.filter(F.col("size") > bucket_texts)
+        if large.isEmpty():
+            break
+        leaders = large.select("bucket", "leader").distinct().join(sketch.toDF("leader", "leader_sketch"), "leader")
+        split = stored(large.select("text_id", "bucket").join(sketch, "text_id").join(leaders, "bucket")
+                       .select("text_id", "bucket", "leader", "sketch", "leader_sketch")
+                       .mapInArrow(_split_again, "text_id long, bucket long, leader long, likely boolean, next array<long>"), "split")
+        found.append(split.filter("likely and text_id <> leader").select(F.col("text_id").alias("a"), F.col("leader").alias("b")))
+        # Where all texts join the leader's group, no pair is left to find.
+        unlike = split.filter("not likely").select("bucket").distinct()
+        placed = split.join(unlike, "bucket", "left_semi").select("text_id", F.explode("next").alias("bucket"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +243,7 @@ def _compare_blocks(similarity: float):
 
 
 def similar_text_classes(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
-                         block_texts: int = BLOCK_TEXTS) -> DataFrame:
+                         block_texts: int = BLOCK_TEXTS, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
     """Class and number of links of every document.
 
     Two documents are linked if the Jaccard similarity of their shingle sets is
@@ -192,15 +261,7 @@ def similar_text_classes(documents: DataFrame, similarity: float = SIMILARITY, r
         F.min("doc_id").alias("text_id"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets"),
         F.any_value("sketch").alias("sketch")), "texts")
     placed = texts.select("text_id", F.explode("buckets").alias("bucket"))
-    mark = F.struct(F.xxhash64("bucket", "text_id").alias("mark"), "text_id")
-    leaders = placed.groupBy("bucket").agg(F.min(mark).alias("low"), F.max(mark).alias("high")).filter("low <> high")
-    pairs = (placed.join(leaders, "bucket")
-             .select(F.col("text_id").alias("a"), F.explode(F.array("low.text_id", "high.text_id")).alias("b"))
-             .filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    sketch = texts.select("text_id", "sketch")
-    likely = (pairs.join(sketch.toDF("a", "one"), "a").join(sketch.toDF("b", "other"), "b")
-              .select("a", "b", "one", "other").mapInArrow(_likely, "a long, b long"))
-    stars = connected_components(likely)
+    stars = connected_components(likely_pairs(placed, texts.select("text_id", "sketch"), bucket_texts))
 
     groups = stars.unionByName(stars.select(F.col("b").alias("a"), "b").distinct()).toDF("text_id", "group")
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / block_texts).alias("blocks"))

@@ -161,6 +161,17 @@ def test_links_match_brute_force(documents, empty):
     assert similar_texts.similar_text_classes(empty).count() == 0
 
 
+@pytest.mark.parametrize("options", [{}, {"bucket_texts": 20}])
+def test_near_copies_made_of_common_passages_are_linked(spark, options):
+    rng = random.Random(4)
+    passages = [[f"p{k}w{j}" for j in range(25)] for k in range(30)]
+    texts = [[w for passage in rng.sample(passages, 8) for w in passage] for _ in range(3000)]
+    texts += [[*text[:100], "changed", *text[101:]] for text in texts[:60]]
+    rows = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string").repartition(8)
+    found = {r["doc_id"]: r["class_id"] for r in similar_texts.similar_text_classes(rows, **options).collect()}
+    assert [k for k in range(60) if found[k] != found[3000 + k]] == []
+
+
 def test_common_passage_is_cut_from_later_documents(documents, empty):
     found = {r["doc_id"]: r["passages"] for r in shared_passages.find_shared_passages(documents).collect()}
     assert set(found) == {21, 22, 23, 24, 25, 27, 28, 29}
