@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxcorridor.llm import mixing, neighbours, packing, quality_classifier, quality_rules, repeated_strings, shared_passages, sharding, similar_texts, url_filter
+from fxcorridor.llm import hyper_minhash, mixing, neighbours, packing, quality_classifier, quality_rules, repeated_strings, shared_passages, sharding, similar_texts, url_filter
 from fxcorridor.sources.tables import read_table
 
 
@@ -77,3 +77,8 @@ def passages_of_earlier_documents(spark: SparkSession, data_dir: str) -> DataFra
     row per passage, with the document that keeps it."""
     found = shared_passages.find_shared_passages(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.inline("passages"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of near copies of each document, by two-word shingles without case."""
+    return hyper_minhash.near_copy_components(read_table(spark, data_dir, "documents"))
