@@ -4,7 +4,7 @@ A document is the set of its two-word shingles. Its sketch has one register per
 bucket of hash values. A register holds how many zeros the least hash of its bucket
 begins with and the bits after the first one, in two bytes. Documents that agree in
 all registers of some band are candidates. One bit of each register then estimates
-their similarity, corrected for registers that agree by chance, and sorts out
+their similarity, corrected for bits that agree by chance, and sorts out
 documents that only share common phrases. What remains forms groups in which links
 are confirmed on the full sets.
 """
@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxcorridor.llm.components import connected_components
 from fxcorridor.llm.hashing import TextBatch, scramble, text_batches, window_hashes
-from fxcorridor.llm.similar_groups import classes_within_groups
+from fxcorridor.llm.similar_groups import classes_within_groups, links_within_buckets, with_group
 from fxcorridor.llm.similar_texts import shingle_sets
 from fxcorridor.llm.storage import MAX_NARROW_ROWS, small_side, stored
 
@@ -31,14 +30,9 @@ BANDS, BAND_REGISTERS = 48, 7
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 ROUNDS = 16
-# Estimated similarity from which two documents of a band are compared in full. The
-# estimate of a pair at 0.8 has a standard error of 0.03.
-GROUPING = 0.6
-BAND_TEXTS = 20_000
 
 _UPPER = (np.arange(256) >= ord("A")) & (np.arange(256) <= ord("Z"))
 _LOWER_CASE = (np.arange(256) + 32 * _UPPER).astype(np.uint8)
-_BIT_COUNT = np.array([bin(value).count("1") for value in range(256)], np.uint8)
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -96,11 +90,6 @@ def register_bits(registers: np.ndarray) -> np.ndarray:
     return np.packbits((scramble(registers.astype(np.uint64) + np.uint64(1)) >> np.uint64(40)).astype(np.uint8) & 1, axis=1)
 
 
-def estimated_similarity(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Similarity by register bits, of which unlike registers share every second."""
-    return 1 - 2 * _BIT_COUNT[one ^ other].sum(-1, dtype=np.int64) / REGISTERS
-
-
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_batches(batches, 1):
         shingles, bounds = shingle_sets(TextBatch(_LOWER_CASE[texts.data], texts.bounds), SHINGLE_WORDS)
@@ -111,7 +100,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.column(0), pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)), pa.array(np.diff(bounds)),
             pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel())),
             pa.array([row.tobytes() for row in register_bits(registers)], pa.binary())],
-            ["doc_id", "set_hash", "set_size", "bands", "bits"])
+            ["doc_id", "set_hash", "set_size", "buckets", "bits"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,57 +110,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))], ["text_id", "shingles"])
 
 
-def joined_members(bits: np.ndarray, grouping: float = GROUPING) -> list[tuple[int, int]]:
-    """Links that connect all members of a band that may be similar, fewer than members."""
-    like = estimated_similarity(bits[0], bits) >= grouping
-    links = [(k, 0) for k in np.flatnonzero(like[1:]) + 1]
-    group = np.where(like, 0, np.arange(len(bits)))
-    for one in np.flatnonzero(~like):
-        partners = np.flatnonzero(estimated_similarity(bits[one], bits) >= grouping)
-        groups, first = np.unique(group[partners], return_index=True)
-        links += [(one, partners[k]) for k, of in zip(first, groups) if of != group[one]]
-        group[np.isin(group, groups)] = group[one]
-    return links
-
-
-def _join_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members = batch.column(0)
-        bounds = members.offsets.to_numpy().astype(np.int64)
-        values = members.values.slice(bounds[0], bounds[-1] - bounds[0])
-        bounds = bounds - bounds[0]
-        texts = values.field("text_id").to_numpy()
-        bits = np.frombuffer(b"".join(values.field("bits").to_pylist()), np.uint8).reshape(len(texts), -1)
-        first = np.repeat(bounds[:-1], np.diff(bounds))
-        like = estimated_similarity(bits, bits[first]) >= GROUPING
-        simple = np.logical_and.reduceat(like, bounds[:-1]) if len(texts) else like
-        star = np.repeat(simple, np.diff(bounds))
-        pairs = [np.stack([texts[star], texts[first[star]]], 1)]
-        for k in np.flatnonzero(~simple):
-            links = joined_members(bits[bounds[k]:bounds[k + 1]])
-            if links:
-                pairs.append(texts[bounds[k]:bounds[k + 1]][np.array(links)])
-        found = np.concatenate(pairs)
-        found = np.unique(np.sort(found[found[:, 0] != found[:, 1]], 1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(found[:, 1]), pa.array(found[:, 0])], ["a", "b"])
-
-
-def candidate_links(texts: DataFrame, band_texts: int = BAND_TEXTS) -> DataFrame:
-    """Links (a, b) that connect all texts which share a band and may be similar.
-
-    ``texts`` is a stored table (text_id, bands, bits). A band with more than
-    ``band_texts`` texts is compared part by part."""
-    placed = texts.select("text_id", F.explode("bands").alias("band"))
-    shared = stored(placed.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
-                    .select("band", F.ceil(F.col("size") / band_texts).cast("int").alias("parts")), "shared_bands")
-    part = F.pmod(F.xxhash64("text_id"), F.col("parts")).cast("int")
-    members = (texts.select("text_id", "bits", F.explode("bands").alias("band")).join(small_side(shared, MAX_NARROW_ROWS), "band")
-               .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .groupBy("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-               .agg(F.collect_list(F.struct("text_id", "bits")).alias("members")))
-    return stored(members.select("members").mapInArrow(_join_bands, "a long, b long"), "candidate_links")
-
-
 def near_copy_components(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The component of near copies that each document belongs to.
 
@@ -184,13 +122,11 @@ def near_copy_components(documents: DataFrame, percent: int = PERCENT) -> DataFr
     An empty table gives an empty result.
     """
     described = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _describe, "doc_id long, set_hash long, set_size long, bands array<long>, bits binary"), "described")
+        _describe, "doc_id long, set_hash long, set_size long, buckets array<long>, bits binary"), "described")
     # Documents with equal sets are one text from here on.
     texts = stored(described.filter("set_size > 0 and doc_id is not null").groupBy("set_hash", "set_size").agg(
-        F.min("doc_id").alias("text_id"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits")), "texts")
-    stars = connected_components(candidate_links(texts))
-    groups = stars.unionByName(stars.select(F.col("b").alias("a"), "b").distinct()).toDF("text_id", "group")
-    members = stored(groups.join(texts.select("text_id", "set_size"), "text_id"), "members")
+        F.min("doc_id").alias("text_id"), F.any_value("buckets").alias("buckets"), F.any_value("bits").alias("bits")), "texts")
+    members = with_group(texts.select("text_id", "set_size"), links_within_buckets(texts))
     originals = documents.select(F.col("doc_id").cast("long").alias("text_id"), "text").join(
         small_side(members.select("text_id"), MAX_NARROW_ROWS), "text_id", "left_semi").distinct()
     sets = originals.mapInArrow(_sets, "text_id long, shingles array<long>")

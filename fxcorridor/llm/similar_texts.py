@@ -1,53 +1,40 @@
 """Join texts whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
 Candidates come from chosen paths: a text goes into a bucket for each of a few
-shingles sampled from its own set, by a rule that all texts share, and each
-bucket is split again in the same way. Similar texts sample mostly the same
-shingles, so they stay together on some path; others part. Repeated runs bring
-the chance of missing a pair below the wanted bound. Small buckets are compared in
-full by sketches. In a larger one each text is compared with one leader. Texts very
-like the leader are done, as all their partners join its group too; the others are
-split again, by their sketches, until their buckets are small. The groups so found
-are then compared in full, exactly, in blocks of bounded size.
+shingles sampled from its own set, by a rule that all texts share, and each bucket is
+split again and again in the same way. Similar texts sample mostly the same shingles,
+so they stay together on some path; others part. Repeated runs bring the chance of
+missing a pair below the wanted bound. Buckets are then compared in full by sketches,
+and the groups so found exactly, on whole sets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxcorridor.llm.components import connected_components
 from fxcorridor.llm.hashing import TextBatch, scramble, text_batches, window_hashes
+from fxcorridor.llm.similar_groups import classes_within_groups, links_within_buckets, links_within_groups, with_group
 from fxcorridor.llm.storage import MAX_NARROW_ROWS, small_side, stored
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
+PERCENT = 80
 RECALL = 0.9995
 # Shingles that a text samples at each split, on average.
-BRANCHES = 1.7
-SPLITS = 2
-# The same for splits by sketch; more, as sketches agree somewhat less or more than texts do.
-SKETCH_BRANCHES = 2.0
-MANY_SPLITS = 100  # the chance to part hardly grows beyond
-SKETCH_BINS = 128
-# Estimated similarity at which two texts of a bucket may belong to one group.
-GROUPING = 0.6
-# Estimated similarity to a leader from which all similar texts reach GROUPING with it as well.
-SETTLED = 0.85
-BUCKET_TEXTS = 256  # compared in full
-BLOCK_TEXTS = 512
+BRANCHES = 1.6
+SPLITS = 3
+SKETCH_BITS = 256
 MOST_SHINGLES = 500_000  # drawn from at a time
 _SET_BITS = 48  # bits of a shingle's hash; those above hold the text's place in its batch
 
 
-def runs_for(recall: float, similarity: float, branches: float = BRANCHES, splits: int = MANY_SPLITS) -> int:
+def runs_for(recall: float, similarity: float, branches: float = BRANCHES, splits: int = SPLITS) -> int:
     """Runs after which a pair of the given similarity has stayed together through
     all splits at least once, with probability ``recall``."""
     missed = 0.0
@@ -96,102 +83,34 @@ def chosen_buckets(shingles: np.ndarray, bounds: np.ndarray, runs: int, branches
     return text, path
 
 
-def sketches(shingles: np.ndarray, bounds: np.ndarray, bins: int = SKETCH_BINS) -> np.ndarray:
-    """One byte for the least shingle of each of ``bins`` hash ranges; 0 for an empty range."""
+def sketches(shingles: np.ndarray, bounds: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """One bit of the least shingle of each of ``bits`` hash ranges, eight to a byte.
+    Empty ranges hold 0, so small sets look more alike than they are, never less."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    place = text * bins + (shingles * np.uint64(bins) >> np.uint64(_SET_BITS)).astype(np.int64)
+    place = text * bits + (shingles * np.uint64(bits) >> np.uint64(_SET_BITS)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][:len(place)])
-    made = np.zeros((len(bounds) - 1) * bins, np.uint8)
-    made[place[first]] = (scramble(shingles[first]) % np.uint64(255)).astype(np.uint8) + 1
-    return made.reshape(-1, bins)
+    made = np.zeros((len(bounds) - 1) * bits, np.uint8)
+    made[place[first]] = (scramble(shingles[first]) >> np.uint64(40)).astype(np.uint8) & 1
+    return np.packbits(made.reshape(-1, bits), axis=1)
 
 
 def _describe(runs: int):
     """Set hash, size, buckets and sketch of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_batches(batches, 1):
+        for rows, texts in text_batches(batches, 2):
             shingles, bounds = shingle_sets(texts)
             total = np.r_[np.uint64(0), np.cumsum(scramble(shingles + np.uint64(1)))]
             text, bucket = chosen_buckets(shingles, bounds, runs)
             order = np.argsort(text, kind="stable")
             ends = np.searchsorted(text[order], np.arange(len(rows) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                rows.column(0), pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)),
+                rows.column(0), rows.column(1), pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)),
                 pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(ends), pa.array(bucket[order].view(np.int64))),
                 pa.array([row.tobytes() for row in sketches(shingles, bounds)], pa.binary())],
-                ["doc_id", "set_hash", "set_size", "buckets", "sketch"])
+                ["doc_id", "text_key", "set_hash", "set_size", "buckets", "bits"])
     return run
 
 
-def estimated_similarity(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Share of the hash ranges in which sketches agree, of those that either fills."""
-    return ((one == other) & (one > 0)).sum(-1) / np.maximum(((one > 0) | (other > 0)).sum(-1), 1)
-
-
-def _sketch_rows(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH_BINS)
-
-
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) that join the texts of each bucket whose sketches suggest a
-    similarity of GROUPING or more."""
-    for batch in batches:
-        pairs = [np.zeros((0, 2), np.int64)]
-        for members in batch.column(0):
-            ids = members.values.field("text_id").to_numpy()
-            made = _sketch_rows(members.values.field("sketch"))
-            for k in range(len(ids) - 1):
-                like = ids[k + 1:][estimated_similarity(made[k], made[k + 1:]) >= GROUPING]
-                pairs.append(np.stack([np.full(len(like), ids[k]), like], 1))
-        found = np.unique(np.concatenate(pairs), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-
-
-def _split_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare texts with the leader of their bucket and choose their next buckets."""
-    ranges = np.arange(SKETCH_BINS, dtype=np.uint64) << np.uint64(8)
-    for batch in batches:
-        for start in range(0, batch.num_rows, 4096):
-            rows = batch.slice(start, 4096)
-            made = _sketch_rows(rows.column(3))
-            like = estimated_similarity(made, _sketch_rows(rows.column(4)))
-            path = rows.column(1).to_numpy().view(np.uint64)
-            drawn = scramble(scramble(made + ranges) + path[:, None])
-            chance = np.minimum(SKETCH_BRANCHES / np.maximum((made > 0).sum(1), 1), 1.0) * float(2**53)
-            taken = (made > 0) & ((drawn >> np.uint64(11)) < chance[:, None]) & (like < SETTLED)[:, None]
-            ends = np.r_[0, np.cumsum(taken.sum(1))].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                *(rows.column(k) for k in range(3)), pa.array(like >= GROUPING),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(scramble(drawn[taken]).view(np.int64)))],
-                ["text_id", "bucket", "leader", "likely", "next"])
-
-
-def likely_pairs(placed: DataFrame, sketch: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
-    """Pairs (a, b) that join all texts which share a bucket and may be similar.
-
-    ``placed`` has rows (text_id, bucket), ``sketch`` rows (text_id, sketch)."""
-    found = []
-    while True:
-        leader = F.min(F.struct(F.xxhash64("bucket", "text_id").alias("mark"), "text_id"))["text_id"]
-        buckets = placed.groupBy("bucket").agg(F.count("*").alias("size"), leader.alias("leader")).filter("size > 1")
-        shared = stored(placed.join(buckets, "bucket"), "shared_buckets")
-        small = shared.filter(F.col("size") <= bucket_texts).join(sketch, "text_id")
-        found.append(stored(small.groupBy("bucket").agg(F.collect_list(F.struct("text_id", "sketch")).alias("members"))
-                            .select("members").mapInArrow(_likely, "a long, b long"), "likely_pairs"))
-        large = shared.filter(F.col("size") > bucket_texts)
-        if large.isEmpty():
-            break
-        leaders = large.select("bucket", "leader").distinct().join(sketch.toDF("leader", "leader_sketch"), "leader")
-        split = stored(large.select("text_id", "bucket").join(sketch, "text_id").join(leaders, "bucket")
-                       .select("text_id", "bucket", "leader", "sketch", "leader_sketch")
-                       .mapInArrow(_split_again, "text_id long, bucket long, leader long, likely boolean, next array<long>"), "split")
-        found.append(split.filter("likely and text_id <> leader").select(F.col("text_id").alias("a"), F.col("leader").alias("b")))
-        # Where all texts join the leader's group, no pair is left to find.
-        unlike = split.filter("not likely").select("bucket").distinct()
-        placed = split.join(unlike, "bucket", "left_semi").select("text_id", F.explode("next").alias("bucket"))
-    return reduce(DataFrame.unionByName, found)
-
-
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_batches(batches, 1):
         shingles, bounds = shingle_sets(texts)
@@ -199,99 +118,64 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))], ["text_id", "shingles"])
 
 
-def common_shingles(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
-    """Number of shingles that each two of ``sets`` share."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, token, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count > 1
-    number = np.cumsum(shared) - 1
-    keep = shared[token]
-    owner, token = owner[keep], number[token[keep]]
-    order = np.argsort(token, kind="stable")
-    owner, token = owner[order], token[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(shared.sum()), columns):
-        part = slice(*np.searchsorted(token, (start, start + columns)))
-        holds = np.zeros((len(sets), columns), np.float32)
-        holds[owner[part], token[part] - start] = 1
-        common += holds @ holds.T
-    return common
-
-
-def _compare_blocks(similarity: float):
-    """Links of every text within one pair of blocks of a group, and the least
-    text that it is linked with."""
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.asarray(s) for s in group["shingles"]]
-        sizes = np.array([len(s) for s in sets])
-        common = common_shingles(sets)
-        linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-6
-        np.fill_diagonal(linked, False)
-        block = group["block"].to_numpy()
-        counted = linked if block.min() == block.max() else linked & (block[:, None] != block[None, :])
-        if (group["low"] != group["high"]).any() and block.min() == block.max():
-            counted = np.zeros_like(linked)
-        ids = group["text_id"].to_numpy()
-        # Each text points to its first linked one; a breadth-first walk joins those that are linked in steps.
-        root = np.arange(len(ids))
-        changed = True
-        while changed:
-            lower = np.minimum(root, np.where(linked, root[None, :], len(ids)).min(1, initial=len(ids)))
-            changed, root = bool((lower != root).any()), lower
-        return pd.DataFrame({"text_id": ids, "root": ids[root], "links": counted @ group["copies"].to_numpy()})
-    return compare
-
-
-def similar_text_classes(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
-                         block_texts: int = BLOCK_TEXTS, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
-    """Class and number of links of every document.
-
-    Two documents are linked if the Jaccard similarity of their shingle sets is
-    at least ``similarity``; classes are what links connect. Returns one row per
-    input row: doc_id, class_id (the least doc_id of the class) and n_links (the
-    other documents it is linked with, equal ones included). Texts without words,
-    null ones among them, count as equal to each other. Words keep their case
-    and punctuation.
-    """
-    described = stored(documents.select("doc_id", "text").mapInArrow(
-        _describe(runs_for(recall, similarity)),
-        "doc_id long, set_hash long, set_size long, buckets array<long>, sketch binary"), "described")
-    # Documents with equal sets are one text from here on.
+def _classified(documents: DataFrame, percent: int, recall: float, count_links: bool) -> DataFrame:
+    """Rows (doc_id, text_key, class, class_id, n_links) for every row of ``documents``."""
+    key = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+    described = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), key, "text").mapInArrow(
+        _describe(runs_for(recall, percent / 100)),
+        "doc_id long, text_key long, set_hash long, set_size long, buckets array<long>, bits binary"), "described")
+    # Documents with equal sets are one text from here on; one document stands for it.
+    one = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))
     texts = stored(described.groupBy("set_hash", "set_size").agg(
-        F.min("doc_id").alias("text_id"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets"),
-        F.any_value("sketch").alias("sketch")), "texts")
-    placed = texts.select("text_id", F.explode("buckets").alias("bucket"))
-    stars = connected_components(likely_pairs(placed, texts.select("text_id", "sketch"), bucket_texts))
-
-    groups = stars.unionByName(stars.select(F.col("b").alias("a"), "b").distinct()).toDF("text_id", "group")
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / block_texts).alias("blocks"))
-    members = stored(groups.join(blocks, "group").join(texts.select("text_id", "copies"), "text_id"), "members")
-    originals = documents.select(F.col("doc_id").alias("text_id"), "text").join(
-        small_side(members.select("text_id")), "text_id", "left_semi").dropDuplicates(["text_id"])
+        one.alias("one"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets"), F.any_value("bits").alias("bits"))
+        .select(F.xxhash64("set_hash", "set_size").alias("text_id"), "set_hash", "set_size", "copies", "buckets", "bits",
+                F.col("one.doc_id").alias("doc_id"), F.col("one.text_key").alias("text_key")), "texts")
+    members = with_group(texts.select("text_id", "set_size", "copies", "doc_id", "text_key"), links_within_buckets(texts))
+    originals = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), key, "text")
+                 .join(small_side(members.select("text_id", "doc_id", "text_key"), MAX_NARROW_ROWS), ["doc_id", "text_key"])
+                 .select("text_id", "text").distinct())
     sets = originals.mapInArrow(_sets, "text_id long, shingles array<long>")
-    other = F.col("other")
-    tasks = (members.join(sets, "text_id").withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumn("low", F.least("block", other)).withColumn("high", F.greatest("block", other)))
-    compared = stored(tasks.groupBy("group", "low", "high").applyInPandas(
-        _compare_blocks(similarity), "text_id long, root long, links long"), "compared")
-    classes = connected_components(compared.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
-    links = compared.groupBy("text_id").agg(F.sum("links").alias("links"))
-    known = stored(texts.select("text_id", "set_hash", "set_size", "copies").join(links, "text_id", "left")
-                   .join(classes.toDF("text_id", "class_id"), "text_id", "left")
-                   .select("set_hash", "set_size", F.coalesce("class_id", "text_id").alias("class_id"),
-                           (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "text_classes")
-    return described.select("doc_id", "set_hash", "set_size").join(known, ["set_hash", "set_size"]).select(
-        "doc_id", "class_id", "n_links")
-
+    if count_links:
+        compared = links_within_groups(members, sets, percent)
+        classes = connected_components(compared.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
+        links = compared.groupBy("text_id").agg(F.sum("links").alias("links"))
+    else:
+        classes = classes_within_groups(members, sets, percent)
+        links = members.select("text_id", F.lit(None).cast("long").alias("links"))
+    known = stored(texts.select("text_id", "set_hash", "set_size", "copies", "doc_id").join(links, "text_id", "left")
+                   .join(classes.toDF("text_id", "class"), "text_id", "left")
+                   .withColumn("class", F.coalesce("class", "text_id")), "text_classes")
+    least = known.groupBy("class").agg(F.min("doc_id").alias("class_id"))
+    known = stored(known.join(least, "class").select("set_hash", "set_size", "class", "class_id",
+                                                     (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "known")
+    return described.select("doc_id", "text_key", "set_hash", "set_size").join(known, ["set_hash", "set_size"])
+
+
+def similar_text_classes(documents: DataFrame, percent: int = PERCENT, recall: float = RECALL) -> DataFrame:
+    """Class and number of links of every document.
 
-def one_text_per_class(documents: DataFrame, **options) -> DataFrame:
-    """The rows of ``documents`` without near copies: of each class, one row with
-    the least doc_id stays."""
-    copies = stored(similar_text_classes(documents, **options).filter("doc_id <> class_id").select("doc_id").distinct(),
-                    "near_copies")
-    repeated = stored(documents.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated_ids")
-    kept = documents.join(small_side(copies, MAX_NARROW_ROWS), "doc_id", "left_anti")
-    once = kept.join(small_side(repeated, MAX_NARROW_ROWS), "doc_id", "left_anti")
-    first = kept.join(small_side(repeated, MAX_NARROW_ROWS), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(first).select(*documents.columns)
+    Two documents are linked if the common part of their shingle sets is ``percent`` of
+    the union or more; classes are what links connect. Returns one row per input row:
+    doc_id, class_id (the least doc_id of the class) and n_links (the other documents it
+    is linked with, equal ones included). Texts without words, null ones among them,
+    count as equal to each other. Words keep their case and punctuation. Rows may share a
+    doc_id or lack one; each is judged by its own text. An empty table gives no rows.
+    """
+    return _classified(documents, percent, recall, True).select("doc_id", "class_id", "n_links")
+
+
+def one_text_per_class(documents: DataFrame, percent: int = PERCENT, recall: float = RECALL) -> DataFrame:
+    """The rows of ``documents`` without near copies: of each class, one row with the
+    least doc_id stays, null counting as the greatest. Rows that share a doc_id but
+    belong to different classes all stay."""
+    row = ["doc_id", "text_key"]
+    rows = stored(_classified(documents, percent, recall, False).groupBy("class", *row).agg(F.count("*").alias("rows")), "row_classes")
+    first = rows.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), *row)).alias("first"))
+    marked = rows.join(first, "class").select(*row, "rows", F.expr("doc_id <=> first.doc_id and text_key = first.text_key").alias("stays"))
+    # Most rows stay as they are. Only the others are looked up.
+    changed = stored(marked.filter("not stays or rows > 1").select(*[F.col(name).alias(f"_{name}") for name in row], "stays"), "changed_rows")
+    keyed = documents.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_text_key"))
+    kept = keyed.join(small_side(changed, MAX_NARROW_ROWS), same, "left_anti")
+    repeated = keyed.join(small_side(changed.filter("stays"), MAX_NARROW_ROWS), same, "left_semi").dropDuplicates(["doc_id", "_key"])
+    return kept.unionByName(repeated).select(*documents.columns)
