@@ -14,17 +14,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fxcorridor.functions import nan_to_null
 from fxcorridor.operators.joins import broadcast_if_small
 
-# Line values that order two differing lines of one payment inside one file:
-# the greater line by these values, nulls lowest, counts as the later one.
+# Line values that settle which of several lines of a payment in one file counts:
+# the first one in ascending order, null and NaN last.
 TIE_COLUMNS = ("status", "dateprocessed", "s_fx", "r_fx", "s_amount_s_fx",
-               "client_fx_rate", "sender_id")
+               "client_fx_rate", "sender_id", "r_amount_r_fx")
+_NUMBERS = ("s_amount_s_fx", "client_fx_rate", "r_amount_r_fx")
 
 # Columns of the current line kept in the payment state table.
 STATE_LINE_COLUMNS = ("source_file", "status", "s_fx", "r_fx", "dateprocessed",
@@ -32,10 +33,7 @@ STATE_LINE_COLUMNS = ("source_file", "status", "s_fx", "r_fx", "dateprocessed",
 
 
 def with_file_order(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach the file's ``received_at``, the file ordering struct
-    ``file_order`` and the line ordering struct ``line_order`` (file order,
-    then ``TIE_COLUMNS``), so that the latest and earliest line of a payment
-    are well defined even when one file repeats it with differing values.
+    """Attach the file's ``received_at`` and the file ordering struct ``file_order``.
 
     The manifest is joined on ``source_file``. It grows with partners and
     days, not lines, and is broadcast while its row count stays within the
@@ -43,51 +41,45 @@ def with_file_order(lines: DataFrame, files: DataFrame) -> DataFrame:
     of a file that holds a large share of the lines.
     """
     f = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "received_at"))
-    return with_line_order(lines.join(f, "source_file", "left"))
+    return lines.join(f, "source_file", "left").withColumn("file_order", F.struct("received_at", "source_file"))
 
 
-def with_line_order(lines: DataFrame) -> DataFrame:
-    """Add ``file_order`` and ``line_order`` to lines carrying ``received_at``."""
-    return lines.withColumn("file_order", F.struct("received_at", "source_file")).withColumn(
-        "line_order", F.struct("received_at", "source_file", *TIE_COLUMNS))
+def _value(column: str) -> Column:
+    return nan_to_null(column) if column in _NUMBERS else F.col(column)
 
 
-def current_lines(ordered: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``txn_id``, the given columns of its line in its latest file."""
-    return ordered.groupBy("txn_id").agg(
-        F.max_by(F.struct(*columns), "line_order").alias("cur")).select("txn_id", "cur.*")
+def _line_of_file(columns: Sequence[str]) -> Column:
+    """Aggregate: the given columns of the line that counts among a payment's lines in one file."""
+    order = [part for c in TIE_COLUMNS for part in (_value(c).isNull(), _value(c))]
+    return F.min_by(F.struct(*columns), F.struct(*[part.alias(f"_{k}") for k, part in enumerate(order)]))
 
 
-def state_partials(ordered: DataFrame) -> DataFrame:
-    """Mergeable per-payment state of a set of lines."""
-    line = F.struct(*[nan_to_null(c).alias(c) if c in ("s_amount_s_fx", "client_fx_rate") else F.col(c)
-                      for c in STATE_LINE_COLUMNS])
-    return ordered.groupBy("txn_id").agg(
-        F.max_by(line, "line_order").alias("cur"),
-        F.max("line_order").alias("cur_order"),
-        F.min("file_order").alias("first_order"),
-        F.count("*").alias("line_count"),
-    )
+def current_lines(ordered: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``txn_id``, the given columns of its line in its latest file."""
+    per_file = ordered.groupBy("txn_id", "file_order").agg(_line_of_file(columns).alias("cur"))
+    return per_file.groupBy("txn_id").agg(F.max_by("cur", "file_order").alias("cur")).select("txn_id", "cur.*")
 
 
-def file_partials(lines: DataFrame) -> DataFrame:
+def file_partials(lines: DataFrame, *more_keys: str) -> DataFrame:
     """State of each payment within each file, which needs no manifest: lines of
     one file are ordered by their values alone."""
-    unplaced = with_line_order(lines.withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
-    line = F.struct(*[nan_to_null(c).alias(c) if c in ("s_amount_s_fx", "client_fx_rate") else F.col(c)
-                      for c in STATE_LINE_COLUMNS])
-    return unplaced.groupBy("txn_id", "source_file").agg(
-        F.max_by(line, "line_order").alias("cur"), F.max("line_order").alias("line_order"),
-        F.count("*").alias("line_count"))
+    values = lines.withColumns({c: _value(c) for c in _NUMBERS})
+    return values.groupBy("txn_id", "source_file", *more_keys).agg(
+        _line_of_file(STATE_LINE_COLUMNS).alias("cur"), F.count("*").alias("line_count"))
+
+
+def state_partials(ordered: DataFrame) -> DataFrame:
+    """Mergeable per-payment state of all lines of a set of files."""
+    return merge_partials(file_partials(ordered, "file_order").select(
+        "txn_id", "cur", F.col("file_order").alias("cur_order"), F.col("file_order").alias("first_order"), "line_count"))
 
 
 def merge_file_partials(partials: DataFrame, files: DataFrame) -> DataFrame:
     """One state row per payment from its states per file, with the files in the
     order that the manifest ``files`` gives now."""
-    arrived = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "received_at"))
-    return merge_partials(partials.join(arrived, "source_file", "left").select(
-        "txn_id", "cur", F.struct("received_at", "source_file", *[F.col(f"line_order.{c}").alias(c) for c in TIE_COLUMNS])
-        .alias("cur_order"), F.struct("received_at", "source_file").alias("first_order"), "line_count"))
+    placed = with_file_order(partials, files)
+    return merge_partials(placed.select("txn_id", "cur", F.col("file_order").alias("cur_order"),
+                                        F.col("file_order").alias("first_order"), "line_count"))
 
 
 def merge_state(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -114,11 +106,12 @@ def state_view(state: DataFrame) -> DataFrame:
     )
 
 
-def first_and_final_status(ordered: DataFrame) -> DataFrame:
+def first_and_final_status(per_file: DataFrame) -> DataFrame:
     """Per payment: status in its earliest and in its latest file."""
-    return ordered.groupBy("txn_id").agg(
-        F.min_by("status", "line_order").alias("first_status"),
-        F.max_by("status", "line_order").alias("final_status"),
+    order = F.struct("received_at", "source_file")
+    return per_file.groupBy("txn_id").agg(
+        F.min_by("status", order).alias("first_status"),
+        F.max_by("status", order).alias("final_status"),
     )
 
 

@@ -2,6 +2,6 @@
 WITH
 -- include: file_order
 SELECT f.status AS first_status, l.status AS final_status, count(*) AS txn_count
-FROM ranked f JOIN ranked l ON f.txn_id = l.txn_id AND l.rn_last = 1
-WHERE f.rn_first = 1
+FROM file_statuses f JOIN file_statuses l ON f.txn_id = l.txn_id AND l.nth_last = 1
+WHERE f.nth = 1
 GROUP BY 1, 2

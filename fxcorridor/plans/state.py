@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from fxcorridor.functions import SUCCESS, nan_to_null, parse_iso_timestamp
 from fxcorridor.operators import rates, state
 from fxcorridor.operators.corridors import corridor_lookup, match_corridors
-from fxcorridor.operators.joins import broadcast_if_small
 from fxcorridor.operators.lines import with_processed_time, with_weights
 from fxcorridor.operators.quality import normalized_status
 from fxcorridor.session import run_folder
@@ -34,8 +33,7 @@ DEFAULT_BATCH_DAYS: int | None = None
 
 def lines_of(payments: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the given files, each with its file's ``received_at``."""
-    f = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "received_at"))
-    return state.with_line_order(payments.join(f, "source_file"))
+    return state.with_file_order(payments, files).where(F.col("received_at").isNotNull())
 
 
 # --- payment_latest_state -------------------------------------------------
@@ -125,7 +123,7 @@ def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments counted by their first and final reported status."""
     t = load_tables(spark, data_dir)
     ordered = state.with_file_order(t.payments, t.extract_files)
-    return state.first_and_final_status(ordered).groupBy("first_status", "final_status").agg(
+    return state.first_and_final_status(state.file_statuses(ordered)).groupBy("first_status", "final_status").agg(
         F.count("*").alias("txn_count"))
 
 
@@ -134,10 +132,12 @@ def pending_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
     status and the hours between the pending file and the final file."""
     t = load_tables(spark, data_dir)
     ordered = state.with_file_order(t.payments, t.extract_files)
-    pending = F.col("status") == F.lit("Pending")
-    per_txn = ordered.groupBy("txn_id").agg(
-        F.min(F.when(pending, F.col("file_order"))).alias("pending_order"),
-        F.max_by(F.struct("status", "source_file", "received_at"), "line_order").alias("final"),
+    pending = F.coalesce(F.col("status") == F.lit("Pending"), F.lit(False))
+    per_file = ordered.groupBy("txn_id", "file_order").agg(F.min("status").alias("status"), F.bool_or(pending).alias("pending"))
+    final = F.struct("status", "file_order.source_file", "file_order.received_at")
+    per_txn = per_file.groupBy("txn_id").agg(
+        F.min(F.when(F.col("pending"), F.col("file_order"))).alias("pending_order"),
+        F.max_by(final, "file_order").alias("final"),
     )
     resolved = per_txn.where(
         F.col("pending_order").isNotNull()

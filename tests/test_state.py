@@ -1,5 +1,6 @@
 """Payment state merged batch by batch equals the state computed at once."""
 
+import datetime as dt
 import tempfile
 
 from fxcorridor.operators import state as state_ops
@@ -40,3 +41,26 @@ def test_status_history_in_batches_with_compaction_equals_at_once(spark):
         state.merge_status_history(spark, t.payments, t.extract_files, log, cutoff)
     expected = state.status_history_at_once(t.payments, t.extract_files).toPandas()
     assert_same_rows(state.current_history(log), expected)
+
+
+def test_lines_that_differ_within_a_file(spark):
+    """Made-up lines: within a file the first by value counts, null and NaN last;
+    statuses follow the smallest text of each file."""
+    nan = float("nan")
+    schema = ("txn_id long, source_file string, status string, dateprocessed string, s_fx string, r_fx string, "
+              "s_amount_s_fx double, client_fx_rate double, sender_id long, r_amount_r_fx double")
+    line = lambda txn, file, status, amount=1.0, rate=2.0: (txn, file, status, "d", "USD", "RWF", amount, rate, 1, 1.0)
+    lines = spark.createDataFrame([
+        line(1, "a", "Pending"), line(1, "b", None), line(1, "b", "success"), line(1, "b", "Success"),
+        line(2, "a", None), line(2, "a", "Pending", nan), line(2, "a", "Pending", 5.0), line(2, "a", "Pending", None),
+        line(3, "b", "Failed", 7.0, nan), line(3, "b", "Failed", 7.0, 3.0), line(3, "a", "Pending"), line(3, "a", "Failed"),
+        line(4, "a", None), line(4, "b", None, nan, nan)], schema)
+    files = spark.createDataFrame([("a", dt.datetime(2026, 1, 1)), ("b", dt.datetime(2026, 1, 2))],
+                                  "file_name string, received_at timestamp_ntz")
+    found = {r["txn_id"]: (r["source_file"], r["status"], r["s_amount_s_fx"], r["client_fx_rate"], r["first_file"], r["line_count"])
+             for r in state.latest_state_at_once(lines, files).collect()}
+    assert found == {1: ("b", "Success", 1.0, 2.0, "a", 4), 2: ("a", "Pending", 5.0, 2.0, "a", 4),
+                     3: ("b", "Failed", 7.0, 3.0, "a", 4), 4: ("b", None, None, None, "a", 2)}
+    per_file = state_ops.file_statuses(state_ops.with_file_order(lines, files))
+    statuses = {r["txn_id"]: (r["first_status"], r["final_status"]) for r in state_ops.first_and_final_status(per_file).collect()}
+    assert statuses == {1: ("Pending", "Success"), 2: ("Pending", "Pending"), 3: ("Failed", "Failed"), 4: (None, None)}
