@@ -18,7 +18,7 @@ from fxcorridor.plans.quality import read_quarantine
 from fxcorridor.session import run_folder
 from fxcorridor.sources.tables import MANIFEST_SCHEMA, PAYMENT_SCHEMA, load_tables, table_path
 from fxcorridor.streaming import jobs
-from fxcorridor.streaming.sinks import ChangeLog
+from fxcorridor.streaming.sinks import BatchTable, ChangeLog
 from fxcorridor.streaming.sources import parquet_stream
 
 
@@ -27,9 +27,8 @@ def _lines(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None
 
 
 def _run_keyed(spark: SparkSession, stream: jobs.KeyedStream, out: str) -> DataFrame:
-    log = ChangeLog(spark, f"{out}/table")
+    log = ChangeLog(spark, f"{out}/table", stream.keys)
     jobs.run_keyed(stream, log, f"{out}/checkpoint").awaitTermination()
-    log.compact(stream.keys)
     return jobs.current_table(spark, stream, log)
 
 
@@ -82,13 +81,15 @@ def streaming_file_arrival_monitor(spark: SparkSession, data_dir: str, out_dir:
 
 def streaming_late_line_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                lines_dir: str | None = None) -> DataFrame:
-    """Alerts for lines reaching a file two or more days after processing."""
-    t = load_tables(spark, data_dir)
+    """Alerts for lines reaching a file two or more days after processing, each
+    appended to the alert table once the line and its manifest row are both there."""
     lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
+    files = parquet_stream(spark, table_path(data_dir, "extract_files"), schema=MANIFEST_SCHEMA)
     out = out_dir or run_folder(spark, "streaming_late_line_alerts")
-    dated = jobs.dated_lines(lines)
-    jobs.run_files(dated, f"{out}/dated_lines", f"{out}/checkpoint").awaitTermination()
-    return jobs.late_line_alerts(spark.read.schema(dated.schema).parquet(f"{out}/dated_lines"), t.extract_files)
+    alerts = BatchTable(spark, f"{out}/alerts")
+    write = jobs.append_late_lines(alerts, lambda: load_tables(spark, data_dir).extract_files)
+    jobs.run_batches(jobs.late_line_batches(lines, files), write, f"{out}/checkpoint").awaitTermination()
+    return jobs.late_line_alerts(alerts)
 
 
 def streaming_quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,

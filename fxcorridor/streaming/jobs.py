@@ -7,13 +7,14 @@ watermark is set, because a line may arrive days after it was processed and
 must still update its own day or hour. Their state is bounded by the keys:
 days x corridors, hours x corridors, partners, sender-hours and, for the
 payment state, payments (for which a RocksDB state store is the right
-choice on a cluster). Row-level outputs (alerts, quarantine) are stateless
-and go to Parquet file sinks, which are exactly-once with a checkpoint.
+choice on a cluster). Alerts on late lines are appended to a table; lines whose
+manifest row is still missing wait beside them. The quarantine is stateless and
+goes to a Parquet file sink, which is exactly-once with a checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,10 @@ from fxcorridor.functions import SUCCESS, hour_start, parse_iso_timestamp, total
 from fxcorridor.operators import quality, rates, state
 from fxcorridor.operators.joins import broadcast_if_small
 from fxcorridor.operators.lines import kept_lines
-from fxcorridor.streaming.sinks import ChangeLog
+from fxcorridor.streaming.sinks import BatchTable, ChangeLog
 
 VELOCITY_LIMIT = 20
+LATE_LINE_ALERT = "txn_id long, source_file string, processed_date date, lag_days int"
 
 
 @dataclass(frozen=True)
@@ -118,15 +120,43 @@ def dated_lines(lines: DataFrame) -> DataFrame:
                         ).where(F.col("processed_date").isNotNull())
 
 
-def late_line_alerts(dated: DataFrame, files: DataFrame, min_lag_days: int = 2) -> DataFrame:
-    """Lines that reached a file ``min_lag_days`` or more after processing.
+def late_line_batches(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Dated lines, and the names of files whose manifest row arrives: either may
+    complete an alert, so either starts a micro-batch."""
+    return dated_lines(lines).unionByName(files.select(F.col("file_name").alias("source_file")), allowMissingColumns=True)
 
-    ``dated`` holds the lines streamed so far. A line whose manifest row has not
-    arrived yet raises its alert once it has.
-    """
-    manifest = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "extract_date"))
-    lagged = dated.join(manifest, "source_file").withColumn("lag_days", F.datediff("extract_date", "processed_date"))
-    return lagged.where(F.col("lag_days") >= min_lag_days).select("txn_id", "source_file", "processed_date", "lag_days")
+
+def append_late_lines(table: BatchTable, manifest: Callable[[], DataFrame], min_lag_days: int = 2):
+    """Writer of micro-batches that appends an alert for each line that reached a file
+    ``min_lag_days`` or more after processing. Lines of files that ``manifest`` lacks
+    are stored as ``waiting`` and looked at again with the next micro-batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            return
+        lines = batch.where(F.col("processed_date").isNotNull())
+        if batch_id > 0:
+            before = table.spark.read.schema(f"{LATE_LINE_ALERT}, waiting boolean").parquet(table.folder(batch_id - 1))
+            lines = lines.unionByName(before.where("waiting").select(*lines.columns))
+        files = broadcast_if_small(manifest().select(F.col("file_name").alias("source_file"), "extract_date"))
+        placed = lines.join(files, "source_file", "left").select(
+            "txn_id", "source_file", "processed_date", F.datediff("extract_date", "processed_date").alias("lag_days"))
+        table.write_batch(placed.withColumn("waiting", F.col("lag_days").isNull())
+                          .where(F.col("waiting") | (F.col("lag_days") >= min_lag_days)), batch_id)
+    return write
+
+
+def run_batches(frame: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Hand everything available now to ``write``, batch by batch."""
+    return (frame.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(availableNow=True).start())
+
+
+def late_line_alerts(table: BatchTable) -> DataFrame:
+    """All alerts appended so far."""
+    if not table.has(0):
+        return table.spark.createDataFrame([], LATE_LINE_ALERT)
+    stored = table.spark.read.schema(f"{LATE_LINE_ALERT}, waiting boolean")
+    return stored.parquet(f"{table.root}/batch-*").where("not waiting").drop("waiting")
 
 
 def routed_lines(lines: DataFrame) -> DataFrame:
@@ -138,7 +168,7 @@ def routed_lines(lines: DataFrame) -> DataFrame:
 
 def current_table(spark: SparkSession, stream: KeyedStream, log: ChangeLog) -> DataFrame:
     """The keyed result as stored so far (empty before the first batch)."""
-    current = log.current(stream.keys)
+    current = log.current()
     if current is None:
         return spark.createDataFrame([], stream.frame.schema)
     return current

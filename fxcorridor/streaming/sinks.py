@@ -1,18 +1,17 @@
-"""An exactly-once, append-only sink for keyed streaming results.
-
-A streaming aggregation in update mode emits, per micro-batch, the new value
-of every key it changed. ``ChangeLog`` stores each micro-batch's rows in a
-folder of its own and then appends ``(batch_id, folder)`` to a commit log.
-A micro-batch that is run again after a failure finds its id committed and
-writes nothing, so no change is lost or stored twice; an uncommitted folder
-of an interrupted attempt is never read. The current table is the row of the
-latest committed batch per key: one aggregation, distributed by key.
-
-A long-running stream would leave one folder per micro-batch, so the log is
-compacted from time to time: the current table is written as a snapshot
-that stands for every batch up to the newest one, and later reads start
-from the newest snapshot. Nothing is deleted; older folders simply stop
-being read.
+"""Exactly-once, append-only sinks for streams.
+
+``BatchTable`` stores the rows of each micro-batch in a folder that is named after
+the batch. They are written elsewhere first and the folder is then moved to its name,
+which is what commits the batch. A micro-batch that is run again after a failure finds
+its folder and writes nothing, so no row is lost or stored twice; what an interrupted
+attempt left is never read.
+
+``ChangeLog`` holds keyed results. A streaming aggregation in update mode emits, per
+micro-batch, the new value of every key it changed; the current table is the row of the
+latest batch per key. Every so many batches the current table is stored as a snapshot,
+also while the stream runs. Reads start from the newest snapshot, so neither a
+micro-batch nor a read costs more the longer a stream has run. Nothing is deleted; older
+folders simply stop being read.
 """
 
 from __future__ import annotations
@@ -24,84 +23,75 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMITS_SCHEMA = "batch_id long, folder string, is_snapshot boolean"
-
-# Batches after the newest snapshot that trigger compaction.
-COMPACT_AFTER_BATCHES = 50
+# Batches after the newest snapshot that make the next one due.
+SNAPSHOT_AFTER_BATCHES = 50
 
 
 @dataclass(frozen=True)
-class ChangeLog:
+class BatchTable:
     spark: SparkSession
     root: str
 
-    @property
-    def _commits_path(self) -> str:
-        return f"{self.root}/_commits"
+    def folder(self, batch_id: int, kind: str = "batch") -> str:
+        return f"{self.root}/{kind}-{batch_id:012d}"
 
-    def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_COMMITS_SCHEMA).parquet(self._commits_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], _COMMITS_SCHEMA)
-            raise
+    def _path(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _commit(self, batch_id: int, folder: str, is_snapshot: bool) -> None:
-        self.spark.createDataFrame([(batch_id, folder, is_snapshot)], _COMMITS_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(self._commits_path)
+    def has(self, batch_id: int, kind: str = "batch") -> bool:
+        path, system = self._path(self.folder(batch_id, kind))
+        return system.exists(path)
 
-    def is_committed(self, batch_id: int) -> bool:
-        done = self.commits().where(~F.coalesce(F.col("is_snapshot"), F.lit(False)))
-        return not done.where(F.col("batch_id") == batch_id).isEmpty()
+    def _store(self, rows: DataFrame, batch_id: int, kind: str = "batch") -> None:
+        written = f"{self.root}/_writing-{uuid.uuid4().hex}"
+        rows.write.parquet(written)
+        (source, system), (target, _) = self._path(written), self._path(self.folder(batch_id, kind))
+        if not system.rename(source, target):
+            raise OSError(f"cannot move {written} to {target}")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's rows once; a repeated batch id is skipped."""
-        if self.is_committed(batch_id):
-            return
-        folder = f"{self.root}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
-        rows.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(folder)
-        self._commit(batch_id, folder, False)
-
-    def _live(self) -> tuple[list[str], int]:
-        """Folders to read (the newest snapshot and the batches after it) and
-        the number of those batches: one small row per commit."""
-        rows = self.commits().collect()
-        snaps = [r for r in rows if r["is_snapshot"]]
-        base = max(snaps, key=lambda r: r["batch_id"]) if snaps else None
-        start = base["batch_id"] if base else -1
-        batches = {}
-        for r in rows:
-            if not r["is_snapshot"] and r["batch_id"] > start:
-                batches.setdefault(r["batch_id"], r["folder"])
-        folders = ([base["folder"]] if base else []) + [batches[b] for b in sorted(batches)]
-        return folders, len(batches)
-
-    def changes(self) -> DataFrame | None:
-        folders, _ = self._live()
-        if not folders:
-            return None
-        return self.spark.read.parquet(*folders)
+        """Store one micro-batch's rows once; a batch that is there is skipped."""
+        if not self.has(batch_id):
+            self._store(rows, batch_id)
+
 
-    def current(self, keys: Sequence[str]) -> DataFrame | None:
-        """Latest committed row per key, without the batch column."""
-        changes = self.changes()
-        if changes is None:
+@dataclass(frozen=True)
+class ChangeLog(BatchTable):
+    keys: Sequence[str]
+    snapshot_after: int = SNAPSHOT_AFTER_BATCHES
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        super().write_batch(rows.withColumn("_batch_id", F.lit(batch_id).cast("long")), batch_id)
+        if batch_id - self.newest_snapshot() >= self.snapshot_after:
+            self.take_snapshot()
+
+    def newest_snapshot(self) -> int:
+        """The last batch that a snapshot covers; -1 without one."""
+        path, system = self._path(f"{self.root}/snapshot-*")
+        return max((int(found.getPath().getName().rpartition("-")[2]) for found in system.globStatus(path)), default=-1)
+
+    def live_folders(self) -> tuple[list[str], int]:
+        """What a read needs, the newest snapshot and the batches after it, and the last batch."""
+        last = self.newest_snapshot()
+        folders = [self.folder(last, "snapshot")] if last >= 0 else []
+        while self.has(last + 1):  # batches are numbered without gaps
+            last += 1
+            folders.append(self.folder(last))
+        return folders, last
+
+    def current(self) -> DataFrame | None:
+        """Latest row per key, without the batch column; None before the first batch."""
+        folders, _ = self.live_folders()
+        if not folders:
             return None
-        values = [c for c in changes.columns if c not in keys and c != "_batch_id"]
-        latest = changes.groupBy(*keys).agg(
-            F.max_by(F.struct(*values), "_batch_id").alias("_row"))
-        return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-    def compact(self, keys: Sequence[str], min_batches: int = COMPACT_AFTER_BATCHES) -> bool:
-        """Write the current table as a snapshot when at least
-        ``min_batches`` batches follow the newest snapshot."""
-        folders, pending = self._live()
-        if pending < max(min_batches, 1):
-            return False
-        newest = self.commits().agg(F.max("batch_id")).first()[0]
-        current = self.current(keys)
-        folder = f"{self.root}/snapshot-{newest:012d}-{uuid.uuid4().hex}"
-        current.withColumn("_batch_id", F.lit(newest).cast("long")).write.mode("errorifexists").parquet(folder)
-        self._commit(newest, folder, True)
-        return True
+        changes = self.spark.read.parquet(*folders)
+        values = [c for c in changes.columns if c not in self.keys and c != "_batch_id"]
+        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch_id").alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def take_snapshot(self) -> None:
+        """Store the current table as a snapshot that stands for all batches so far."""
+        _, last = self.live_folders()
+        if last > self.newest_snapshot():
+            self._store(self.current().withColumn("_batch_id", F.lit(last).cast("long")), last, "snapshot")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fxcorridor.plans import quality, rates, state, streams
+from fxcorridor.plans.reference_sql import reference_sql
 from fxcorridor.sources.tables import load_tables
+from fxcorridor.streaming.sinks import ChangeLog
 from tests.conftest import sf_dir
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duck_result
 
 CHUNKS = 3
 
@@ -62,25 +64,40 @@ def test_manifest_rows_may_arrive_after_their_lines(spark, landing, job, batch,
     folder, land = landing
     land(CHUNKS)
     files = load_tables(spark, sf_dir("odd")).extract_files
-    for name, part in (("early", files.where("delivery_no = 2")), ("late", files)):
-        part.write.parquet(str(tmp_path / name / "extract_files.parquet"))
+    manifest = str(tmp_path / "tables" / "extract_files.parquet")
     run, out = getattr(streams, job), tempfile.mkdtemp(prefix=f"{job}-")
-    run(spark, str(tmp_path / "early"), out_dir=out, lines_dir=f"{folder}/*")
-    got = run(spark, str(tmp_path / "late"), out_dir=out, lines_dir=f"{folder}/*")
+    files.where("delivery_no = 2").write.parquet(manifest)
+    run(spark, str(tmp_path / "tables"), out_dir=out, lines_dir=f"{folder}/*")
+    files.where("delivery_no <> 2").write.mode("append").parquet(manifest)
+    got = run(spark, str(tmp_path / "tables"), out_dir=out, lines_dir=f"{folder}/*")
     expected = batch(spark, sf_dir("odd")) if batch else run(spark, sf_dir("odd"), lines_dir=f"{folder}/*")
     assert expected.count() > 0
     assert_same_rows(got, expected.toPandas())
 
 
-def test_compacted_change_log_reads_the_same(spark, landing):
-    from fxcorridor.streaming.sinks import ChangeLog
-
+def test_late_lines_raise_one_alert_each(spark, landing, tmp_path):
+    """Lines first, then manifest rows without new lines, then nothing new."""
     folder, land = landing
     land(CHUNKS)
-    out = tempfile.mkdtemp(prefix="compact-")
-    got = streams.streaming_daily_weighted_rate(spark, sf_dir("odd"), out_dir=out, lines_dir=f"{folder}/*")
-    before = got.toPandas()
-    log = ChangeLog(spark, f"{out}/table")
-    assert log.compact(("processed_date", "base_ccy", "quote_ccy"), min_batches=1)
-    assert_same_rows(log.current(("processed_date", "base_ccy", "quote_ccy")).select(*got.columns), before)
-    assert not log.compact(("processed_date", "base_ccy", "quote_ccy"), min_batches=1)
+    files = load_tables(spark, sf_dir("odd")).extract_files
+    out, manifest = str(tmp_path / "out"), tmp_path / "tables" / "extract_files.parquet"
+    run = lambda: streams.streaming_late_line_alerts(spark, str(tmp_path / "tables"), out_dir=out, lines_dir=f"{folder}/*")
+    files.where("delivery_no = 2").write.parquet(str(manifest))
+    few = run().count()
+    files.where("delivery_no <> 2").write.mode("append").parquet(str(manifest))
+    expected = duck_result(sf_dir("odd"), reference_sql("streaming_late_line_alerts"))
+    assert few < len(expected)
+    for _ in range(2):
+        assert_same_rows(run(), expected)
+
+
+def test_change_log_takes_snapshots_while_it_grows(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path / "log"), ("key",), snapshot_after=3)
+    assert log.current() is None
+    for batch in range(8):
+        rows = spark.createDataFrame([(batch % 3, batch), (9, batch)], "key int, value int")
+        for _ in range(2):  # a batch that is run again changes nothing
+            log.write_batch(rows, batch)
+        folders, last = log.live_folders()
+        assert last == batch and len(folders) <= 3
+    assert sorted(map(tuple, log.current().collect())) == [(0, 6), (1, 7), (2, 5), (9, 7)]
