@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxcorridor.llm.hashing import scramble, sliding_minimum, text_batches, window_hashes
@@ -26,26 +26,41 @@ GAP_COST = 0.1  # per word of either text between two seeds of a chain
 MISMATCH_COST = 3  # words that must agree to make up for one that differs
 MAX_GAP = 12  # words in a row that may differ within a passage
 
+# A seed that makes up one of so many parts of all seeds is a common one.
+COMMON_SEEDS = 10_000
+
+DOC = "struct<doc_id:long,text_key:long>"
 PASSAGE = "first_word long, n_words long, kept_doc_id long, kept_first_word long, n_equal long"
 
 
+def chosen_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least of each SEED_WINDOW consecutive windows of a text, or of all if there
+    are fewer. Text i has the windows from ``starts[i]`` to ``ends[i]``."""
+    mask = np.uint64((1 << int(len(hashes) + 1).bit_length()) - 1)
+    marks = scramble(hashes) & ~mask | np.arange(len(hashes), dtype=np.uint64)
+    chosen = [np.zeros(0, np.uint64)]
+    if len(marks) >= SEED_WINDOW:
+        reach = np.zeros(len(marks) + 1, np.int64)  # of windows from which SEED_WINDOW lie in the same text
+        long = ends - starts >= SEED_WINDOW
+        reach[starts[long]] += 1
+        np.subtract.at(reach, ends[long] - SEED_WINDOW + 1, 1)
+        chosen.append(sliding_minimum(marks, SEED_WINDOW)[np.cumsum(reach)[:len(marks) - SEED_WINDOW + 1] > 0])
+    short = (ends > starts) & (ends - starts < SEED_WINDOW)
+    chosen.append(np.array([marks[a:b].min() for a, b in zip(starts[short], ends[short])], np.uint64))
+    return np.unique((np.concatenate(chosen) & mask).astype(np.int64))
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Seeds of each text, with every place where they stand."""
     for rows, texts in text_batches(batches, 1):
         words, _, _, bounds = texts.words()
         windows = window_hashes(words, SEED_WORDS)
-        text = np.repeat(np.arange(len(rows)), np.diff(bounds))[:len(windows)]
-        whole = np.arange(len(windows)) + SEED_WORDS <= bounds[text + 1] if len(windows) else np.zeros(0, bool)
-        mask = np.uint64((1 << int(len(windows) + 1).bit_length()) - 1)
-        marks = np.where(whole, scramble(windows) & ~mask, ~mask) | np.arange(len(windows), dtype=np.uint64)
-        # Windows near the end of a text may look into the next one; that only adds seeds.
-        padded = np.r_[marks, np.full(SEED_WINDOW, np.iinfo(np.uint64).max, np.uint64)]
-        chosen = np.unique((sliding_minimum(padded, SEED_WINDOW)[:len(marks)] & mask).astype(np.int64)) if len(marks) else text
-        chosen = chosen[whole[chosen[chosen < len(marks)]]] if len(marks) else text
-        ends = np.searchsorted(text[chosen], np.arange(len(rows) + 1)).astype(np.int32)
+        chosen = chosen_windows(windows, bounds[:-1], np.maximum(bounds[1:] - SEED_WORDS + 1, bounds[:-1]))
+        text = np.searchsorted(bounds, chosen, side="right") - 1
+        ends = np.searchsorted(text, np.arange(len(rows) + 1)).astype(np.int32)
         pairs = pa.StructArray.from_arrays([pa.array(windows[chosen].view(np.int64)),
-                                            pa.array(chosen - bounds[text[chosen]])], ["seed", "place"])
-        yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(pa.array(ends), pairs)], ["doc_id", "seeds"])
+                                            pa.array(chosen - bounds[text])], ["seed", "place"])
+        yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(pa.array(ends), pairs)], ["doc", "seeds"])
 
 
 def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +69,7 @@ def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, _, _, bounds = texts.words()
         codes = (words >> np.uint64(48)).astype(np.uint16)
         yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(
-            [codes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], ["doc_id", "codes"])
+            [codes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], ["doc", "codes"])
 
 
 def seed_chains(places: np.ndarray) -> list[list[tuple[int, int]]]:
@@ -152,13 +167,15 @@ def common_passages(one: np.ndarray, other: np.ndarray, places: np.ndarray) -> l
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for doc_id, kept, places, one, other in zip(*(batch.column(k).to_pylist() for k in range(5))):
+        docs, kept, *values = batch.columns
+        kept_ids = kept.field("doc_id").to_pylist()
+        for k, (places, one, other) in enumerate(zip(*(column.to_pylist() for column in values))):
             seeds = np.array([(p["place"], p["kept_place"]) for p in places], np.int64)
             for start, length, kept_start, equal in common_passages(np.frombuffer(one, np.uint16), np.frombuffer(other, np.uint16), seeds):
-                out.append((doc_id, start, length, kept, kept_start, equal))
-        names = ["doc_id", "first_word", "n_words", "kept_doc_id", "kept_first_word", "n_equal"]
-        columns = list(zip(*out)) or [()] * len(names)
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+                out.append((k, start, length, kept_ids[k], kept_start, equal))
+        names = ["doc", "first_word", "n_words", "kept_doc_id", "kept_first_word", "n_equal"]
+        row, *columns = [pa.array(c, pa.int64()) for c in (zip(*out) if out else [()] * len(names))]
+        yield pa.RecordBatch.from_arrays([docs.take(row), *columns], names)
 
 
 def _long_runs(min_words: int):
@@ -169,47 +186,73 @@ def _long_runs(min_words: int):
             for passages in batch.column(1).to_pylist():
                 runs: list[list[dict]] = []
                 end = -1
-                for p in sorted(passages, key=lambda p: (p["first_word"], -p["n_words"], p["kept_doc_id"])):
+                for p in sorted(passages, key=lambda p: (p["first_word"], -p["n_words"], p["kept_doc_id"] or 0)):
                     if p["first_word"] > end or not runs:
                         runs.append([])
                     runs[-1].append(p)
                     end = max(end, p["first_word"] + p["n_words"])
                 kept.append([p for r in runs if max(p["first_word"] + p["n_words"] for p in r) - r[0]["first_word"] >= min_words
                              for p in r])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, batch.schema.field(1).type)], ["doc_id", "passages"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, batch.schema.field(1).type)], ["doc", "passages"])
     return run
 
 
+def _identified(documents: DataFrame) -> DataFrame:
+    """``doc``, which orders texts by doc_id and tells those that share one apart, and ``text``."""
+    return documents.select(_identity(), "text")
+
+
+def _identity() -> Column:
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")).alias("doc")
+
+
+def _links(seeds: DataFrame) -> DataFrame:
+    """Each seed of a later document with the first document that holds it.
+
+    Seeds that make up a ten-thousandth of all or more are looked up in a small table,
+    so no task gets all places of a common one."""
+    total = seeds.count()
+    shared = stored(seeds.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("kept"), F.max("doc").alias("last"), F.count("*").alias("places"))
+                    .filter("last > kept.doc").select("seed", F.col("kept.doc").alias("kept"), F.col("kept.place").alias("kept_place"), "places"),
+                    "shared_seeds")
+    common = F.col("places") >= max(1, total / COMMON_SEEDS)
+    frequent, others = shared.filter(common).drop("places"), shared.filter(~common).drop("places")
+    rare = seeds.join(F.broadcast(frequent.select("seed")), "seed", "left_anti").join(others.hint("shuffle_hash"), "seed")
+    return seeds.join(F.broadcast(frequent), "seed").unionByName(rare).filter("doc > kept")
+
+
+def _found(documents: DataFrame, min_words: int) -> DataFrame:
+    """Rows (doc, passages) for each document that has shared passages."""
+    texts = _identified(documents)
+    seeds = stored(texts.mapInArrow(_seeds, f"doc {DOC}, seeds array<struct<seed:long,place:long>>"), "seeds").select("doc", F.inline("seeds"))
+    pairs = stored(_links(seeds).groupBy("doc", "kept").agg(F.collect_set(F.struct("place", "kept_place")).alias("places")), "pairs")
+    involved = stored(pairs.select("doc").unionByName(pairs.select(F.col("kept").alias("doc"))).distinct(), "involved")
+    codes = stored(texts.join(small_side(involved), "doc", "left_semi")
+                   .mapInArrow(_word_codes, f"doc {DOC}, codes binary").dropDuplicates(["doc"]), "word_codes")
+    found = (pairs.join(codes, "doc").join(codes.toDF("kept", "kept_codes"), "kept")
+             .select("doc", "kept", "places", "codes", "kept_codes").mapInArrow(_passages, f"doc {DOC}, {PASSAGE}"))
+    fields = [F.col(part.split()[0]) for part in PASSAGE.split(", ")]
+    listed = found.groupBy("doc").agg(F.collect_list(F.struct(*fields)).alias("passages"))
+    listed_type = "array<struct<" + PASSAGE.replace(" long", ":long") + ">>"
+    return listed.mapInArrow(_long_runs(min_words), f"doc {DOC}, passages {listed_type}").filter("size(passages) > 0")
+
+
 def find_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``min_words`` words or more that a document with a smaller
     doc_id holds as well, word for word or with few changes.
 
-    Returns rows (doc_id, passages), one per document that has such passages.
+    Returns rows (doc_id, passages), one per text that has such passages.
     Each passage names its first word and length, the document that keeps the
-    text and the place there, and how many words are equal. Null and short texts
-    have none; rows that repeat a doc_id are not compared with each other.
+    text and the place there, and how many words are equal. A long passage can consist
+    of several that follow each other, each kept by another document. Null and short
+    texts have none; an empty table gives no rows. Repeated rows are one document.
+    Different texts may share a doc_id or lack one: they are told apart, and null
+    comes first.
     """
-    seeds = stored(documents.select("doc_id", "text").mapInArrow(
-        _seeds, "doc_id long, seeds array<struct<seed:long,place:long>>"), "seeds").select("doc_id", F.inline("seeds"))
-    shared = stored(seeds.groupBy("seed").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
-                    .filter("last > kept_doc_id").drop("last"), "shared_seeds")
-    placed = stored(seeds.join(shared.hint("shuffle_hash"), "seed"), "placed_seeds")
-    kept = placed.filter("doc_id = kept_doc_id").groupBy("seed").agg(F.min("place").alias("kept_place"))
-    pairs = stored(placed.filter("doc_id > kept_doc_id").join(kept, "seed").groupBy("doc_id", "kept_doc_id")
-                   .agg(F.collect_set(F.struct("place", "kept_place")).alias("places")), "pairs")
-    involved = stored(pairs.select("doc_id").unionByName(pairs.select(F.col("kept_doc_id").alias("doc_id"))).distinct(), "involved")
-    codes = stored(documents.select("doc_id", "text").join(small_side(involved), "doc_id", "left_semi")
-                   .mapInArrow(_word_codes, "doc_id long, codes binary").dropDuplicates(["doc_id"]), "word_codes")
-    found = (pairs.join(codes, "doc_id").join(codes.toDF("kept_doc_id", "kept_codes"), "kept_doc_id")
-             .select("doc_id", "kept_doc_id", "places", "codes", "kept_codes")
-             .mapInArrow(_passages, f"doc_id long, {PASSAGE}").filter("n_words >= 2 * " + str(SEED_WORDS)))
-    fields = [F.col(part.split()[0]) for part in PASSAGE.split(", ")]
-    listed = found.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("passages"))
-    listed_type = "array<struct<" + PASSAGE.replace(" long", ":long") + ">>"
-    return listed.mapInArrow(_long_runs(min_words), f"doc_id long, passages {listed_type}").filter("size(passages) > 0")
+    return _found(documents, min_words).select("doc.doc_id", "passages")
 
 
-def _without_passages(text: int):
+def _without_passages(text: int, names: list[str]):
     """Rows whose last column lists passages: without it, and with those words cut
     from column ``text``. Rows of which no word is left are dropped."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,16 +271,18 @@ def _without_passages(text: int):
                 out.append(b"".join([*pieces, data[at:end]]).decode() if left else None)
             cut = pa.array(out, rows.column(text).type)
             columns = [cut if k == text else rows.column(k) for k in range(rows.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays(columns, rows.schema.names[:-1]).filter(cut.is_valid())
+            yield pa.RecordBatch.from_arrays(columns, names).filter(cut.is_valid())
     return run
 
 
 def cut_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with each shared passage left only in the first document that
     holds it. Documents of which nothing remains are dropped."""
-    passages = stored(find_shared_passages(documents, min_words), "passages")
-    ids = passages.select(F.col("doc_id").alias("_id"), F.col("passages").alias("_passages"))
-    listed = documents.join(small_side(ids), F.col("doc_id") == F.col("_id")).drop("_id")
-    changed = listed.mapInArrow(_without_passages(documents.columns.index("text")), documents.schema)
-    return documents.join(small_side(passages.select("doc_id"), MAX_NARROW_ROWS), "doc_id", "left_anti").select(
-        *documents.columns).unionByName(changed)
+    passages = stored(_found(documents, min_words), "passages")
+    identity = F.struct(F.col("row.doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("row.text", F.lit(""))).alias("text_key"))
+    rows = documents.select(F.struct(*documents.columns).alias("row"))
+    listed = rows.join(small_side(passages), identity == F.col("doc")).select(
+        *[F.col(f"row.`{name}`").alias(f"_{k}") for k, name in enumerate(documents.columns)], "passages")
+    changed = listed.mapInArrow(_without_passages(documents.columns.index("text"), documents.columns), documents.schema)
+    others = rows.join(small_side(passages.select("doc"), MAX_NARROW_ROWS), identity == F.col("doc"), "left_anti")
+    return others.select("row.*").unionByName(changed)

@@ -155,20 +155,19 @@ def test_links_match_brute_force(documents, empty):
         sets.setdefault(doc_id, []).append(frozenset(tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))))
     flat = [(doc_id, s) for doc_id, own in sets.items() for s in own]
     links = [(doc_id, sum(len(s & t) >= 0.8 * len(s | t) for _, t in flat) - 1) for doc_id, s in flat]
-    found = similar_texts.similar_text_classes(documents, block_texts=2).collect()
+    found = similar_texts.similar_text_classes(documents).collect()
     assert sorted((r["doc_id"], r["n_links"]) for r in found) == sorted(links)
     assert {r["class_id"] for r in found if 20 <= r["doc_id"] < 26} == {20}
     assert similar_texts.similar_text_classes(empty).count() == 0
 
 
-@pytest.mark.parametrize("options", [{}, {"bucket_texts": 20}])
-def test_near_copies_made_of_common_passages_are_linked(spark, options):
+def test_near_copies_made_of_common_passages_are_linked(spark):
     rng = random.Random(4)
     passages = [[f"p{k}w{j}" for j in range(25)] for k in range(30)]
     texts = [[w for passage in rng.sample(passages, 8) for w in passage] for _ in range(3000)]
     texts += [[*text[:100], "changed", *text[101:]] for text in texts[:60]]
     rows = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string").repartition(8)
-    found = {r["doc_id"]: r["class_id"] for r in similar_texts.similar_text_classes(rows, **options).collect()}
+    found = {r["doc_id"]: r["class_id"] for r in similar_texts.similar_text_classes(rows).collect()}
     assert [k for k in range(60) if found[k] != found[3000 + k]] == []
 
 
@@ -181,6 +180,25 @@ def test_common_passage_is_cut_from_later_documents(documents, empty):
     assert shared_passages.cut_shared_passages(empty).count() == 0
 
 
+def test_shared_passages_do_not_depend_on_partitions(spark, documents):
+    clashing = documents.withColumns({"_id": F.lit("own"), "_passages": F.lit("column")})
+    found = [sorted(map(str, shared_passages.find_shared_passages(documents.repartition(n, "rank", "doc_id")).collect())) for n in (1, 7)]
+    assert found[0] and found[0] == found[1]
+    assert shared_passages.cut_shared_passages(clashing).columns == clashing.columns
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    """Made-up rows: two different texts of one doc_id, of which one repeats another document."""
+    word = (f"w{k}" for k in range(100_000))
+    texts = [" ".join(next(word) for _ in range(80)) for _ in range(3)]
+    rows = spark.createDataFrame([(1, texts[0]), (2, f"{texts[1]} new {texts[0]}"), (2, texts[2]), (None, texts[2]), (None, None)],
+                                 "doc_id long, text string")
+    cut = sorted(((r["doc_id"] or 0, r["text"] and len(r["text"].split())) for r in shared_passages.cut_shared_passages(rows).collect()),
+                 key=str)
+    assert cut == [(0, 80), (0, None), (1, 80), (2, 81)]
+    assert similar_texts.one_text_per_class(rows).count() == 4
+
+
 def test_each_of_several_common_passages_is_found(spark):
     word = (f"w{k}" for k in range(100_000))
     words = lambda n: [next(word) for _ in range(n)]
