@@ -1,17 +1,20 @@
 """Nearest neighbours by cosine with a vantage-point tree per shard.
 
-Vectors are spread over shards of bounded size. Each shard builds its own tree
-and answers blocks of queries; a window keeps the best answers over all shards.
-On unit vectors the Euclidean distance orders like the cosine and obeys the
-triangle inequality, which lets a search skip subtrees.
+Vectors go to the cell of their nearest pivot, and large cells are cut into shards of
+bounded size. Each query first searches its own cell. The distance of the worst
+neighbour found there then tells, by the triangle inequality, which other cells can hold
+a nearer one; all others are skipped as a whole. Within a shard the tree skips subtrees
+in the same way. On unit vectors the Euclidean distance orders like the cosine and obeys
+the triangle inequality.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -19,9 +22,10 @@ from pyspark.sql import functions as F
 from fxcorridor.llm.storage import stored
 
 SHARD_ROWS = 4096
-QUERY_BLOCK = 4096
+QUERY_BATCH = 1024  # searched together
+MOST_PIVOTS = 256
 LEAF_ROWS = 128
-# A subtree is skipped if this many times its least possible distance exceeds the
+# A cell or subtree is skipped if this many times its least possible distance exceeds the
 # distance of the worst neighbour kept. One gives exact results, more is faster.
 PRUNING = 1.1
 # Rounding error of a distance computed from a cosine near one.
@@ -69,10 +73,8 @@ def build_tree(units: np.ndarray, rows: np.ndarray | None = None, leaf_rows: int
 class Search:
     """The ``k`` nearest rows of each query found so far in one tree."""
 
-    def __init__(self, ids: np.ndarray, units: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                 k: int, pruning: float):
-        self.ids, self.units, self.query_ids, self.queries = ids, units, query_ids, queries
-        self.k, self.pruning = k, pruning
+    def __init__(self, ids: np.ndarray, units: np.ndarray, queries: np.ndarray, k: int, pruning: float):
+        self.ids, self.units, self.queries, self.k, self.pruning = ids, units, queries, k, pruning
         self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
@@ -95,7 +97,6 @@ class Search:
 
     def _compare(self, rows: np.ndarray, asking: np.ndarray) -> None:
         scores = cosines(self.queries[asking], self.units[rows])
-        scores[self.query_ids[asking][:, None] == self.ids[rows][None, :]] = -np.inf
         scores = np.hstack([self.scores[asking], scores])
         ids = np.hstack([self.found[asking], np.broadcast_to(self.ids[rows], (len(asking), len(rows)))])
         best = np.lexsort((ids, -scores), axis=1)[:, :self.k]
@@ -109,43 +110,126 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _nearest_cell(pivots: np.ndarray) -> Callable:
+    """Cell of each vector's nearest pivot, and the distance from it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                away = np.sqrt(np.maximum(0, 2 - 2 * unit_rows(_matrix(batch.column("vector"))) @ pivots.T))
+                cell = away.argmin(1)
+                yield batch.append_column("cell", pa.array(cell, pa.int32())).append_column("away", pa.array(away.min(1)))
+    return run
+
+
+def _other_cells(pivots: np.ndarray, reach: np.ndarray, pruning: float) -> Callable:
+    """The cells, besides its own, that may hold a nearer neighbour of each query.
+    ``reach`` has the least and the greatest distance from each pivot in its cell."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                away = np.sqrt(np.maximum(0, 2 - 2 * unit_rows(_matrix(batch.column("vector"))) @ pivots.T))
+                least = np.maximum(0, np.maximum(reach[:, 0] - away, away - reach[:, 1])) - SLACK
+                worst = batch.column("worst").to_numpy(zero_copy_only=False)
+                open_cells = pruning * least <= np.sqrt(np.maximum(0, 2 - 2 * worst))[:, None]
+                open_cells[np.arange(len(worst)), batch.column("cell").to_numpy()] = False
+                row, cell = np.nonzero(open_cells)
+                found = batch.select(["query", "vector"]).take(pa.array(row))
+                yield found.append_column("cell", pa.array(cell, pa.int32()))
+    return run
+
+
+def _search_shards(k: int, pruning: float) -> Callable:
+    """Answer the queries of each shard. Its vectors come first, then its queries."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, ids, units, tree = None, [], [], None
+        for batch in batches:
+            shards = list(zip(batch.column("cell").to_pylist(), batch.column("part").to_pylist(), batch.column("asks").to_pylist()))
+            cuts = [0, *(i for i in range(1, len(shards)) if shards[i] != shards[i - 1]), len(shards)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
+                    continue
+                *now, asks = shards[start]
+                if now != shard:
+                    shard, ids, units, tree = now, [], [], None
+                rows = batch.slice(start, end - start)
+                vectors, keys = unit_rows(_matrix(rows.column("vector"))), rows.column("id").to_numpy()
+                if not asks:
+                    ids.append(keys)
+                    units.append(vectors)
+                    continue
+                if not ids:
+                    continue
+                if tree is None:
+                    ids, units = [np.concatenate(ids)], [np.concatenate(units)]
+                    tree = build_tree(units[0])
+                for at in range(0, len(keys), QUERY_BATCH):
+                    asking = vectors[at:at + QUERY_BATCH]
+                    search = Search(ids[0], units[0], asking, k, pruning)
+                    search.visit(tree, np.arange(len(asking)))
+                    keep = np.isfinite(search.scores)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(keys[at:at + QUERY_BATCH], keep.sum(1))), pa.array(search.found[keep]),
+                         pa.array(search.scores[keep])], ["query", "id", "score"])
+    return run
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id",
                        vector_column: str = "embedding", pruning: float = PRUNING,
-                       shard_rows: int = SHARD_ROWS, query_block: int = QUERY_BLOCK) -> DataFrame:
+                       shard_rows: int = SHARD_ROWS, most_pivots: int = MOST_PIVOTS) -> DataFrame:
     """The ``k`` rows with the largest cosine to each query, without itself.
 
     Queries are the rows of ``vectors`` for which ``is_query`` holds; all rows
     are candidates. Returns query_id, rank (from 1), id and score, ties to the
     smaller id. ``pruning`` of one gives exact results; see PRUNING. Vectors
-    without a direction (see ``usable``) take no part. Vectors must have one
-    length. Repeated rows with a query's id are not its neighbours; other
-    repeated rows each count.
+    without a direction (see ``usable``) or id take no part. Vectors must have one
+    length. Repeated rows count once; an empty table has no neighbours.
     """
     rows = stored(vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"),
-                                 F.coalesce(is_query, F.lit(False)).alias("asks")).filter(usable(F.col("vector"))), "vectors")
-    count, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
-    shards, blocks = max(1, -(-count // shard_rows)), max(1, -(-asking // query_block))
-    shard = F.pmod(F.xxhash64("id", "vector"), F.lit(shards))
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
-    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    # Every shard meets every block of queries; a group holds one of each, so its size is bounded.
-    candidates = rows.select("id", "vector", F.lit(False).alias("asks"), shard.alias("shard")).withColumn("block", each(blocks))
-    queries = rows.filter("asks").select("id", "vector", "asks", block.alias("block")).withColumn("shard", each(shards))
-
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        asks = group["asks"].to_numpy(bool)
-        ids = group["id"].to_numpy(np.int64)
-        if not asks.any() or asks.all():
-            return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        units = unit_rows(np.stack(group["vector"].to_numpy()).astype(float))
-        found = Search(ids[~asks], units[~asks], ids[asks], units[asks], k, pruning)
-        found.visit(build_tree(units[~asks]), np.arange(int(asks.sum())))
-        keep = np.isfinite(found.scores)
-        return pd.DataFrame({"query_id": np.repeat(ids[asks], keep.sum(1)), "id": found.found[keep],
-                             "score": found.scores[keep]})
-
-    best = W.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
-    return (candidates.unionByName(queries).groupBy("shard", "block")
-            .applyInPandas(search, "query_id long, id long, score double")
-            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+                                 F.coalesce(is_query, F.lit(False)).alias("asks"))
+                  .filter(usable(F.col("vector")) & F.col("id").isNotNull()).withColumn("query", F.xxhash64("vector")), "vectors")
+    # Of equal vectors only the k + 1 with the least ids can be among the k nearest of
+    # any query, and equal queries are searched once.
+    least = W.partitionBy("query").orderBy("id")
+    candidates = (rows.select("query", "id", "vector").distinct().withColumn("turn", F.row_number().over(least))
+                  .filter(F.col("turn") <= k + 1).drop("turn"))
+    count = rows.count()
+    if not count:
+        return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("score"))
+    pivots = unit_rows(np.array([row["vector"] for row in candidates.select("query", "vector").distinct().orderBy("query")
+                                 .limit(max(1, min(most_pivots, count // shard_rows))).collect()]))
+    place = _nearest_cell(pivots)
+    placed = stored(candidates.mapInArrow(place, "query long, id long, vector array<double>, cell int, away double"), "placed_vectors")
+    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("parts"),
+                                       F.min("away").alias("low"), F.max("away").alias("high")).collect()
+    reach = np.full((len(pivots), 2), [np.inf, -np.inf])
+    for cell in cells:
+        reach[cell["cell"]] = cell["low"], cell["high"]
+    sizes = F.broadcast(rows.sparkSession.createDataFrame([(cell["cell"], cell["parts"]) for cell in cells], "cell int, parts int"))
+    shards = placed.join(sizes, "cell").select("cell", F.pmod(F.xxhash64("id", "query"), F.col("parts")).cast("int").alias("part"),
+                                               F.lit(False).alias("asks"), "id", "vector")
+
+    def search(queries: DataFrame, name: str) -> DataFrame:
+        """Best answers of (query, vector, cell) rows over all shards of these cells."""
+        asking = queries.join(sizes, "cell").select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                                                    F.lit(True).alias("asks"), F.col("query").alias("id"), "vector")
+        return stored(shards.unionByName(asking).repartition("cell", "part").sortWithinPartitions("cell", "part", "asks")
+                      .mapInArrow(_search_shards(k + 1, pruning), "query long, id long, score double"), name)
+
+    queries = stored(rows.filter("asks").select("query", "id", "vector").dropDuplicates(["query"])
+                     .mapInArrow(place, "query long, id long, vector array<double>, cell int, away double"), "queries")
+    near = search(queries, "own_cell")
+    order = W.partitionBy("query").orderBy(F.col("score").desc(), "id")
+    bounds = near.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") == k + 1).select("query", F.col("score").alias("worst"))
+    others = (queries.join(bounds, "query", "left").withColumn("worst", F.coalesce("worst", F.lit(-1.0)))
+              .mapInArrow(_other_cells(pivots, reach, pruning), "query long, vector array<double>, cell int"))
+    best = (near.unionByName(search(others, "other_cells")).withColumn("turn", F.row_number().over(order))
+            .filter(F.col("turn") <= k + 1))
+    answers = (rows.filter("asks").select(F.col("id").alias("query_id"), "query").distinct().join(best, "query")
+               .filter("id <> query_id"))
+    ranked = W.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
+    return (answers.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))

@@ -118,17 +118,37 @@ def test_packing_places_every_token(documents, empty):
     assert packing.pack_documents(empty, VOCABULARY).count() == 0
 
 
+def nearest_by_brute_force(vectors, queries, k=5):
+    units = {i: np.array(v) / np.linalg.norm(v) for i, v in vectors.items()}
+    return {q: [i for _, i in sorted((-round(float(units[q] @ u), 12), i) for i, u in units.items() if i != q)[:k]] for q in queries}
+
+
+def found_neighbours(rows):
+    found = {}
+    for row in sorted(rows, key=lambda r: r["rank"]):
+        found.setdefault(row["query_id"], []).append(row["id"])
+    return found
+
+
 def test_neighbours_are_the_nearest(spark):
     rng = np.random.default_rng(5)
     vectors = [v.tolist() for v in rng.normal(size=(300, 8))]
     vectors[7:12] = [None, [0.0] * 8, [float("nan"), *[1.0] * 7], vectors[0], vectors[0]]
-    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
-    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 10 == 0, pruning=1.0, shard_rows=100, query_block=12).collect()
-    usable = [k for k in range(300) if k not in (7, 8, 9)]
-    units = {k: np.array(vectors[k]) / np.linalg.norm(vectors[k]) for k in usable}
-    for query in (k for k in usable if k % 10 == 0):
-        best = sorted((-round(float(units[query] @ units[k]), 12), k) for k in usable if k != query)[:5]
-        assert [r["id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == [k for _, k in best]
+    vectors[200:230] = [vectors[20]] * 30
+    table = spark.createDataFrame([*enumerate(vectors), (20, vectors[20]), (30, vectors[30])], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 10 == 0, pruning=1.0, shard_rows=40)
+    usable = {k: v for k, v in enumerate(vectors) if k not in (7, 8, 9)}
+    assert found_neighbours(found.collect()) == nearest_by_brute_force(usable, [k for k in usable if k % 10 == 0])
+    assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_relaxed_search_over_several_cells_finds_most_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = {k: v.tolist() for k, v in enumerate(np.repeat(rng.normal(size=(40, 32)), 50, 0) + 0.4 * rng.normal(size=(2000, 32)))}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = found_neighbours(neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, shard_rows=100).collect())
+    expected = nearest_by_brute_force(vectors, range(0, 2000, 20))
+    assert sum(len(set(found[q]) & set(near)) for q, near in expected.items()) >= 0.9 * 5 * len(expected)
 
 
 def test_repeated_strings_match_brute_force(documents, empty):
