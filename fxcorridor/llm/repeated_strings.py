@@ -179,7 +179,7 @@ def remove_repeated_strings(documents: DataFrame, width: int = WIDTH) -> DataFra
     repeated = stored(each_core.groupBy("core").count().filter("count > 1").select("core"), "repeated_cores")
     listed = stored(each_core.join(repeated.hint("shuffle_hash"), "core").groupBy("key")
                     .agg(F.collect_set("core").alias("cores")), "texts_with_repeats")
-    suspects = stored(long_texts.join(small_side(listed), "key").select("key", "text", "cores", "doc_id"), "suspects")
+    suspects = stored(long_texts.join(small_side(listed, lists="cores"), "key").select("key", "text", "cores", "doc_id"), "suspects")
     units = stored(suspects.select("key", "text", "cores").mapInArrow(_repeated_phrases(width), UNITS), "phrases")
     found, unsettled = _settle(units)
     whole_texts = suspects.select("key", "text").dropDuplicates(["key"])

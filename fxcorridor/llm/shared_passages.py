@@ -281,7 +281,7 @@ def cut_shared_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     passages = stored(_found(documents, min_words), "passages")
     identity = F.struct(F.col("row.doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("row.text", F.lit(""))).alias("text_key"))
     rows = documents.select(F.struct(*documents.columns).alias("row"))
-    listed = rows.join(small_side(passages), identity == F.col("doc")).select(
+    listed = rows.join(small_side(passages, lists="passages"), identity == F.col("doc")).select(
         *[F.col(f"row.`{name}`").alias(f"_{k}") for k, name in enumerate(documents.columns)], "passages")
     changed = listed.mapInArrow(_without_passages(documents.columns.index("text"), documents.columns), documents.schema)
     others = rows.join(small_side(passages.select("doc"), MAX_NARROW_ROWS), identity == F.col("doc"), "left_anti")

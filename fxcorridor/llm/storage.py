@@ -32,6 +32,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_side(table: DataFrame, most_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A stored table, marked for broadcast if it has at most ``most_rows`` rows."""
-    return F.broadcast(table) if table.count() <= most_rows else table
+def small_side(table: DataFrame, most_rows: int = MAX_BROADCAST_ROWS, lists: str | None = None) -> DataFrame:
+    """A stored table, marked for broadcast if it has at most ``most_rows`` rows. Where
+    rows hold ``lists``, each of their items counts as a row as well."""
+    rows = table.agg(F.count("*") + F.coalesce(F.sum(F.size(lists)), F.lit(0))).first()[0] if lists else table.count()
+    return F.broadcast(table) if rows <= most_rows else table
