@@ -20,6 +20,7 @@ from fxcorridor.operators import rates
 from fxcorridor.operators.corridors import corridor_lookup, match_corridors
 from fxcorridor.operators.joins import broadcast_if_small
 from fxcorridor.operators.lines import kept_lines, oriented_rate, with_processed_time
+from fxcorridor.session import checkpointed
 from fxcorridor.sources.tables import load_tables
 
 # Relative accuracy asked of percentile_approx: rank error at most n / ACCURACY.
@@ -225,8 +226,8 @@ def rate_outlier_lines(spark: SparkSession, data_dir: str, tolerance: float = 0.
     """Kept lines whose oriented client rate strays more than ``tolerance``
     from their day's corridor weighted rate."""
     kept = _kept_dated(spark, data_dir)
-    daily = rates.daily_weighted_rate(kept).where(is_finite_positive("weighted_rate")).select(
-        *rates.DAILY_KEY, F.col("weighted_rate").alias("day_rate"))
+    daily = checkpointed(rates.daily_weighted_rate(kept).where(is_finite_positive("weighted_rate")).select(
+        *rates.DAILY_KEY, F.col("weighted_rate").alias("day_rate")))
     lines = kept.where(is_finite_positive("client_fx_rate")).withColumn("oriented_rate", oriented_rate())
     joined = lines.join(broadcast_if_small(daily), list(rates.DAILY_KEY))
     deviation = F.col("oriented_rate") / F.col("day_rate") - 1

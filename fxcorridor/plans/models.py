@@ -21,6 +21,7 @@ from fxcorridor.functions import SUCCESS, is_currency_code, is_finite_positive,
 from fxcorridor.operators import rates, state
 from fxcorridor.operators.joins import broadcast_if_small
 from fxcorridor.operators.lines import kept_lines, oriented_rate, with_processed_time
+from fxcorridor.session import checkpointed
 from fxcorridor.sources.tables import load_tables
 
 USD = "USD"
@@ -201,17 +202,17 @@ def rate_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     rate over the day's corridor weighted rate."""
     t = load_tables(spark, data_dir)
     kept = kept_lines(t.payments, t.corridors).where(F.col("processed_date").isNotNull())
-    daily = rates.daily_weighted_rate(kept).where(is_finite_positive("weighted_rate")).select(
-        *rates.DAILY_KEY, F.col("weighted_rate").alias("day_rate"))
+    daily = checkpointed(rates.daily_weighted_rate(kept).where(is_finite_positive("weighted_rate")).select(
+        *rates.DAILY_KEY, F.col("weighted_rate").alias("day_rate")))
     files = t.extract_files.select(F.col("file_name").alias("source_file"), "partner_code", "extract_date")
     lines = kept.where(is_finite_positive("client_fx_rate")).withColumn("oriented_rate", oriented_rate())
     joined = lines.join(broadcast_if_small(daily), list(rates.DAILY_KEY)).join(files, "source_file", "left")
     return joined.withColumn("log_dev", F.ln(F.col("oriented_rate") / F.col("day_rate")))
 
 
-def fit_rate_model(deviations: DataFrame) -> DataFrame:
-    """Per partner and corridor: median and scaled MAD of the log deviation."""
-    keys = ["partner_code", *rates.CORRIDOR]
+def fit_rate_model(deviations: DataFrame, keys: tuple[str, ...] = ("partner_code", *rates.CORRIDOR)) -> DataFrame:
+    """Per partner and corridor, or other ``keys``: median and scaled MAD of the log deviation."""
+    keys = list(keys)
     med = deviations.groupBy(*keys).agg(
         F.percentile_approx("log_dev", 0.5, QUANTILE_ACCURACY).alias("median_dev"),
         F.count("*").alias("train_lines"))
@@ -221,10 +222,15 @@ def fit_rate_model(deviations: DataFrame) -> DataFrame:
     return med.join(spread, keys).withColumn("scale", F.greatest(F.col("mad") * MAD_TO_SIGMA, F.lit(1e-4)))
 
 
-def score_lines(deviations: DataFrame, model: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    keys = ["partner_code", *rates.CORRIDOR]
-    scored = deviations.join(broadcast_if_small(model), keys, "left").withColumn(
-        "score", F.abs(F.col("log_dev") - F.col("median_dev")) / F.col("scale"))
+def score_lines(deviations: DataFrame, model: DataFrame, corridor_model: DataFrame,
+                threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Distance of each line's rate from what is normal for its partner and corridor, or
+    for the corridor alone where the partner had no lines there to learn from."""
+    fallback = corridor_model.select(*rates.CORRIDOR, F.col("median_dev").alias("corridor_dev"), F.col("scale").alias("corridor_scale"))
+    scored = (deviations.join(broadcast_if_small(model), ["partner_code", *rates.CORRIDOR], "left")
+              .join(broadcast_if_small(fallback), list(rates.CORRIDOR), "left")
+              .withColumn("score", F.abs(F.col("log_dev") - F.coalesce("median_dev", "corridor_dev"))
+                          / F.coalesce("scale", "corridor_scale")))
     return scored.select(
         "txn_id", "source_file", "partner_code", "processed_date", *rates.CORRIDOR, "oriented_rate",
         "day_rate", "score", F.coalesce(F.col("score") > threshold, F.lit(False)).alias("is_anomaly"))
@@ -238,11 +244,11 @@ def rate_anomaly_model(spark: SparkSession, data_dir: str, train_fraction: float
     files = load_tables(spark, data_dir).extract_files
     span = files.agg(F.min("extract_date").alias("lo"), F.max("extract_date").alias("hi")).first()
     if span is None or span["lo"] is None:
-        return score_lines(deviations, fit_rate_model(deviations))
+        return score_lines(deviations, fit_rate_model(deviations), fit_rate_model(deviations, rates.CORRIDOR))
     cut = span["lo"] + (span["hi"] - span["lo"]) * train_fraction
-    train = deviations.where(F.col("extract_date") <= F.lit(cut))
+    train = checkpointed(deviations.where(F.col("extract_date") <= F.lit(cut)).select("partner_code", *rates.CORRIDOR, "log_dev"))
     test = deviations.where(F.col("extract_date") > F.lit(cut))
-    return score_lines(test, fit_rate_model(train))
+    return score_lines(test, checkpointed(fit_rate_model(train)), checkpointed(fit_rate_model(train, rates.CORRIDOR)))
 
 
 # --- volume forecast -------------------------------------------------------------

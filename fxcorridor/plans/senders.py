@@ -28,6 +28,7 @@ from fxcorridor.functions import (
 from fxcorridor.operators import rates
 from fxcorridor.operators.joins import broadcast_if_small
 from fxcorridor.operators.lines import kept_lines, oriented_rate
+from fxcorridor.session import checkpointed
 from fxcorridor.sources.tables import load_tables
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -179,9 +180,9 @@ def daily_weighted_median_rate(spark: SparkSession, data_dir: str,
     kept = _kept_dated(spark, data_dir).where(
         is_finite_positive("weight") & is_finite_positive("client_fx_rate"))
     key = list(rates.DAILY_KEY)
-    per_rate = kept.groupBy(*key, oriented_rate().alias("rate")).agg(
+    per_rate = checkpointed(kept.groupBy(*key, oriented_rate().alias("rate")).agg(
         F.count("*").alias("n"), F.sum("weight").alias("w")).withColumn(
-        "bucket", F.floor(F.ln("rate") * buckets_per_log_unit))
+        "bucket", F.floor(F.ln("rate") * buckets_per_log_unit)))
     per_bucket = per_rate.groupBy(*key, "bucket").agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
     day = Window.partitionBy(*key)
     upto = day.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)

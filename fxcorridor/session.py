@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,3 +63,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def checkpointed(table: DataFrame) -> DataFrame:
+    """``table`` stored in the checkpoint folder, for tables that are read more than once."""
+    shared_root(table.sparkSession)
+    return table.checkpoint()

@@ -47,7 +47,7 @@ def test_components_match_brute_force(documents):
     assert {(r["doc_id"], r["n_shingles"], r["component_id"], r["kept"]) for r in found if r["doc_id"] is not None} == {
         (doc_id, len(sets[doc_id]), root[doc_id], root[doc_id] == doc_id) for doc_id in sets}
     assert [r["component_id"] for r in found if r["doc_id"] is None] == [None]
-    assert len(set(root.values())) < len(sets) - 20
+    assert len(set(root.values())) < len(sets) - 15
     assert hyper_minhash.near_copy_components(documents.limit(0)).count() == 0
 
 

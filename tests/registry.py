@@ -1,8 +1,13 @@
 """Named jobs of the library, for tests that run each against its reference SQL."""
 
-from fxcorridor.plans import deliveries, loads, markets, models, quality, rates, reports, screening, senders, state, streams, volumes
+from fxcorridor.plans import (audits, deliveries, loads, markets, models, quality, rates, releases, reports, screening, sender_sketches,
+                             senders, state, streams, volumes)
 
 JOBS = {
+    "payment_audit_sample": audits.payment_audit_sample,
+    "corridor_rate_change_attribution": audits.corridor_rate_change_attribution,
+    "verified_report_release": releases.verified_report_release,
+    "active_senders_by_window": sender_sketches.active_senders_by_window,
     "daily_weighted_rate": rates.daily_weighted_rate,
     "weighted_fx_report_run": reports.weighted_fx_report_run,
     "legacy_weighted_fx_report_run": reports.legacy_weighted_fx_report_run,

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxcorridor.functions import is_finite_positive, parse_iso_timestamp
-from fxcorridor.operators.lines import kept_lines, oriented_rate
-from fxcorridor.plans import markets
+from fxcorridor.operators.lines import kept_dated_lines, kept_lines, oriented_rate
+from fxcorridor.plans import markets, sender_sketches
+from fxcorridor.sources.partial_log import PartialStateLog
 from fxcorridor.sources.tables import load_tables
 from tests.conftest import sf_dir
 
@@ -87,3 +88,21 @@ def test_heavy_senders_within_bounds(spark, folder):
     for sender, approx in got.items():
         assert abs(approx - exact[sender]) <= 0.001 * n
     assert got
+
+
+def test_senders_of_any_window_come_from_stored_sketches(spark, tmp_path):
+    data, log = sf_dir("sf0.01"), PartialStateLog(spark, str(tmp_path / "sketches"))
+    t = load_tables(spark, data)
+    early = t.extract_files.where("extract_date < DATE'2026-02-01'")
+    assert sender_sketches.add_new_days(t.payments, early, t.corridors, log)
+    first = log.states().count()
+    assert sender_sketches.add_new_days(t.payments, t.extract_files, t.corridors, log)
+    assert not sender_sketches.add_new_days(t.payments, t.extract_files, t.corridors, log)
+    assert log.states().count() > first
+    found = {tuple(r)[:3]: r["approx_senders"] for r in sender_sketches.senders_between(log.states(), t.report_periods).collect()}
+    days = t.extract_files.select(F.col("file_name").alias("source_file"), "extract_date")
+    exact = (kept_dated_lines(t.payments, t.corridors).join(days, "source_file")
+             .join(t.report_periods, F.col("extract_date").between(F.col("start_date"), F.col("end_date")))
+             .groupBy("period_name", "base_ccy", "quote_ccy").agg(F.countDistinct("sender_id").alias("n")).collect())
+    assert len(found) == len(exact) > 20
+    assert all(abs(found[tuple(r)[:3]] - r["n"]) <= (2 if r["n"] < 40 else 0.05 * r["n"]) for r in exact)
