@@ -92,6 +92,22 @@ def streaming_late_line_alerts(spark: SparkSession, data_dir: str, out_dir: str
     return jobs.late_line_alerts(alerts)
 
 
+def streaming_overdue_payment_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                     lines_dir: str | None = None, limit_hours: int = jobs.PENDING_LIMIT_HOURS) -> DataFrame:
+    """Payments that stay pending too long, with the time they settled if they have.
+
+    Each micro-batch stores the whole alert table anew, as time alone makes payments
+    overdue, and lines read later can settle or withdraw an alert."""
+    lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
+    out = out_dir or run_folder(spark, "streaming_overdue_payment_alerts")
+    stream = jobs.status_facts_stream(lines)
+    log, alerts = ChangeLog(spark, f"{out}/table", stream.keys), BatchTable(spark, f"{out}/alerts")
+    overdue = lambda: jobs.overdue_payments(jobs.current_table(spark, stream, log), load_tables(spark, data_dir).extract_files, limit_hours)
+    jobs.run_keyed(stream, log, f"{out}/checkpoint", then=lambda batch: alerts.write_batch(overdue(), batch)).awaitTermination()
+    _, last = log.live_folders()
+    return spark.read.parquet(alerts.folder(last)) if last >= 0 else overdue()
+
+
 def streaming_quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                    lines_dir: str | None = None) -> DataFrame:
     """Route streamed lines to quarantine (with reasons) or clean, in one

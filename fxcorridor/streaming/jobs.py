@@ -28,6 +28,7 @@ from fxcorridor.operators.lines import kept_lines
 from fxcorridor.streaming.sinks import BatchTable, ChangeLog
 
 VELOCITY_LIMIT = 20
+PENDING_LIMIT_HOURS = 60
 LATE_LINE_ALERT = "txn_id long, source_file string, processed_date date, lag_days int"
 
 
@@ -40,12 +41,18 @@ class KeyedStream:
 
 
 def run_keyed(stream: KeyedStream, log: ChangeLog, checkpoint: str,
-              available_now: bool = True, trigger_seconds: int | None = None) -> StreamingQuery:
-    """Start ``stream`` in update mode, storing changed rows in ``log``."""
+              available_now: bool = True, trigger_seconds: int | None = None,
+              then: Callable[[int], None] = lambda batch_id: None) -> StreamingQuery:
+    """Start ``stream`` in update mode, storing changed rows in ``log``. After each
+    micro-batch ``then`` is called with its number; after a failure that may be again."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        log.write_batch(rows, batch_id)
+        then(batch_id)
+
     writer = (
         stream.frame.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda rows, batch_id: log.write_batch(rows, batch_id))
+        .foreachBatch(write)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{trigger_seconds or 60} seconds")
@@ -114,6 +121,28 @@ def velocity_stream(lines: DataFrame, limit: int = VELOCITY_LIMIT) -> KeyedStrea
     return KeyedStream(counts.where(F.col("payment_count") > limit), ("sender_id", "hour_start"))
 
 
+def status_facts_stream(lines: DataFrame) -> KeyedStream:
+    """Whether each payment was pending and whether it was settled in each file."""
+    status = quality.normalized_status("status")
+    is_one_of = lambda *names: F.coalesce(F.bool_or(status.isin(*names)), F.lit(False))
+    frame = lines.groupBy("txn_id", "source_file").agg(
+        is_one_of("pending").alias("pending"), is_one_of("success", "failed", "reversed").alias("settled"))
+    return KeyedStream(frame, ("txn_id", "source_file"))
+
+
+def overdue_payments(facts: DataFrame, files: DataFrame, limit_hours: int = PENDING_LIMIT_HOURS) -> DataFrame:
+    """Payments not settled within ``limit_hours`` after they were first reported pending,
+    as of the latest file that any line came from."""
+    arrived = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "received_at"))
+    placed = facts.join(arrived, "source_file")
+    now = placed.agg(F.max("received_at")).first()[0]
+    deadline = F.col("first.received_at") + F.make_dt_interval(hours=F.lit(limit_hours))
+    return (placed.groupBy("txn_id").agg(F.min(F.when(F.col("pending"), F.struct("received_at", "source_file"))).alias("first"),
+                                         F.min(F.when(F.col("settled"), F.col("received_at"))).alias("settled_at"))
+            .where((deadline < F.lit(now).cast("timestamp_ntz")) & (F.col("settled_at").isNull() | (F.col("settled_at") > deadline)))
+            .select("txn_id", F.col("first.source_file").alias("pending_file"), F.col("first.received_at").alias("pending_since"), "settled_at"))
+
+
 def dated_lines(lines: DataFrame) -> DataFrame:
     """Lines with a processing day, reduced to what a late-line alert needs."""
     return lines.select("txn_id", "source_file", F.to_date(parse_iso_timestamp("dateprocessed")).alias("processed_date")

@@ -4,6 +4,7 @@ from fxcorridor.plans import (audits, deliveries, loads, markets, models, qualit
                              senders, state, streams, volumes)
 
 JOBS = {
+    "streaming_overdue_payment_alerts": streams.streaming_overdue_payment_alerts,
     "payment_audit_sample": audits.payment_audit_sample,
     "corridor_rate_change_attribution": audits.corridor_rate_change_attribution,
     "verified_report_release": releases.verified_report_release,

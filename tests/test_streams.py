@@ -91,6 +91,21 @@ def test_late_lines_raise_one_alert_each(spark, landing, tmp_path):
         assert_same_rows(run(), expected)
 
 
+def test_overdue_alerts_follow_the_lines_read_so_far(spark, landing):
+    folder, land = landing
+    land(CHUNKS)
+    out, half = tempfile.mkdtemp(prefix="overdue-"), tempfile.mkdtemp(prefix="landing-half-")
+    lines = spark.read.parquet(f"{folder}/*")
+    run = lambda: streams.streaming_overdue_payment_alerts(spark, sf_dir("odd"), out_dir=out, lines_dir=f"{half}/*")
+    lines.where("txn_id % 3 > 0 OR status = 'Pending'").write.parquet(f"{half}/first")
+    early = run().where("settled_at IS NULL").count()
+    lines.where("txn_id % 3 = 0 AND status IS DISTINCT FROM 'Pending'").write.parquet(f"{half}/second")
+    expected = duck_result(sf_dir("odd"), reference_sql("streaming_overdue_payment_alerts"))
+    for _ in range(2):
+        assert_same_rows(run(), expected)
+    assert early > expected["settled_at"].isna().sum()
+
+
 def test_change_log_takes_snapshots_while_it_grows(spark, tmp_path):
     log = ChangeLog(spark, str(tmp_path / "log"), ("key",), snapshot_after=3)
     assert log.current() is None
