@@ -1,9 +1,10 @@
 """Named jobs of the library, for tests that run each against its reference SQL."""
 
 from fxcorridor.plans import (audits, deliveries, loads, markets, models, quality, rates, releases, reports, screening, sender_sketches,
-                             senders, state, streams, volumes)
+                             senders, state, streams, treasury, volumes)
 
 JOBS = {
+    "currency_value_at_risk_daily": treasury.currency_value_at_risk_daily,
     "streaming_overdue_payment_alerts": streams.streaming_overdue_payment_alerts,
     "payment_audit_sample": audits.payment_audit_sample,
     "corridor_rate_change_attribution": audits.corridor_rate_change_attribution,
