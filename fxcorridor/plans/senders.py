@@ -28,6 +28,7 @@ from fxcorridor.functions import (
 from fxcorridor.operators import rates
 from fxcorridor.operators.joins import broadcast_if_small
 from fxcorridor.operators.lines import kept_lines, oriented_rate
+from fxcorridor.operators.medians import weighted_medians
 from fxcorridor.session import checkpointed
 from fxcorridor.sources.tables import load_tables
 
@@ -183,29 +184,8 @@ def daily_weighted_median_rate(spark: SparkSession, data_dir: str,
     per_rate = checkpointed(kept.groupBy(*key, oriented_rate().alias("rate")).agg(
         F.count("*").alias("n"), F.sum("weight").alias("w")).withColumn(
         "bucket", F.floor(F.ln("rate") * buckets_per_log_unit)))
-    per_bucket = per_rate.groupBy(*key, "bucket").agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
-    day = Window.partitionBy(*key)
-    upto = day.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = day.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    running = per_bucket.select(
-        *key, "bucket", "n",
-        F.sum("w").over(upto).alias("cum_w"),
-        F.coalesce(F.sum("w").over(before), F.lit(0.0)).alias("before_w"),
-        F.sum("w").over(day).alias("total_weight"),
-        F.sum("n").over(day).alias("line_count"),
-    )
-    target = running.where(F.col("cum_w") >= F.col("total_weight") / 2).groupBy(*key).agg(
-        F.min_by(F.struct("bucket", "before_w", "total_weight", "line_count"), "bucket").alias("t")
-    ).select(*key, "t.*")
-    in_bucket = per_rate.join(broadcast_if_small(target), [*key, "bucket"])
-    cum = F.col("before_w") + F.sum("w").over(
-        day.orderBy("rate").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return in_bucket.withColumn("cum_w", cum).groupBy(*key).agg(
-        F.first("line_count").cast("bigint").alias("line_count"),
-        F.first("total_weight").alias("total_weight"),
-        F.coalesce(F.min(F.when(F.col("cum_w") >= F.col("total_weight") / 2, F.col("rate"))),
-                   F.max("rate")).alias("weighted_median"),
-    )
+    return weighted_medians(per_rate, key, "rate").select(
+        *key, "line_count", "total_weight", F.col("median").alias("weighted_median"))
 
 
 # --- retries of failed payments ------------------------------------------------------

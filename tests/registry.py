@@ -1,9 +1,11 @@
 """Named jobs of the library, for tests that run each against its reference SQL."""
 
-from fxcorridor.plans import (audits, deliveries, loads, markets, models, quality, rates, releases, reports, screening, sender_sketches,
+from fxcorridor.plans import (audits, deliveries, loads, markets, models, quality, rates, releases, repricing, reports, routes, screening, sender_sketches,
                              senders, state, streams, treasury, volumes)
 
 JOBS = {
+    "best_conversion_routes_daily": routes.best_conversion_routes_daily,
+    "partner_repricing_days": repricing.partner_repricing_days,
     "currency_value_at_risk_daily": treasury.currency_value_at_risk_daily,
     "streaming_overdue_payment_alerts": streams.streaming_overdue_payment_alerts,
     "payment_audit_sample": audits.payment_audit_sample,
