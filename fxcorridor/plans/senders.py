@@ -26,7 +26,6 @@ from fxcorridor.functions import (
     week_start,
 )
 from fxcorridor.operators import rates
-from fxcorridor.operators.joins import broadcast_if_small
 from fxcorridor.operators.lines import kept_lines, oriented_rate
 from fxcorridor.operators.medians import weighted_medians
 from fxcorridor.session import checkpointed

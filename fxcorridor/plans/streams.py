@@ -11,7 +11,6 @@ the saved progress, neither losing nor repeating input. Static inputs
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fxcorridor.operators import state
 from fxcorridor.plans.quality import read_quarantine

@@ -19,7 +19,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _COMMITS_SCHEMA = "seq long, kind string, folder string, files_folder string"
 
