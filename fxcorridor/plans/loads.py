@@ -9,12 +9,18 @@ run stopped before the record leaves an unrecorded folder that nothing reads,
 and the next run loads those files again into a new folder, so no file is
 lost or loaded twice.
 
+A file counts as loaded once its lines are there; one that is listed before its
+lines land is taken by a later run.
+
 ``daily_report_backfill`` recomputes the stored daily report for a range of
-processing days and stores a new version in which only those days changed.
+processing days and stores a new version in which only those days changed. It
+reads its lines from a curated table kept beside the report, so a backfill of
+one day costs the new files and that day's lines, not all lines ever received.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -24,9 +30,9 @@ from pyspark.sql import functions as F
 from fxcorridor.functions import nan_to_null
 from fxcorridor.operators import rates
 from fxcorridor.operators.joins import semi_join_files
-from fxcorridor.operators.lines import kept_lines
-from fxcorridor.session import run_folder
-from fxcorridor.sources.extracts import DateLike, arrival_cutoffs, as_date, newly_landed
+from fxcorridor.operators.lines import kept_lines, with_weights
+from fxcorridor.session import checkpointed, run_folder
+from fxcorridor.sources.extracts import DateLike, arrival_cutoffs, as_date, files_with_lines, newly_landed
 from fxcorridor.sources.tables import load_tables
 from fxcorridor.sources.versioned import VersionedTable
 
@@ -100,7 +106,9 @@ class CuratedTable:
         tag = f"{step:08d}-{uuid.uuid4().hex}"
         folder = f"{self.root}/data/step={tag}"
         files_folder = f"{self.root}/files/step={tag}"
-        lines.write.mode("errorifexists").partitionBy("processed_date").parquet(folder)
+        # Lines of one day go to few tasks, so that a day has few files; Spark splits large days.
+        lines.hint("rebalance", "processed_date").write.mode("errorifexists").partitionBy(
+            "processed_date").parquet(folder)
         files.select("file_name").write.mode("errorifexists").parquet(files_folder)
         self.spark.createDataFrame([(step, folder, files_folder)], _LOG_SCHEMA).coalesce(1).write.mode(
             "append").parquet(self._log_path)
@@ -129,7 +137,7 @@ def load_new_files(spark: SparkSession, data_dir: str, table: CuratedTable,
     for cutoff in arrival_cutoffs(t.extract_files, batch_days):
         if max_steps is not None and steps >= max_steps:
             break
-        files = newly_landed(t.extract_files, table.loaded_files(), cutoff).select("file_name").cache()
+        files = newly_landed(t.extract_files, table.loaded_files(), cutoff, t.payments).select("file_name").cache()
         n_files = files.count()
         if n_files:
             lines = semi_join_files(t.payments, files, known_rows=n_files)
@@ -150,30 +158,57 @@ def incremental_curated_load(spark: SparkSession, data_dir: str, out_dir: str |
 
 # --- daily report backfill ------------------------------------------------------
 
-def backfill_daily_report(spark: SparkSession, data_dir: str, table: VersionedTable,
-                          start: DateLike, end: DateLike) -> int:
-    """Replace the stored daily report's days in ``[start, end]`` with rows
-    recomputed from all current lines; other days are kept as stored."""
-    s, e = as_date(start), as_date(end)
-    in_range = F.col("processed_date").between(F.lit(s), F.lit(e))
-    t = load_tables(spark, data_dir)
-    fresh = rates.daily_weighted_rate(kept_lines(t.payments, t.corridors)).where(in_range)
+def load_unread_files(payments: DataFrame, corridors: DataFrame, table: CuratedTable) -> int:
+    """Load every file that has lines and is not loaded yet in one step, also files
+    that no manifest lists; returns how many there were."""
+    names, loaded = files_with_lines(payments), table.loaded_files()
+    new = checkpointed(names if loaded is None else names.join(loaded, "file_name", "left_anti"))
+    n_files = new.count()
+    if n_files:
+        lines = semi_join_files(payments, new, known_rows=n_files)
+        table.append(table.next_step(), curated_lines(lines, corridors), new)
+    return n_files
+
+
+def recompute_days(curated: DataFrame, table: VersionedTable, start: DateLike, end: DateLike) -> int:
+    """Store a new version of the daily report in which the days in ``[start, end]``
+    come from the ``curated`` lines; only the partitions of those days are read."""
+    in_range = F.col("processed_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
+    fresh = rates.daily_weighted_rate(with_weights(curated.where(in_range)))
     stored = table.read("daily")
     report = fresh if stored is None else stored.where(~in_range).unionByName(fresh)
     return table.write_version({"daily": report})
 
 
+def curated_beside(table: VersionedTable) -> CuratedTable:
+    """The curated lines that a stored daily report is computed from. They carry the
+    corridors configured when their file was loaded; after a change of the
+    configuration, start a report in a new folder."""
+    return CuratedTable(table.spark, f"{table.root}/_curated")
+
+
+def backfill_daily_report(spark: SparkSession, data_dir: str, table: VersionedTable,
+                          start: DateLike, end: DateLike) -> int:
+    """Replace the stored daily report's days in ``[start, end]`` with rows recomputed
+    from all lines received so far; other days are kept as stored."""
+    t, curated = load_tables(spark, data_dir), curated_beside(table)
+    load_unread_files(t.payments, t.corridors, curated)
+    return recompute_days(curated.read(), table, start, end)
+
+
 def daily_report_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill the stored daily report over the whole span of processing
     days, in two steps (the earlier half, then the rest), and return it."""
     t = load_tables(spark, data_dir)
     table = VersionedTable(spark, out_dir or run_folder(spark, "daily_report"))
-    days = kept_lines(t.payments, t.corridors).agg(
-        F.min("processed_date").alias("lo"), F.max("processed_date").alias("hi")).first()
-    if days is None or days["lo"] is None:
-        return rates.daily_weighted_rate(kept_lines(t.payments.limit(0), t.corridors))
+    curated = curated_beside(table)
+    load_unread_files(t.payments, t.corridors, curated)
+    lines = curated.read()
+    days = lines.agg(F.min("processed_date").alias("lo"), F.max("processed_date").alias("hi")).first()
+    if days["lo"] is None:
+        return rates.daily_weighted_rate(with_weights(lines))
     lo, hi = days["lo"], days["hi"]
     mid = lo + (hi - lo) / 2
-    backfill_daily_report(spark, data_dir, table, lo, mid)
-    backfill_daily_report(spark, data_dir, table, lo, hi)
+    recompute_days(lines, table, lo, mid)
+    recompute_days(lines, table, mid + dt.timedelta(days=1), hi)
     return table.read("daily")

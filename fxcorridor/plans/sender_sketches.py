@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fxcorridor.operators import rates
 from fxcorridor.operators.joins import broadcast_if_small
 from fxcorridor.operators.lines import kept_dated_lines
-from fxcorridor.session import run_folder
+from fxcorridor.session import checkpointed, run_folder
 from fxcorridor.sources.extracts import newly_landed
 from fxcorridor.sources.partial_log import PartialStateLog
 from fxcorridor.sources.tables import load_tables
@@ -30,7 +30,7 @@ def merge_sketches(stored: DataFrame, keys: tuple[str, ...] = SKETCH_KEY) -> Dat
 def add_new_days(payments: DataFrame, files: DataFrame, corridors: DataFrame, log: PartialStateLog) -> bool:
     """Store sketches for the files that landed since the last call; False if there are none."""
     latest = files.agg(F.max("received_at")).first()[0]
-    new = newly_landed(files, log.merged_files(), latest).select("file_name", "extract_date") if latest else files
+    new = checkpointed(newly_landed(files, log.merged_files(), latest, payments).select("file_name", "extract_date")) if latest else files
     if new.isEmpty():
         return False
     days = broadcast_if_small(new.withColumnRenamed("file_name", "source_file"))

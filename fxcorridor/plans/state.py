@@ -42,7 +42,7 @@ def merge_latest_state(spark: SparkSession, payments: DataFrame, files: DataFram
                        log: PartialStateLog, cutoff: dt.datetime) -> bool:
     """Merge the files landed by ``cutoff`` into the state table by
     appending their partial state; False when there was nothing new."""
-    new_files = newly_landed(files, log.merged_files(), cutoff).select("file_name", "received_at").cache()
+    new_files = newly_landed(files, log.merged_files(), cutoff, payments).select("file_name", "received_at").cache()
     if new_files.isEmpty():
         new_files.unpersist()
         return False
@@ -158,7 +158,7 @@ def merge_status_history(spark: SparkSession, payments: DataFrame, files: DataFr
                          log: PartialStateLog, cutoff: dt.datetime) -> bool:
     """Merge the files landed by ``cutoff`` into the status history by
     appending their per-file statuses; False when there was nothing new."""
-    new_files = newly_landed(files, log.merged_files(), cutoff).select("file_name", "received_at").cache()
+    new_files = newly_landed(files, log.merged_files(), cutoff, payments).select("file_name", "received_at").cache()
     if new_files.isEmpty():
         new_files.unpersist()
         return False
@@ -167,12 +167,10 @@ def merge_status_history(spark: SparkSession, payments: DataFrame, files: DataFr
     return True
 
 
-def version_starts(per_file: DataFrame) -> DataFrame:
-    """Only the per-file statuses that open a version. Dropping a file whose
-    status repeats the previous one changes no version, so this is the
-    compact form the history keeps as its base."""
-    return state.status_versions(per_file).select(
-        "txn_id", "source_file", F.col("valid_from").alias("received_at"), "status")
+def whole_history(per_file: DataFrame) -> DataFrame:
+    """The base that the stored history is folded into: every file's status. One that only
+    repeats the status before it counts too, as a file merged later may come between them."""
+    return per_file
 
 
 def current_history(log: PartialStateLog) -> DataFrame | None:
@@ -188,14 +186,14 @@ def payment_status_history(spark: SparkSession, data_dir: str, batch_days: int |
     """Versioned status history per payment, merged file batch by file batch.
 
     Each batch appends its per-file statuses; the history read back opens a
-    version at every change and closes the previous one, and the stored rows
-    are folded now and then into the version starts alone.
+    version at every change and closes the previous one. Files may be merged in
+    any order.
     """
     t = load_tables(spark, data_dir)
     log = PartialStateLog(spark, table_dir or run_folder(spark, "payment_status_history"))
     for cutoff in arrival_cutoffs(t.extract_files, batch_days):
         merge_status_history(spark, t.payments, t.extract_files, log, cutoff)
-    log.compact(version_starts)
+    log.compact(whole_history)
     history = current_history(log)
     if history is None:
         return status_history_at_once(t.payments.limit(0), t.extract_files)

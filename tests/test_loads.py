@@ -44,6 +44,19 @@ def test_backfill_replaces_only_its_days(spark):
     assert_same_rows(table.read("daily"), daily.toPandas())
 
 
+def test_backfill_of_a_day_reads_that_day_only(spark):
+    data = sf_dir("sf0.01")
+    t, table = load_tables(spark, data), VersionedTable(spark, tempfile.mkdtemp(prefix="daily-report-"))
+    curated = loads.curated_beside(table)
+    assert loads.load_unread_files(t.payments, t.corridors, curated) == t.extract_files.count()
+    assert loads.load_unread_files(t.payments, t.corridors, curated) == 0
+    day = curated.read().where(F.col("processed_date") == "2026-01-05")
+    read = {r["f"].rpartition("/")[0].rpartition("/")[2] for r in day.select(F.input_file_name().alias("f")).distinct().collect()}
+    assert read == {"processed_date=2026-01-05"}
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "2026-01-05" not in plan.partition("DataFilters:")[2].partition("Format:")[0]
+
+
 def _fold(text):
     return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
 
@@ -81,8 +94,16 @@ def test_screening_laws(spark):
             (4, "f", "ÉCOLE fees"), (5, "f", "invoice#12"), (6, "f", "pre-invoice"), (7, "f", "reinvoice")]
     memos = spark.createDataFrame(rows, "txn_id long, source_file string, narration string")
     folded = memos.select("txn_id", screening.matched_terms(
-        screening.folded("narration"), screening.DEFAULT_TERMS).alias("m"))
+        screening.folded_memo(F.col("narration")), screening.DEFAULT_TERMS).alias("m"))
     got = {r["txn_id"]: r["m"] for r in folded.collect()}
     assert got[1] == ["loan"] and got[2] == []
     assert got[3] == ["bulk payout"] and got[4] == ["école"]
     assert got[5] == ["invoice"] and got[6] == ["invoice"] and got[7] == []
+
+
+def test_memos_fold_alike_in_and_outside_python(spark):
+    # Made-up memos for the test.
+    texts = ["", "  A\tB \n", "x\x1c\x1f Y\x0b\x0cz", "\x00 a", "ﬁn STRASSE Straße", "a\u00a0 b", None, "line\r\nTWO"]
+    memos = spark.createDataFrame([(t,) for t in texts], "memo string")
+    got = memos.select("memo", screening.folded_memo(F.col("memo")).alias("folded")).collect()
+    assert [r["folded"] for r in got] == [None if r["memo"] is None else screening.fold_text(r["memo"]) for r in got]

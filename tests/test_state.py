@@ -36,13 +36,29 @@ def test_status_history_in_batches_with_compaction_equals_at_once(spark):
     cutoffs = arrival_cutoffs(t.extract_files, 7)
     for cutoff in cutoffs[:4]:
         state.merge_status_history(spark, t.payments, t.extract_files, log, cutoff)
-    assert log.compact(state.version_starts, min_partials=1)
+    assert log.compact(state.whole_history, min_partials=1)
     for cutoff in cutoffs:
         state.merge_status_history(spark, t.payments, t.extract_files, log, cutoff)
     expected = state.status_history_at_once(t.payments, t.extract_files).toPandas()
     assert_same_rows(state.current_history(log), expected)
 
 
+def test_status_history_takes_files_in_any_order(spark):
+    """Made-up lines: the file in the middle is merged last, after the others were folded together."""
+    lines = spark.createDataFrame([(1, "a", "Pending"), (1, "b", "Failed"), (1, "c", "Pending")],
+                                  "txn_id long, source_file string, status string")
+    files = spark.createDataFrame([(name, dt.datetime(2026, 1, day)) for day, name in enumerate("abcd", 1)],
+                                  "file_name string, received_at timestamp_ntz")
+    log = PartialStateLog(spark, tempfile.mkdtemp(prefix="history-log-"))
+    merge = lambda payments: state.merge_status_history(spark, payments, files, log, dt.datetime(2026, 1, 9))
+    assert merge(lines.where("source_file <> 'b'"))
+    assert log.compact(state.whole_history, min_partials=1)
+    # The manifest listed b and d before their lines were there.
+    assert merge(lines) and not merge(lines)
+    found = [(r["status"], r["valid_from"].day, r["is_current"]) for r in state.current_history(log).orderBy("valid_from").collect()]
+    assert found == [("Pending", 1, False), ("Failed", 2, False), ("Pending", 3, True)]
+
+
 def test_lines_that_differ_within_a_file(spark):
     """Made-up lines: within a file the first by value counts, null and NaN last;
     statuses follow the smallest text of each file."""
