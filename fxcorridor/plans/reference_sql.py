@@ -20,6 +20,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 # and a backfill over every day stores the daily report itself.
 SAME_AS = {
     "streaming_daily_weighted_rate": "daily_weighted_rate",
+    "streaming_daily_weighted_rate_deduplicated": "daily_weighted_rate_deduplicated",
     "streaming_latest_state": "payment_latest_state",
     "streaming_quarantine_bad_lines": "quarantine_bad_lines",
     "daily_report_backfill": "daily_weighted_rate",

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxcorridor.operators import state
+from fxcorridor.operators import rates, state
+from fxcorridor.operators.lines import kept_lines
 from fxcorridor.plans.quality import read_quarantine
 from fxcorridor.session import run_folder
 from fxcorridor.sources.tables import MANIFEST_SCHEMA, PAYMENT_SCHEMA, load_tables, table_path
-from fxcorridor.streaming import jobs
+from fxcorridor.streaming import jobs, replacements
 from fxcorridor.streaming.sinks import BatchTable, ChangeLog
 from fxcorridor.streaming.sources import parquet_stream
 
@@ -43,6 +44,22 @@ def streaming_daily_weighted_rate(spark: SparkSession, data_dir: str, out_dir: s
     return _run_keyed(spark, jobs.daily_rate_stream(lines, t.corridors), out)
 
 
+def streaming_daily_weighted_rate_deduplicated(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                               lines_dir: str | None = None) -> DataFrame:
+    """Daily weighted rate with each payment counted once, by its line in the latest
+    file; a newer line takes out what the older one added."""
+    t = load_tables(spark, data_dir)
+    lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
+    out = out_dir or run_folder(spark, "streaming_daily_weighted_rate_deduplicated")
+    log = ChangeLog(spark, f"{out}/table", rates.DAILY_KEY)
+    changes = replacements.replacements(replacements.placed_lines(lines, t.extract_files, t.corridors))
+    jobs.run_batches(changes, replacements.add_changes(log), f"{out}/checkpoint", "update").awaitTermination()
+    totals = log.current()
+    if totals is None:
+        return rates.daily_weighted_rate(kept_lines(t.payments.limit(0), t.corridors))
+    return replacements.reported_rates(totals)
+
+
 def streaming_hourly_corridor_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                      lines_dir: str | None = None) -> DataFrame:
     """Kept-line count and send volume per processing hour and corridor."""

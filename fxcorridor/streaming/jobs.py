@@ -174,9 +174,10 @@ def append_late_lines(table: BatchTable, manifest: Callable[[], DataFrame], min_
     return write
 
 
-def run_batches(frame: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+def run_batches(frame: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                output_mode: str = "append") -> StreamingQuery:
     """Hand everything available now to ``write``, batch by batch."""
-    return (frame.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (frame.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
             .trigger(availableNow=True).start())
 
 

@@ -79,6 +79,7 @@ JOBS = {
     "rate_outlier_lines": markets.rate_outlier_lines,
     "inverted_rate_quotes": markets.inverted_rate_quotes,
     "streaming_daily_weighted_rate": streams.streaming_daily_weighted_rate,
+    "streaming_daily_weighted_rate_deduplicated": streams.streaming_daily_weighted_rate_deduplicated,
     "streaming_hourly_corridor_volume": streams.streaming_hourly_corridor_volume,
     "streaming_latest_state": streams.streaming_latest_state,
     "streaming_sender_velocity_alerts": streams.streaming_sender_velocity_alerts,

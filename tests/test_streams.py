@@ -1,16 +1,20 @@
 """Streaming jobs: a stream stopped and restarted from its saved progress
 ends with the same table as the batch job over all lines."""
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fxcorridor.operators.rates import DAILY_KEY
 from fxcorridor.plans import quality, rates, state, streams
 from fxcorridor.plans.reference_sql import reference_sql
 from fxcorridor.sources.tables import load_tables
+from fxcorridor.streaming import jobs, replacements
 from fxcorridor.streaming.sinks import ChangeLog
+from fxcorridor.streaming.sources import parquet_stream
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck_result
 
@@ -39,6 +43,7 @@ def landing(spark):
 
 @pytest.mark.parametrize("job,batch", [
     ("streaming_daily_weighted_rate", rates.daily_weighted_rate),
+    ("streaming_daily_weighted_rate_deduplicated", state.daily_weighted_rate_deduplicated),
     ("streaming_latest_state", state.payment_latest_state),
     ("streaming_quarantine_bad_lines", quality.quarantine_bad_lines),
 ])
@@ -116,3 +121,28 @@ def test_change_log_takes_snapshots_while_it_grows(spark, tmp_path):
         folders, last = log.live_folders()
         assert last == batch and len(folders) <= 3
     assert sorted(map(tuple, log.current().collect())) == [(0, 6), (1, 7), (2, 5), (9, 7)]
+
+
+def test_newer_lines_take_out_what_older_ones_added(spark, tmp_path):
+    """Made-up lines whose files arrive in any order, with a zero rate and a settled failure."""
+    line = lambda txn, file, status, day, amount, rate, pair=("USD", "RWF"): (
+        txn, file, status, f"2026-01-0{day} 10:00:00", *pair, amount, rate)
+    batches = [
+        [line(1, "b", "Success", 1, 100.0, 10.0), line(2, "a", "Success", 1, 0.1, 3.0), line(3, "a", "Success", 1, 5.0, 0.0, ("RWF", "USD"))],
+        [line(1, "a", "Success", 2, 7.0, 7.0), line(2, "b", "Success", 1, 0.2, 3.0), line(3, "b", "Failed", 1, 5.0, 0.0, ("RWF", "USD"))],
+        [line(1, "c", "Failed", 1, 100.0, 10.0), line(2, "b", "Success", 1, 0.2, 3.0)],
+        [line(2, "c", "Success", 3, None, 3.0)],
+    ]
+    files = spark.createDataFrame([(name, dt.datetime(2026, 1, day)) for day, name in enumerate("abc", 1)],
+                                  "file_name string, received_at timestamp_ntz")
+    corridors = spark.createDataFrame([(1, "USD", "RWF")], "corridor_seq int, base_ccy string, quote_ccy string")
+    schema = ("txn_id long, source_file string, status string, dateprocessed string, s_fx string, r_fx string, "
+              "s_amount_s_fx double, client_fx_rate double")
+    log, found = ChangeLog(spark, str(tmp_path / "table"), DAILY_KEY), []
+    for batch in batches:
+        spark.createDataFrame(batch, schema).write.mode("append").parquet(str(tmp_path / "lines"))
+        lines = replacements.placed_lines(parquet_stream(spark, str(tmp_path / "lines"), schema=schema), files, corridors)
+        jobs.run_batches(replacements.replacements(lines), replacements.add_changes(log), str(tmp_path / "progress"), "update").awaitTermination()
+        rows = replacements.reported_rates(log.current()).orderBy("processed_date").collect()
+        found.append([(r["processed_date"].day, r["send_volume"], r["weighted_amount"]) for r in rows])
+    assert found == [[(1, 105.1, float("inf"))], [(1, 100.2, 1000.6)], [(1, 0.2, 0.6)], [(3, 0.0, 0.0)]]
