@@ -51,9 +51,9 @@ def streaming_daily_weighted_rate_deduplicated(spark: SparkSession, data_dir: st
     t = load_tables(spark, data_dir)
     lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
     out = out_dir or run_folder(spark, "streaming_daily_weighted_rate_deduplicated")
-    log = ChangeLog(spark, f"{out}/table", rates.DAILY_KEY)
-    changes = replacements.replacements(replacements.placed_lines(lines, t.extract_files, t.corridors))
-    jobs.run_batches(changes, replacements.add_changes(log), f"{out}/checkpoint", "update").awaitTermination()
+    held, log = ChangeLog(spark, f"{out}/lines", ("txn_id",)), ChangeLog(spark, f"{out}/table", rates.DAILY_KEY)
+    write = replacements.replace_lines(held, log, lambda: load_tables(spark, data_dir).extract_files, t.corridors)
+    jobs.run_batches(lines, write, f"{out}/checkpoint").awaitTermination()
     totals = log.current()
     if totals is None:
         return rates.daily_weighted_rate(kept_lines(t.payments.limit(0), t.corridors))

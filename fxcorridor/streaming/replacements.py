@@ -1,88 +1,48 @@
 """A daily report over current lines, corrected as newer lines replace older ones.
 
 A payment counts once, by its line in the latest file. When a newer line arrives, what
-the older one added to its day and corridor has to be taken out again. The stream keeps
-the current line of each payment in keyed state, so a micro-batch reads only new lines
-and the state of the payments they belong to. It emits a share to take out and a share
-to add, and stores new totals for the days and corridors that changed.
+the older one added to its day and corridor has to be taken out again. Each micro-batch
+looks up the stored lines of the payments it holds, takes their shares out, adds the
+shares of the lines that count now, and stores new totals for those days and corridors.
+Only the lines of these payments leave the scan of the stored ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fxcorridor.functions import SUCCESS, nan_to_null
+from fxcorridor.functions import nan_to_null
 from fxcorridor.functions.expressions import POS_INF
-from fxcorridor.operators import rates
-from fxcorridor.operators.corridors import corridor_lookup, match_corridors
+from fxcorridor.operators import rates, state
 from fxcorridor.operators.joins import broadcast_if_small
-from fxcorridor.operators.lines import with_processed_time, with_weights
+from fxcorridor.operators.lines import kept_dated_lines
+from fxcorridor.session import checkpointed
 from fxcorridor.streaming.sinks import ChangeLog
 
-# The latest file counts, and within it the first line by these values, missing ones last.
-_FILE = "received_at string, source_file string"
-_VALUES = "status string, dateprocessed string, s_fx string, r_fx string, s_amount_s_fx double, client_fx_rate double"
-# What the line adds to its day and corridor; all null for a line that the report leaves out.
-_SHARE = "processed_date string, base_ccy string, quote_ccy string, weight double, term double"
-LINE_SCHEMA = f"{_FILE}, {_VALUES}, {_SHARE}"
-LINE_COLUMNS = tuple(part.split()[0] for part in LINE_SCHEMA.split(", "))
-CHANGE_SCHEMA = f"sign int, {_SHARE}"
+# What is stored of a payment's current line.
+LINE_COLUMNS = ("received_at", "source_file", *state.TIE_COLUMNS)
 
 # Finite amounts are added as decimals, so that taking one out leaves the sum as it was before.
 AMOUNT = "decimal(38,10)"
 
 
-def placed_lines(lines: DataFrame, files: DataFrame, corridors: DataFrame) -> DataFrame:
-    """Lines with the arrival of their file and what they would add to the report. A line
-    whose file the manifest lacks stops the stream; started again, it reads that line again."""
+def placed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines with the arrival of their file. A line whose file the manifest lacks stops
+    the stream; started again, it reads that line again."""
     arrived = broadcast_if_small(files.select(F.col("file_name").alias("source_file"), "received_at"))
-    placed = with_weights(with_processed_time(match_corridors(lines, corridor_lookup(corridors), "left")))
-    reported = F.coalesce(F.col("status") == SUCCESS, F.lit(False)) & F.col("base_ccy").isNotNull() & F.col("processed_date").isNotNull()
     unlisted = F.raise_error(F.concat(F.lit("the manifest lacks the file "), F.col("source_file")))
-    share = {name: F.when(reported, F.col(name)) for name in ("processed_date", *rates.CORRIDOR, "weight", "term")}
-    return placed.join(arrived, "source_file", "left").withColumns(share).select(
-        "txn_id", F.coalesce(F.col("received_at").cast("string"), unlisted.cast("string")).alias("received_at"),
-        *[F.col(name).cast("string") if name == "processed_date" else F.col(name) for name in LINE_COLUMNS[1:]])
-
-
-def comes_before(line: tuple, other: tuple) -> bool:
-    """Whether ``line`` counts rather than ``other``, both in the order of ``LINE_COLUMNS``."""
-    if line[:2] != other[:2]:
-        return line[:2] > other[:2]
-    order = lambda values: [(value is None, value) for value in values]
-    for left, right in zip(order(line[2:8]), order(other[2:8])):
-        if left != right:
-            return left < right
-    return False
-
-
-def replace_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a payment's current line; if another took its place, return the shares to take out and to add."""
-    held = tuple(state.get) if state.exists else None
-    current = held
-    for batch in batches:
-        for values in batch[list(LINE_COLUMNS)].itertuples(index=False, name=None):
-            line = tuple(None if value is None or value != value else value for value in values)
-            if current is None or comes_before(line, current):
-                current = line
-    if current == held:
-        return
-    state.update(current)
-    old, new = (line[8:] if line and line[8] else None for line in (held, current))
-    if old != new:
-        changes = [(sign, *share) for sign, share in ((-1, old), (1, new)) if share]
-        yield pd.DataFrame(changes, columns=["sign", *LINE_COLUMNS[8:]])
-
-
-def replacements(lines: DataFrame) -> DataFrame:
-    """Stream of shares to take out (sign -1) and to add (sign 1)."""
-    return lines.groupBy("txn_id").applyInPandasWithState(
-        replace_lines, CHANGE_SCHEMA, LINE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return lines.join(arrived, "source_file", "left").withColumn(
+        "received_at", F.coalesce("received_at", unlisted.cast("timestamp_ntz"))).select("txn_id", *LINE_COLUMNS)
+
+
+def current_lines(placed: DataFrame) -> DataFrame:
+    """The line of each payment that counts."""
+    ordered = placed.withColumn("file_order", F.struct("received_at", "source_file"))
+    return state.current_lines(ordered, LINE_COLUMNS)
 
 
 # Infinite amounts can't be taken out of a sum, so they are counted beside it.
@@ -100,22 +60,38 @@ def _signed_sums() -> list[Column]:
     return sums
 
 
-def add_changes(log: ChangeLog) -> Callable[[DataFrame, int], None]:
-    """Writer of micro-batches that stores new totals for the days and corridors that changed."""
-    def write(changes: DataFrame, batch_id: int) -> None:
-        if log.has(batch_id):
+def replace_lines(held: ChangeLog, totals: ChangeLog, manifest: Callable[[], DataFrame],
+                  corridors: DataFrame) -> Callable[[DataFrame, int], None]:
+    """Writer of micro-batches of lines. ``held`` keeps each payment's current line and
+    ``totals`` the sums per day and corridor.
+
+    The totals are stored first: a batch that stops in between finds the lines as
+    they were before it and only stores these."""
+    def write(lines: DataFrame, batch_id: int) -> None:
+        if held.has(batch_id):
             return
-        dated = changes.withColumn("processed_date", F.col("processed_date").cast("date"))
-        changed = dated.groupBy(*rates.DAILY_KEY).agg(*_signed_sums())
-        before = log.current()
-        if before is not None:
-            touched = before.join(changed.select(*rates.DAILY_KEY), list(rates.DAILY_KEY), "left_semi")
-            changed = changed.unionByName(touched).groupBy(*rates.DAILY_KEY).agg(
-                *[F.sum(name).cast(AMOUNT if name.endswith("_sum") else "long").alias(name) for name in _SUMS])
-        log.write_batch(changed, batch_id)
+        new, stored = placed_lines(lines, manifest()), held.current()
+        old = new.limit(0) if stored is None else checkpointed(stored.join(new.select("txn_id"), "txn_id", "left_semi"))
+        current = checkpointed(current_lines(new.unionByName(old)))
+        if not totals.has(batch_id):
+            shares = [kept_dated_lines(rows, corridors).select(*rates.DAILY_KEY, "weight", "term", F.lit(sign).alias("sign"))
+                      for rows, sign in ((old, -1), (current, 1))]
+            changes = reduce(DataFrame.unionByName, shares).groupBy(*rates.DAILY_KEY).agg(*_signed_sums())
+            totals.write_batch(with_stored_totals(changes, totals.current()), batch_id)
+        held.write_batch(current, batch_id)
     return write
 
 
+def with_stored_totals(changes: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """New totals of the days and corridors in ``changes``."""
+    if stored is None:
+        return changes
+    key = list(rates.DAILY_KEY)
+    touched = stored.join(changes.select(*key), key, "left_semi")
+    return changes.unionByName(touched).groupBy(*key).agg(
+        *[F.sum(name).cast(AMOUNT if name.endswith("_sum") else "long").alias(name) for name in _SUMS])
+
+
 def reported_rates(totals: DataFrame) -> DataFrame:
     """The daily weighted rates that the stored totals give."""
     def amount(name: str) -> Column:

@@ -126,7 +126,7 @@ def test_change_log_takes_snapshots_while_it_grows(spark, tmp_path):
 def test_newer_lines_take_out_what_older_ones_added(spark, tmp_path):
     """Made-up lines whose files arrive in any order, with a zero rate and a settled failure."""
     line = lambda txn, file, status, day, amount, rate, pair=("USD", "RWF"): (
-        txn, file, status, f"2026-01-0{day} 10:00:00", *pair, amount, rate)
+        txn, file, status, f"2026-01-0{day} 10:00:00", *pair, amount, rate, 1, 1.0)
     batches = [
         [line(1, "b", "Success", 1, 100.0, 10.0), line(2, "a", "Success", 1, 0.1, 3.0), line(3, "a", "Success", 1, 5.0, 0.0, ("RWF", "USD"))],
         [line(1, "a", "Success", 2, 7.0, 7.0), line(2, "b", "Success", 1, 0.2, 3.0), line(3, "b", "Failed", 1, 5.0, 0.0, ("RWF", "USD"))],
@@ -137,12 +137,13 @@ def test_newer_lines_take_out_what_older_ones_added(spark, tmp_path):
                                   "file_name string, received_at timestamp_ntz")
     corridors = spark.createDataFrame([(1, "USD", "RWF")], "corridor_seq int, base_ccy string, quote_ccy string")
     schema = ("txn_id long, source_file string, status string, dateprocessed string, s_fx string, r_fx string, "
-              "s_amount_s_fx double, client_fx_rate double")
-    log, found = ChangeLog(spark, str(tmp_path / "table"), DAILY_KEY), []
+              "s_amount_s_fx double, client_fx_rate double, sender_id long, r_amount_r_fx double")
+    held, log, found = ChangeLog(spark, str(tmp_path / "held"), ("txn_id",)), ChangeLog(spark, str(tmp_path / "table"), DAILY_KEY), []
+    write = replacements.replace_lines(held, log, lambda: files, corridors)
     for batch in batches:
         spark.createDataFrame(batch, schema).write.mode("append").parquet(str(tmp_path / "lines"))
-        lines = replacements.placed_lines(parquet_stream(spark, str(tmp_path / "lines"), schema=schema), files, corridors)
-        jobs.run_batches(replacements.replacements(lines), replacements.add_changes(log), str(tmp_path / "progress"), "update").awaitTermination()
+        lines = parquet_stream(spark, str(tmp_path / "lines"), schema=schema)
+        jobs.run_batches(lines, write, str(tmp_path / "progress")).awaitTermination()
         rows = replacements.reported_rates(log.current()).orderBy("processed_date").collect()
         found.append([(r["processed_date"].day, r["send_volume"], r["weighted_amount"]) for r in rows])
     assert found == [[(1, 105.1, float("inf"))], [(1, 100.2, 1000.6)], [(1, 0.2, 0.6)], [(3, 0.0, 0.0)]]
