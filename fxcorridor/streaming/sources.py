@@ -7,16 +7,17 @@ code serves a landing folder and a one-file table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def watch_path(path: str) -> str:
-    """The path the file stream source should watch for ``path``."""
+def watch_path(spark: SparkSession, path: str) -> str:
+    """The path the file stream source should watch for ``path``, which may lie in any
+    store that Spark reads."""
     path = path.rstrip("/")
-    if os.path.isfile(path):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.exists(found) and system.getFileStatus(found).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -30,4 +31,4 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(watch_path(path))
+    return reader.parquet(watch_path(spark, path))
