@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxcorridor.operators import rates, state
 from fxcorridor.operators.lines import kept_lines
-from fxcorridor.plans.quality import read_quarantine
-from fxcorridor.session import run_folder
+from fxcorridor.plans.quality import DISPOSITIONS, read_quarantine
+from fxcorridor.session import run_folder, unsorted_partitions
 from fxcorridor.sources.tables import MANIFEST_SCHEMA, PAYMENT_SCHEMA, load_tables, table_path
 from fxcorridor.streaming import jobs, replacements
 from fxcorridor.streaming.sinks import BatchTable, ChangeLog
@@ -131,6 +131,7 @@ def streaming_quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir:
     lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
     out = out_dir or run_folder(spark, "streaming_quarantine")
     routed = jobs.routed_lines(lines)
-    jobs.run_files(routed, f"{out}/lines", f"{out}/checkpoint",
-                   partition_by=("disposition",)).awaitTermination()
+    with unsorted_partitions(spark, DISPOSITIONS):
+        jobs.run_files(routed, f"{out}/lines", f"{out}/checkpoint",
+                       partition_by=("disposition",)).awaitTermination()
     return read_quarantine(spark, f"{out}/lines", routed.schema)

@@ -61,6 +61,27 @@ def test_restarted_stream_equals_batch(spark, landing, job, batch):
     assert_same_rows(again, expected)
 
 
+def _sorting_memory(spark, since=-1):
+    """The last stage so far, and the most memory that a task of the stages after
+    ``since`` held for sorting or grouping."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    none, doubles = context._jvm.java.util.ArrayList(), context._gateway.new_array(context._jvm.double, 0)
+    stages = context._jsc.sc().statusStore().stageList(none, False, False, doubles, none)
+    held = {stages.apply(k).stageId(): stages.apply(k).peakExecutionMemory() for k in range(stages.size())}
+    return max(held, default=-1), max((memory for stage, memory in held.items() if stage > since), default=0)
+
+
+@pytest.mark.parametrize("route", [streams.streaming_quarantine_bad_lines, quality.quarantine_bad_lines])
+def test_lines_are_routed_without_sorting_them(spark, route):
+    last, _ = _sorting_memory(spark)
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    route(spark, sf_dir("odd"))
+    assert _sorting_memory(spark, last)[1] == 0
+    assert spark.conf.get(setting) == before
+
+
 @pytest.mark.parametrize("job,batch", [
     ("streaming_latest_state", state.payment_latest_state),
     ("streaming_late_line_alerts", None),
