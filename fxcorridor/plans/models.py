@@ -136,22 +136,16 @@ SEGMENT_FEATURES = ("log_payments", "log_usd", "log_avg_usd", "corridors", "chan
 def sender_features(kept: DataFrame) -> DataFrame:
     """One row per sender: counts, amounts, breadth and timing of its kept lines."""
     hour = F.hour("processed_ts")
-    # One row per sender, day, corridor and channel comes first, so that the
-    # distinct counts, which copy their input, never see single lines.
-    parts = kept.where(F.col("sender_id").isNotNull()).groupBy(
-        "sender_id", "processed_date", "base_ccy", "quote_ccy", "channel").agg(
+    # A sender has few corridors, channels and days, so small sets tell them apart.
+    # Distinct counts would copy every line once for each of the three.
+    different = lambda value: F.size(F.collect_set(value))
+    per_sender = kept.where(F.col("sender_id").isNotNull()).groupBy("sender_id").agg(
         F.count("*").alias("payments"),
         total("s_amount_usd").alias("usd"),
-        F.count(hour).alias("timed"),
-        F.count_if((hour < 6) | (hour >= 22)).alias("at_night"),
-    )
-    per_sender = parts.groupBy("sender_id").agg(
-        F.sum("payments").alias("payments"),
-        total("usd").alias("usd"),
-        F.count_distinct("base_ccy", "quote_ccy").alias("corridors"),
-        F.count_distinct("channel").alias("channels"),
-        F.try_divide(F.sum("at_night"), F.sum("timed")).alias("night_share"),
-        F.count_distinct("processed_date").alias("active_days"),
+        different(F.struct("base_ccy", "quote_ccy")).alias("corridors"),
+        different("channel").alias("channels"),
+        F.try_divide(F.count_if((hour < 6) | (hour >= 22)), F.count(hour)).alias("night_share"),
+        different("processed_date").alias("active_days"),
     )
     return per_sender.select(
         "sender_id", "payments", "usd",

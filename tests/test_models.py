@@ -136,6 +136,12 @@ def test_every_sender_gets_one_segment(spark):
     assert len(used) > 1 and used <= set(range(4))
 
 
+def test_sender_features_copy_no_lines(spark):
+    t = load_tables(spark, sf_dir("odd"))
+    plan = models.sender_features(kept_lines(t.payments, t.corridors))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "Expand" not in plan
+
+
 def test_sender_features_equal_a_direct_count(spark):
     t = load_tables(spark, sf_dir("odd"))
     kept = kept_lines(t.payments, t.corridors).where(F.col("sender_id").isNotNull())
