@@ -6,13 +6,13 @@ later one, repeated inside a file, or copied by a re-sent file. Files are
 ordered by ``(received_at, file_name)``; the *current* line of a payment is its
 line in the latest file. Every state here is an aggregation keyed by
 ``txn_id`` whose partial aggregates merge associatively, so the state after
-merging files batch by batch equals the state computed at once, and a hot key
-is combined on the map side before the shuffle.
+merging files batch by batch equals the state computed at once. Lines are reduced
+per payment and file first, so a payment with very many lines does not meet in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,12 +60,32 @@ def current_lines(ordered: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_file.groupBy("txn_id").agg(F.max_by("cur", "file_order").alias("cur")).select("txn_id", "cur.*")
 
 
+def _first_values(value: Callable[[str], Column]) -> Column:
+    """Aggregate: ``cur`` of the line that counts among a payment's lines in one file.
+
+    The smallest struct of values is the line itself, so nothing is held or shuffled
+    beside it. Lines that differ only in other columns give the same ``cur``."""
+    columns = [c for c in TIE_COLUMNS if c in STATE_LINE_COLUMNS]
+    first = F.min(F.struct(*[part for c in columns for part in (value(c).isNull().alias(f"no_{c}"), value(c).alias(c))]))
+    return F.struct("source_file", *[first[c].alias(c) for c in STATE_LINE_COLUMNS if c != "source_file"])
+
+
 def file_partials(lines: DataFrame, *more_keys: str) -> DataFrame:
     """State of each payment within each file, which needs no manifest: lines of
-    one file are ordered by their values alone."""
-    values = lines.withColumns({c: _value(c) for c in _NUMBERS})
-    return values.groupBy("txn_id", "source_file", *more_keys).agg(
-        _line_of_file(STATE_LINE_COLUMNS).alias("cur"), F.count("*").alias("line_count"))
+    one file are ordered by their values alone.
+
+    A file seldom repeats a payment. Grouping lines before the shuffle would sort each
+    scanned block for next to nothing, so they are shuffled as they are; a payment id
+    with very many lines is still spread by file."""
+    needed = lines.select("txn_id", *STATE_LINE_COLUMNS, *more_keys)
+    return needed.repartition("txn_id", "source_file").groupBy("txn_id", "source_file", *more_keys).agg(
+        _first_values(_value).alias("cur"), F.count("*").alias("line_count"))
+
+
+def merge_parts_of_files(partials: DataFrame) -> DataFrame:
+    """One state per payment and file from the states of parts of its lines."""
+    return partials.repartition("txn_id", "source_file").groupBy("txn_id", "source_file").agg(
+        _first_values(lambda c: F.col(f"cur.{c}")).alias("cur"), F.sum("line_count").alias("line_count"))
 
 
 def state_partials(ordered: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def _lines(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None
 
 
 def _run_keyed(spark: SparkSession, stream: jobs.KeyedStream, out: str) -> DataFrame:
-    log = ChangeLog(spark, f"{out}/table", stream.keys)
+    log = ChangeLog(spark, f"{out}/table", stream.keys, merge=stream.merge)
     jobs.run_keyed(stream, log, f"{out}/checkpoint").awaitTermination()
     return jobs.current_table(spark, stream, log)
 
@@ -75,7 +75,9 @@ def streaming_latest_state(spark: SparkSession, data_dir: str, out_dir: str | No
     t = load_tables(spark, data_dir)
     lines = parquet_stream(spark, lines_dir, schema=PAYMENT_SCHEMA) if lines_dir else _lines(spark, data_dir)
     out = out_dir or run_folder(spark, "streaming_latest_state")
-    per_file = _run_keyed(spark, jobs.latest_state_stream(lines), out)
+    # An older table directly in ``out`` holds whole states, which can't be added to these parts;
+    # its stream starts again from the first line.
+    per_file = _run_keyed(spark, jobs.latest_state_stream(lines), f"{out}/parts")
     return state.state_view(state.merge_file_partials(per_file, t.extract_files))
 
 

@@ -1,13 +1,14 @@
 """Streaming reports over extract lines as they land.
 
 Each job is a streaming DataFrame plus a sink. Keyed results (rates,
-volumes, payment state, alert counts, partner arrival facts) are stateful
+volumes, alert counts, partner arrival facts) are stateful
 aggregations in update mode whose changed rows go to a ``ChangeLog``; no
 watermark is set, because a line may arrive days after it was processed and
 must still update its own day or hour. Their state is bounded by the keys:
-days x corridors, hours x corridors, partners, sender-hours and, for the
-payment state, payments (for which a RocksDB state store is the right
-choice on a cluster). Alerts on late lines are appended to a table; lines whose
+days x corridors, hours x corridors, partners, sender-hours and, for overdue
+payments, payments (for which a RocksDB state store is the right
+choice on a cluster). The payment state itself needs no streaming state: each
+micro-batch stores its own part, and reading merges the parts. Alerts on late lines are appended to a table; lines whose
 manifest row is still missing wait beside them. The quarantine is stateless and
 goes to a Parquet file sink, which is exactly-once with a checkpoint.
 """
@@ -34,10 +35,16 @@ LATE_LINE_ALERT = "txn_id long, source_file string, processed_date date, lag_day
 
 @dataclass(frozen=True)
 class KeyedStream:
-    """A streaming aggregation and the key of its rows."""
+    """A streaming aggregation and the key of its rows.
+
+    A stream of single lines keeps no state of its own: ``summarize`` reduces the lines
+    of a micro-batch to one row per key, and ``merge`` does so with the rows of several
+    micro-batches when the table is read."""
 
     frame: DataFrame
     keys: tuple[str, ...]
+    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
 
 def run_keyed(stream: KeyedStream, log: ChangeLog, checkpoint: str,
@@ -46,7 +53,7 @@ def run_keyed(stream: KeyedStream, log: ChangeLog, checkpoint: str,
     """Start ``stream`` in update mode, storing changed rows in ``log``. After each
     micro-batch ``then`` is called with its number; after a failure that may be again."""
     def write(rows: DataFrame, batch_id: int) -> None:
-        log.write_batch(rows, batch_id)
+        log.write_batch(stream.summarize(rows), batch_id)
         then(batch_id)
 
     writer = (
@@ -88,8 +95,12 @@ def hourly_volume_stream(lines: DataFrame, corridors: DataFrame) -> KeyedStream:
 
 def latest_state_stream(lines: DataFrame) -> KeyedStream:
     """State of each payment per file. The manifest, whose rows may arrive after
-    a file's lines, is joined only when the state is read."""
-    return KeyedStream(state.file_partials(lines), ("txn_id", "source_file"))
+    a file's lines, is joined only when the state is read.
+
+    There are about as many keys as lines. As streaming state they would all be held
+    in memory; here a micro-batch holds no more than its own lines."""
+    needed = lines.select("txn_id", *state.STATE_LINE_COLUMNS)
+    return KeyedStream(needed, ("txn_id", "source_file"), state.file_partials, state.merge_parts_of_files)
 
 
 def file_arrival_stream(files: DataFrame) -> KeyedStream:
@@ -199,5 +210,5 @@ def current_table(spark: SparkSession, stream: KeyedStream, log: ChangeLog) -> D
     """The keyed result as stored so far (empty before the first batch)."""
     current = log.current()
     if current is None:
-        return spark.createDataFrame([], stream.frame.schema)
+        return stream.summarize(spark.createDataFrame([], stream.frame.schema))
     return current

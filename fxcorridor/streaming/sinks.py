@@ -8,7 +8,8 @@ attempt left is never read.
 
 ``ChangeLog`` holds keyed results. A streaming aggregation in update mode emits, per
 micro-batch, the new value of every key it changed; the current table is the row of the
-latest batch per key. Every so many batches the current table is stored as a snapshot,
+latest batch per key. Streams without state store what each micro-batch adds instead, and
+``merge`` puts these parts together. Every so many batches the current table is stored as a snapshot,
 also while the stream runs. Reads start from the newest snapshot, so neither a
 micro-batch nor a read costs more the longer a stream has run. Nothing is deleted; older
 folders simply stop being read.
@@ -17,7 +18,7 @@ folders simply stop being read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,7 @@ class BatchTable:
 class ChangeLog(BatchTable):
     keys: Sequence[str]
     snapshot_after: int = SNAPSHOT_AFTER_BATCHES
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         super().write_batch(rows.withColumn("_batch_id", F.lit(batch_id).cast("long")), batch_id)
@@ -81,12 +83,16 @@ class ChangeLog(BatchTable):
         return folders, last
 
     def current(self) -> DataFrame | None:
-        """Latest row per key, without the batch column; None before the first batch."""
+        """One row per key, without the batch column; None before the first batch."""
         folders, _ = self.live_folders()
         if not folders:
             return None
         changes = self.spark.read.parquet(*folders)
         values = [c for c in changes.columns if c not in self.keys and c != "_batch_id"]
+        if len(folders) == 1:  # a batch or snapshot holds each key once
+            return changes.select(*self.keys, *values)
+        if self.merge:
+            return self.merge(changes)
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch_id").alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fxcorridor.operators import state as operators
 from fxcorridor.operators.rates import DAILY_KEY
 from fxcorridor.plans import quality, rates, state, streams
 from fxcorridor.plans.reference_sql import reference_sql
@@ -101,6 +102,34 @@ def test_manifest_rows_may_arrive_after_their_lines(spark, landing, job, batch,
     assert_same_rows(got, expected.toPandas())
 
 
+def test_latest_state_needs_no_streaming_state(spark, tmp_path):
+    """Made-up lines: those of one file arrive in several micro-batches, some without a value or
+    a payment id, some twice. Nothing is kept between micro-batches but their stored parts."""
+    nan, out, lines_dir = float("nan"), str(tmp_path / "out"), str(tmp_path / "lines")
+    line = lambda txn, file, status, amount=1.0, rate=2.0: (txn, file, status, "d", "USD", "RWF", amount, rate)
+    schema = ("txn_id long, source_file string, status string, dateprocessed string, s_fx string, r_fx string, "
+              "s_amount_s_fx double, client_fx_rate double")
+    batches = [
+        [line(1, "b", "Success"), line(2, "a", "Pending", nan), line(2, "a", "Pending", 7.0), line(None, "a", None)],
+        [line(1, "b", "Failed"), line(1, "b", None), line(2, "a", "Pending", 5.0), line(2, "a", "Pending", 5.0)],
+        [line(1, "a", "Pending"), line(2, "a", None), line(None, "a", "Failed", None, nan), line(3, "b", None, nan, nan)],
+    ]
+    spark.createDataFrame([("a", dt.datetime(2026, 1, 1)), ("b", dt.datetime(2026, 1, 2))],
+                          "file_name string, received_at timestamp_ntz").write.parquet(str(tmp_path / "extract_files.parquet"))
+    for batch in batches:
+        spark.createDataFrame(batch, schema).write.mode("append").parquet(lines_dir)
+        got = streams.streaming_latest_state(spark, str(tmp_path), out_dir=out, lines_dir=lines_dir)
+    found = {r["txn_id"]: (r["source_file"], r["status"], r["s_amount_s_fx"], r["client_fx_rate"], r["first_file"], r["line_count"])
+             for r in got.collect()}
+    assert found == {1: ("b", "Failed", 1.0, 2.0, "a", 4), 2: ("a", "Pending", 5.0, 2.0, "a", 5),
+                     None: ("a", "Failed", None, None, "a", 2), 3: ("b", None, None, None, "b", 1)}
+    ChangeLog(spark, f"{out}/parts/table", ("txn_id", "source_file"), merge=operators.merge_parts_of_files).take_snapshot()
+    again = streams.streaming_latest_state(spark, str(tmp_path), out_dir=out, lines_dir=lines_dir)
+    assert_same_rows(again, got.toPandas())
+    progress = tmp_path / "out" / "parts" / "checkpoint"
+    assert (progress / "offsets").exists() and not (progress / "state").exists()
+
+
 def test_late_lines_raise_one_alert_each(spark, landing, tmp_path):
     """Lines first, then manifest rows without new lines, then nothing new."""
     folder, land = landing
