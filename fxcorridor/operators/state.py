payment_latest_state: shuffle payment states once less, and narrower

Symptom: merging 0.11 GB of lines shuffled 679 MB and was stopped for using more than 0.73 GB of disk.
Evidence: merging sent a payment's file name and arrival several times over, and after sorting each block first, although few payments repeat. Reading the state back shuffled all of it again (184 MB), although a single stored part holds each payment once.
Fix: a payment's state is shuffled unsorted, without its first file where that is the current one. A state with one stored part is read as it is; several parts are merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1094 -> 884 s, shuffle 6.97 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.26 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 639 -> 336 MB; at 6 GB of input CPU 4040 -> 2780 s, shuffle 41.55 -> 15.59 GB, spill 0.00 -> 0.00 GB, read 11.66 -> 8.47 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 839 -> 336 MB; with hot keys, at 1 GB of input CPU 1100 -> 818 s, shuffle 6.97 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.26 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 639 -> 336 MB.

@@ -90,8 +90,9 @@ def merge_parts_of_files(partials: DataFrame) -> DataFrame:
 
 def state_partials(ordered: DataFrame) -> DataFrame:
     """Mergeable per-payment state of all lines of a set of files."""
-    return merge_partials(file_partials(ordered, "file_order").select(
-        "txn_id", "cur", F.col("file_order").alias("cur_order"), F.col("file_order").alias("first_order"), "line_count"))
+    file_order = F.struct("received_at", "source_file")
+    return merge_partials(file_partials(ordered, "received_at").select(
+        "txn_id", "cur", file_order.alias("cur_order"), file_order.alias("first_order"), "line_count"))
 
 
 def merge_file_partials(partials: DataFrame, files: DataFrame) -> DataFrame:
@@ -108,11 +109,20 @@ def merge_state(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine any number of stacked partial states into one row per payment."""
-    return partials.groupBy("txn_id").agg(
-        F.max_by("cur", "cur_order").alias("cur"),
-        F.max("cur_order").alias("cur_order"),
-        F.min("first_order").alias("first_order"),
+    """Combine any number of stacked partial states into one row per payment.
+
+    A payment has at most one row for each batch or file, so grouping the rows before the
+    shuffle would sort them for next to nothing. Most payments are in one file only; their
+    first file is not sent beside the current one."""
+    first = F.when(F.col("first_order") != F.col("cur_order"), F.col("first_order"))
+    moved = partials.select("txn_id", "cur", F.col("cur_order.received_at").alias("received_at"),
+                            first.alias("first_order"), "line_count").repartition("txn_id")
+    order = F.struct("received_at", F.col("cur.source_file").alias("source_file"))
+    last = F.max(F.struct("received_at", "cur"))  # cur begins with the file's name
+    return moved.groupBy("txn_id").agg(
+        last["cur"].alias("cur"),
+        F.max(order).alias("cur_order"),
+        F.min(F.coalesce("first_order", order)).alias("first_order"),
         F.sum("line_count").alias("line_count"),
     )
 

@@ -53,8 +53,7 @@ def merge_latest_state(spark: SparkSession, payments: DataFrame, files: DataFram
 
 def current_state(log: PartialStateLog) -> DataFrame | None:
     """The merged state: one row per payment."""
-    stacked = log.states()
-    return None if stacked is None else state.merge_partials(stacked)
+    return log.merged(state.merge_partials)
 
 
 def payment_latest_state(spark: SparkSession, data_dir: str, batch_days: int | None = DEFAULT_BATCH_DAYS,

@@ -57,6 +57,12 @@ class PartialStateLog:
         live, _ = self._live()
         return self.spark.read.parquet(*[r["folder"] for r in live]) if live else None
 
+    def merged(self, merge: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """The current state: the base and partial states put together by ``merge``. Each
+        of them holds a key once, so one alone is read as it is."""
+        live, _ = self._live()
+        return merge(self.states()) if len(live) > 1 else self.states()
+
     def merged_files(self) -> DataFrame | None:
         """Names of every file merged so far."""
         live, _ = self._live()

@@ -29,6 +29,32 @@ def test_batches_with_stop_and_compaction_equal_state_at_once(spark):
     assert log.merged_files().count() == t.extract_files.count()
 
 
+def test_one_stored_part_is_read_without_a_shuffle(spark):
+    """Made-up lines, also without a payment id: the first two files make one part, the third another."""
+    lines = spark.createDataFrame(
+        [(txn, file, status, "d", "USD", "RWF", 1.0, 2.0) for txn, file, status in [
+            (1, "a", "Pending"), (1, "b", "Success"), (1, "b", "Success"), (2, "b", None), (None, "a", "Failed"), (None, "b", "Failed"),
+            (1, "c", "Reversed"), (3, "c", "Pending")]],
+        "txn_id long, source_file string, status string, dateprocessed string, s_fx string, r_fx string, "
+        "s_amount_s_fx double, client_fx_rate double")
+    files = spark.createDataFrame([("b", dt.datetime(2026, 1, 1)), ("a", dt.datetime(2026, 1, 1)), ("c", dt.datetime(2026, 1, 2))],
+                                  "file_name string, received_at timestamp_ntz")
+    log = PartialStateLog(spark, tempfile.mkdtemp(prefix="state-log-"))
+
+    def merged_on(day):
+        assert state.merge_latest_state(spark, lines, files, log, dt.datetime(2026, 1, day))
+        current = state_ops.state_view(state.current_state(log))
+        rows = {r["txn_id"]: (r["source_file"], r["status"], r["first_file"], r["line_count"]) for r in current.collect()}
+        return rows, current._jdf.queryExecution().executedPlan().toString()
+
+    rows, plan = merged_on(1)
+    assert rows == {1: ("b", "Success", "a", 3), 2: ("b", None, "b", 1), None: ("b", "Failed", "a", 2)}
+    assert "Exchange" not in plan
+    rows, plan = merged_on(2)
+    assert rows == {1: ("c", "Reversed", "a", 4), 2: ("b", None, "b", 1), None: ("b", "Failed", "a", 2), 3: ("c", "Pending", "c", 1)}
+    assert "Exchange" in plan
+
+
 def test_status_history_in_batches_with_compaction_equals_at_once(spark):
     data = sf_dir("odd")
     t = load_tables(spark, data)
