partner_repricing_days: sum margin buckets once and group margins once

Symptom: 0.11 GB of lines shuffled 233 MB on the way to one median margin per day.
Evidence: margins were summed per file (49 MB shuffled) and again per partner, which took 1,952,957 rows to 1,951,441 for another 48 MB. The search for each median's bucket ran twice (about 65 MB each), once only to count its rows.
Fix: the sums per file go straight to the medians, which take a margin in several rows as well. The chosen buckets, one row per median, are stored before they are counted and joined; daily_weighted_median_rate and best_conversion_routes_daily share that step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1080 -> 790 s, shuffle 3.21 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 605 -> 337 MB; at 6 GB of input CPU 4724 -> 3450 s, shuffle 19.94 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 910 -> 508 MB; with hot keys, at 1 GB of input CPU 1122 -> 846 s, shuffle 3.21 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 605 -> 337 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fxcorridor.operators.joins import broadcast_if_small
+from fxcorridor.session import checkpointed
 
 
 def weighted_medians(per_value: DataFrame, key: Sequence[str], value: str) -> DataFrame:
@@ -16,8 +17,9 @@ def weighted_medians(per_value: DataFrame, key: Sequence[str], value: str) -> Da
     ``line_count`` and ``total_weight``.
 
     ``per_value`` is a stored table with the lines ``n`` and weight ``w`` of each value,
-    and a ``bucket`` that ascends with it. A running sum over the buckets finds the one
-    in which half the weight is reached; only the values in that bucket are sorted.
+    in one row or a few, and a ``bucket`` that ascends with it. A running sum over the
+    buckets finds the one in which half the weight is reached; only the values in that
+    bucket are sorted.
     """
     per_bucket = per_value.groupBy(*key, "bucket").agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
     group = Window.partitionBy(*key)
@@ -30,9 +32,10 @@ def weighted_medians(per_value: DataFrame, key: Sequence[str], value: str) -> Da
         F.sum("w").over(group).alias("total_weight"),
         F.sum("n").over(group).alias("line_count"),
     )
-    target = running.where(F.col("cum_w") >= F.col("total_weight") / 2).groupBy(*key).agg(
+    # Stored, as counting its rows would otherwise sum up all buckets once more.
+    target = checkpointed(running.where(F.col("cum_w") >= F.col("total_weight") / 2).groupBy(*key).agg(
         F.min_by(F.struct("bucket", "before_w", "total_weight", "line_count"), "bucket").alias("t")
-    ).select(*key, "t.*")
+    ).select(*key, "t.*"))
     in_bucket = per_value.join(broadcast_if_small(target), [*key, "bucket"])
     cum = F.col("before_w") + F.sum("w").over(
         group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -86,6 +86,7 @@ def partner_repricing_days(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_file", "s_fx", "r_fx", "processed_date", margin.alias("line_margin")).agg(
         F.count("*").alias("n"), F.sum("s_amount_usd").alias("w"))
     key = [*SERIES, "processed_date"]
-    per_margin = checkpointed(per_file.join(files, "source_file", "left").groupBy(*key, "line_margin").agg(
-        F.sum("n").alias("n"), F.sum("w").alias("w")).withColumn("bucket", F.floor(F.col("line_margin") * BUCKETS_PER_UNIT)))
-    return weighted_medians(per_margin.where("partner_code IS NOT NULL"), key, "line_margin").groupBy(*SERIES).applyInPandas(_runs_of_series, _RUNS)
+    # The files of a partner seldom share a day's margin, so they are not added up before the medians.
+    per_margin = checkpointed(per_file.join(files, "source_file", "left").where("partner_code IS NOT NULL").select(
+        *key, "line_margin", "n", "w", F.floor(F.col("line_margin") * BUCKETS_PER_UNIT).alias("bucket")))
+    return weighted_medians(per_margin, key, "line_margin").groupBy(*SERIES).applyInPandas(_runs_of_series, _RUNS)

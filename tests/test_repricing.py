@@ -40,3 +40,16 @@ def test_runs_follow_each_other(spark, folder):
         assert (series["first_day"].to_numpy()[1:] > series["last_day"].to_numpy()[:-1]).all()
         assert np.isnan(series["previous_margin"].iloc[0])
         assert series["previous_margin"].to_numpy()[1:] == pytest.approx(series["margin"].to_numpy()[:-1])
+
+
+def test_files_of_a_partner_share_a_day(spark, tmp_path):
+    """Made-up lines: two files with the same margin on one day, and one that the manifest lacks."""
+    line = lambda file, rate, usd: (file, "Success", "2026-01-01 10:00:00", "USD", "RWF", rate, 1.0, 0.5, usd)
+    spark.createDataFrame(
+        [line("a", 1.9, 1.0), line("b", 1.9, 1.0), line("b", 1.5, 1.5), line("b", None, 50.0), line("x", 1.0, 100.0)],
+        "source_file string, status string, dateprocessed string, s_fx string, r_fx string, client_fx_rate double, "
+        "s_fx_to_usd double, r_fx_to_usd double, s_amount_usd double").write.parquet(str(tmp_path / "payments.parquet"))
+    spark.createDataFrame([("a", "P1"), ("b", "P1")], "file_name string, partner_code string").write.parquet(
+        str(tmp_path / "extract_files.parquet"))
+    runs = [(r["partner_code"], r["day_count"], r["margin"]) for r in repricing.partner_repricing_days(spark, str(tmp_path)).collect()]
+    assert runs == [("P1", 1, pytest.approx(0.05))]
